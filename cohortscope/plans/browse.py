@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortscope.catalog import Catalog
 from cohortscope.operators import cohort as co
 from cohortscope.operators import coverage as cv
+from cohortscope.operators import facets as fa
+from cohortscope.operators import listings as ls
+from cohortscope.operators import options as opt
 from cohortscope.selection import AnyOf, Between, Range
 
 # The cohort used across the explorer examples: two study types, eight
@@ -98,8 +102,8 @@ def filter_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_size(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog.open(spark, root)
-    n_total = cat.studies.select(co.F.count(co.F.lit(1))).scalar()
-    return co.cohort(cat, EXAMPLE_SELECTION).agg(co.F.count(co.F.lit(1)).alias("n_selected")).select(
+    n_total = cat.studies.select(F.count(F.lit(1))).scalar()
+    return co.cohort(cat, EXAMPLE_SELECTION).agg(F.count(F.lit(1)).alias("n_selected")).select(
         "n_selected", n_total.alias("n_total")
     )
 
@@ -137,3 +141,137 @@ def filter_code_ordinal(spark: SparkSession, root: str) -> DataFrame:
 def select_studies(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog.open(spark, root)
     return co.select_studies(cat.studies, ["PANCOHORT01", "pancohort01", "NO_SUCH_STUDY"])
+
+
+def facet_options(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return opt.facet_options(cat.facet_defs, cat.domain_defs, cat.study_values, cat.variable_dict).select(
+        "name", "value", "label", "pos"
+    )
+
+
+def all_facet_counts(spark: SparkSession, root: str) -> DataFrame:
+    return fa.all_facet_counts(Catalog.open(spark, root), EXAMPLE_SELECTION)
+
+
+def facet_counts_attr(spark: SparkSession, root: str) -> DataFrame:
+    counts = fa.all_facet_counts(Catalog.open(spark, root), EXAMPLE_SELECTION, only=["COUNTRY"])
+    return counts.select("value", "n_studies")
+
+
+def facet_counts_code(spark: SparkSession, root: str) -> DataFrame:
+    counts = fa.all_facet_counts(Catalog.open(spark, root), EXAMPLE_SELECTION, only=["LAB"])
+    return counts.select(F.col("value").alias("code"), "n_studies")
+
+
+def facet_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return fa.facet_bounds(Catalog.open(spark, root))
+
+
+def facet_categories(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return fa.facet_categories(cat.variable_dict, cat.domain_defs)
+
+
+def option_position(spark: SparkSession, root: str) -> DataFrame:
+    return fa.option_position(Catalog.open(spark, root))
+
+
+# Selections described on the filter page, in request order.
+LABELLED_SELECTION = (
+    AnyOf("LAB", ["QRDM91", "PMIKU", "NOSUCH"]),
+    AnyOf("COUNTRY", ["IND", "KEN"]),
+    Range("START_YEAR", 2000, 2015),
+    Between("AGECAT", "Birth", "Year 1.00"),
+)
+
+
+def selection_labels(spark: SparkSession, root: str) -> DataFrame:
+    return fa.selection_labels(Catalog.open(spark, root), LABELLED_SELECTION)
+
+
+def options_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return fa.options_by_category(Catalog.open(spark, root), "LAB")
+
+
+def search_terms(spark: SparkSession, root: str) -> DataFrame:
+    return fa.search_terms(Catalog.open(spark, root).variable_dict, "LAB")
+
+
+def facet_validate(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return fa.facet_validate(cat.facet_defs, cat.study_values)
+
+
+# Selections checked for whether they narrow the cohort at all.
+RANGE_CHECK_SELECTION = (
+    AnyOf("COUNTRY", []),
+    Range("START_YEAR", 1900, 2100),
+    Range("STOP_YEAR", 2000, 2100),
+    Range("SUBJECT_COUNT", 100, 1000000000),
+    Between("AGECAT", "Prenatal", "Two Years Plus"),
+)
+
+
+def filter_full_range(spark: SparkSession, root: str) -> DataFrame:
+    return fa.narrowing_selections(Catalog.open(spark, root), RANGE_CHECK_SELECTION)
+
+
+def visible_fields(spark: SparkSession, root: str) -> DataFrame:
+    return ls.visible_fields(Catalog.open(spark, root).field_defs)
+
+
+def domain_directory(spark: SparkSession, root: str) -> DataFrame:
+    return ls.domain_directory(Catalog.open(spark, root).domain_defs)
+
+
+def value_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    return ls.value_dictionary(Catalog.open(spark, root).study_values)
+
+
+def member_lists(spark: SparkSession, root: str) -> DataFrame:
+    return ls.member_lists(Catalog.open(spark, root).study_values)
+
+
+def fact_variable_names(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return ls.fact_variable_names(cat.facts, cat.variable_dict)
+
+
+def sorted_page(spark: SparkSession, root: str) -> DataFrame:
+    """Second page of fifty laboratory variables ordered by label."""
+    return ls.sorted_variables_page(Catalog.open(spark, root).variable_dict, "LAB", 2, 50)
+
+
+def cohort_page(spark: SparkSession, root: str) -> DataFrame:
+    """First page of ten cohort studies by id."""
+    cat = Catalog.open(spark, root)
+    return ls.page(co.cohort(cat, EXAMPLE_SELECTION), [F.col("study_id")], 1, 10)
+
+
+def cohort_page_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The first cohort page with its filter-page fields, reduced for the
+    page's ten studies only."""
+    cat = Catalog.open(spark, root)
+    ids = cohort_page(spark, root)
+    fields = ls.visible_fields(cat.field_defs).where(F.col("page") == "filter")
+    return ls.page_fields(ids, cat.study_values, cat.field_defs, fields).join(ids, "study_id")
+
+
+def selected_first(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return ls.selected_first(cat.studies, co.cohort(cat, EXAMPLE_SELECTION))
+
+
+def study_list_page(spark: SparkSession, root: str) -> DataFrame:
+    """Third page of twenty studies sorted by Start Year."""
+    cat = Catalog.open(spark, root)
+    return ls.study_list_page(cat.study_values, cat.field_defs, 3, 20)
+
+
+def variable_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return ls.variable_lookup(Catalog.open(spark, root).variable_dict, "LAB", "Verzensti", "Yormo")
+
+
+def variable_search(spark: SparkSession, root: str) -> DataFrame:
+    return ls.variable_search(Catalog.open(spark, root).variable_dict, "LAB", "Dor", ["PMIKU"])
