@@ -14,7 +14,8 @@ MISSING_MARKERS = (
 )
 
 _NON_ASCII = "[^\\x00-\\x7F]"
-_EDGE_SPACE = "^[\\s\\x1c-\\x1f]+|[\\s\\x1c-\\x1f]+$"
+SPACE_CLASS = "[\\t\\n\\x0B\\f\\r \\x1c-\\x1f]"
+_EDGE_SPACE = f"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:
