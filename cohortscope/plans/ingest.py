@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.catalog import Catalog
+from cohortscope.operators import count_ingest as ci
 from cohortscope.operators import study_ingest as si
+from cohortscope.operators import upkeep as up
 
 
 def ascii_scrub(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +57,63 @@ def field_retype(spark: SparkSession, root: str) -> DataFrame:
 def load_study_sheets(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog.open(spark, root)
     return si.load_study_sheets(cat.upload_files, cat.sheet_rows, cat.field_defs)
+
+
+def file_routing(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return ci.file_routing(cat.upload_files, cat.domain_defs)
+
+
+def header_profile(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return ci.header_profile(cat.upload_files, cat.domain_defs)
+
+
+def idx_row_filter(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return ci.idx_row_filter(cat.upload_files, cat.count_rows, cat.domain_defs)
+
+
+def load_count_files(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return ci.load_count_files(cat.upload_files, cat.count_rows, cat.domain_defs)
+
+
+def variable_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return ci.variable_dictionary(cat.variable_dict, cat.upload_files, cat.count_rows, cat.domain_defs)
+
+
+def qualifier_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return ci.qualifier_dictionary(cat.variable_dict, cat.upload_files, cat.count_rows, cat.domain_defs)
+
+
+def register_studies(spark: SparkSession, root: str) -> DataFrame:
+    return up.register_studies(Catalog.open(spark, root))
+
+
+def append_study_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return up.append_study_sheets(Catalog.open(spark, root))
+
+
+def reload_studies_keep_fields(spark: SparkSession, root: str) -> DataFrame:
+    return up.reloaded_fields(Catalog.open(spark, root))
+
+
+def facet_carry_over(spark: SparkSession, root: str) -> DataFrame:
+    return up.facet_carry_over(Catalog.open(spark, root))
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Facts left after deleting the studies marked withdrawn."""
+    cat = Catalog.open(spark, root)
+    return up.cascade_delete(cat, up.withdrawn_studies(cat.study_values)).facts
+
+
+def load_report(spark: SparkSession, root: str) -> DataFrame:
+    return up.load_report(Catalog.open(spark, root))
+
+
+def integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    return up.integrity_check(Catalog.open(spark, root))
