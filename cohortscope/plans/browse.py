@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import Catalog
 from cohortscope.operators import cohort as co
 from cohortscope.operators import coverage as cv
+from cohortscope.operators import estimates as est
 from cohortscope.operators import facets as fa
 from cohortscope.operators import listings as ls
 from cohortscope.operators import options as opt
@@ -275,3 +276,11 @@ def variable_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def variable_search(spark: SparkSession, root: str) -> DataFrame:
     return ls.variable_search(Catalog.open(spark, root).variable_dict, "LAB", "Dor", ["PMIKU"])
+
+
+def approx_studies_per_variable(spark: SparkSession, root: str) -> DataFrame:
+    return est.approx_studies_per_variable(Catalog.open(spark, root).facts)
+
+
+def approx_cell_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return est.approx_cell_quantiles(variable_counts(spark, root))
