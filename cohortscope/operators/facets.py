@@ -47,14 +47,17 @@ def _option_pairs(cat: Catalog, facets: DataFrame) -> DataFrame:
 
 
 def all_facet_counts(cat: Catalog, selections: Sequence[Selection],
-                     only: Sequence[str] | None = None) -> DataFrame:
+                     only: Sequence[str] | None = None, status: DataFrame | None = None) -> DataFrame:
     """For every option of every checkbox facet (or the facets in ``only``):
-    the studies having it under all the other active facets, 0 when none."""
-    sel = selections_frame(cat.spark, selections)
+    the studies having it under all the other active facets, 0 when none.
+    ``status`` may pass a precomputed :func:`study_status` for the same
+    selections."""
+    if status is None:
+        status = study_status(cat, selections_frame(cat.spark, selections))
     facets = facet_targets(cat.facet_defs, cat.domain_defs).where(F.col("widget") == CHECKBOX)
     if only is not None:
         facets = facets.where(F.col("name").isin(list(only)))
-    status = study_status(cat, sel).where(F.col("n_failed") <= 1)
+    status = status.where(F.col("n_failed") <= 1)
     counted = (
         _option_pairs(cat, facets)
         .join(status, "study_id")
