@@ -26,7 +26,8 @@ from cohortscope.functions.numbers import CODE_NUMBER_PATTERN
 from cohortscope.operators.dictionary import facet_targets, variables
 from cohortscope.operators.options import option_order, option_values
 from cohortscope.functions.ordering import small_positions, with_positions
-from cohortscope.selection import Selection, selections_frame
+from cohortscope.selection import Between, Selection, selections_frame
+from cohortscope.session import ensure_checkpoint_dir
 
 
 def fact_codes(facts: DataFrame) -> DataFrame:
@@ -103,14 +104,19 @@ def resolve(cat: Catalog, sel: DataFrame) -> DataFrame:
     return sel.join(F.broadcast(targets), "name")
 
 
-def facet_matches(cat: Catalog, sel: DataFrame) -> DataFrame:
-    """Distinct (study_id, name): studies matching each selected facet."""
+def facet_matches(cat: Catalog, sel: DataFrame, with_between: bool = True) -> DataFrame:
+    """Distinct (study_id, name): studies matching each selected facet.
+
+    ``with_between=False`` skips the discrete-slider branches when the
+    selections hold no :class:`Between`; that is known from the parameters
+    alone."""
     resolved = resolve(cat, sel)
     fields = resolved.where(F.col("target_kind") == "field")
-    plain = fields.where(F.col("kind") != "between").select(
+    field_sel = fields.where(F.col("kind") != "between").select(
         "name", "field_name", "kind", "vals", "lo", "hi", "lo_text", "hi_text"
     )
-    field_sel = plain.unionByName(_field_between_checked(fields, cat.study_values))
+    if with_between:
+        field_sel = field_sel.unionByName(_field_between_checked(fields, cat.study_values))
     sv = cat.study_values
     field_hits = sv.join(F.broadcast(field_sel), "field_name").where(
         ((F.col("kind") == "any") & F.array_contains("vals", F.col("value")))
@@ -121,7 +127,9 @@ def facet_matches(cat: Catalog, sel: DataFrame) -> DataFrame:
     domains = resolved.where(F.col("target_kind") == "domain")
     code_sel = domains.where(F.col("kind") != "between").select(
         "name", "domain_code", "kind", "vals", "lo", "hi"
-    ).unionByName(_label_ranges_to_codes(domains, cat))
+    )
+    if with_between:
+        code_sel = code_sel.unionByName(_label_ranges_to_codes(domains, cat))
     code_hits = fact_codes(cat.facts).join(F.broadcast(code_sel), "domain_code").where(
         ((F.col("kind") == "any") & F.array_contains("vals", F.col("code")))
         | ((F.col("kind") == "range")
@@ -130,18 +138,22 @@ def facet_matches(cat: Catalog, sel: DataFrame) -> DataFrame:
     return field_hits.unionByName(code_hits).distinct()
 
 
+def _has_between(selections: Sequence[Selection]) -> bool:
+    return any(isinstance(s, Between) for s in selections)
+
+
 def active_facets(cat: Catalog, sel: DataFrame) -> DataFrame:
     """Names of the selections that target a facet."""
     return resolve(cat, sel).select("name").distinct()
 
 
-def study_status(cat: Catalog, sel: DataFrame) -> DataFrame:
+def study_status(cat: Catalog, sel: DataFrame, with_between: bool = True) -> DataFrame:
     """Per study: how many active facets it fails, and which one if exactly
     one. Columns: study_id, n_failed, failed_facet."""
     active = active_facets(cat, sel)
     n_active = active.select(F.count(F.lit(1))).scalar()
     names = active.select(F.sort_array(F.collect_list("name"))).scalar()
-    matched = facet_matches(cat, sel).groupBy("study_id").agg(F.collect_set("name").alias("matched"))
+    matched = facet_matches(cat, sel, with_between).groupBy("study_id").agg(F.collect_set("name").alias("matched"))
     joined = cat.studies.select("study_id").join(matched, "study_id", "left")
     got = F.coalesce(F.col("matched"), F.array().cast("array<string>"))
     n_failed = (n_active - F.size(got)).cast("int")
@@ -158,7 +170,7 @@ def cohort(cat: Catalog, selections: Sequence[Selection]) -> DataFrame:
     if not selections or all(getattr(s, "empty", False) for s in selections):
         return cat.studies.select("study_id")
     n_active = active_facets(cat, sel).select(F.count(F.lit(1))).scalar()
-    per_study = facet_matches(cat, sel).groupBy("study_id").agg(F.count(F.lit(1)).alias("n"))
+    per_study = facet_matches(cat, sel, _has_between(selections)).groupBy("study_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         cat.studies.select("study_id")
         .join(per_study, "study_id", "left")
@@ -178,9 +190,21 @@ def select_studies(studies: DataFrame, ids: Sequence[str] | None = None,
     return studies.select("study_id").join(F.broadcast(wanted), "study_id", "left_semi")
 
 
-def restrict(df: DataFrame, cohort_ids: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose study is in the cohort."""
-    return df.join(cohort_ids, "study_id", "left_semi")
+BROADCAST_COHORT_ROWS = 2_000_000
+
+
+def restrict(df: DataFrame, cohort_ids: DataFrame, max_broadcast_rows: int = BROADCAST_COHORT_ROWS) -> DataFrame:
+    """Rows of ``df`` whose study is in the cohort.
+
+    The cohort is materialised once (checkpointed, so a lost executor does
+    not recompute the selection) and counted. Up to ``max_broadcast_rows``
+    ids it is broadcast and the large side is filtered where it lies, with
+    no shuffle; above that a shuffle semi-join takes over."""
+    ensure_checkpoint_dir(cohort_ids.sparkSession)
+    ids = cohort_ids.select("study_id").checkpoint(eager=True)
+    if ids.count() <= max_broadcast_rows:
+        return df.join(F.broadcast(ids), "study_id", "left_semi")
+    return df.join(ids, "study_id", "left_semi")
 
 
 # Single-facet filters ------------------------------------------------------

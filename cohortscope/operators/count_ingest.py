@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions import canonical_int_code, glob_regex, null_if_marker, scrub_cells
+from cohortscope.functions import canonical_int_code, glob_regex, null_if_marker, scrub_ascii
+from cohortscope.session import ensure_checkpoint_dir
 from cohortscope.sources.uploads import STUDY_KEY, clean_names, distinct_rows
 
 REQUIRED = (STUDY_KEY, "COUNT_OBS", "COUNT_SUBJ")
@@ -79,7 +80,9 @@ def header_profile(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame
 
 
 def count_layouts(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame:
-    """Loadable count files with the 1-based positions of their columns.
+    """Loadable count files with the 1-based positions of their columns,
+    materialised once (one row per file) so every row-level plan starts
+    from a small, exactly sized table.
 
     Columns: file_id, landed_at, domain_code, pos_study, pos_obs, pos_subj,
     pos_var, pos_label, pos_cat, quals (array of qualifier, code_pos,
@@ -103,6 +106,7 @@ def count_layouts(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame:
         return F.array_position("names", name).cast("int")
 
     d = F.col("domain_code")
+    ensure_checkpoint_dir(upload_files.sparkSession)
     return ok.select(
         "file_id", "landed_at", "domain_code",
         pos(F.lit(STUDY_KEY)).alias("pos_study"),
@@ -119,33 +123,33 @@ def count_layouts(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame:
                 F.array_position("names", q["label_column"]).cast("int").alias("label_pos"),
             ),
         ).alias("quals"),
-    )
+    ).checkpoint(eager=True)
 
 
-def _at(cells: Column, pos: Column) -> Column:
-    return null_if_marker(F.when(pos > 0, F.try_element_at(cells, pos)))
+def _at(pos: Column) -> Column:
+    """The cleaned cell at 1-based ``pos``: only this cell is scrubbed."""
+    return null_if_marker(scrub_ascii(F.when(pos > 0, F.try_element_at(F.col("cells"), pos))))
 
 
 def judged_rows(upload_files: DataFrame, count_rows: DataFrame, domain_defs: DataFrame) -> DataFrame:
     """Rows of loadable count files with their cleaned fields and the
     reason for rejection (null when accepted)."""
     layouts = count_layouts(upload_files, domain_defs)
-    rows = distinct_rows(count_rows).join(layouts, "file_id")
-    c = scrub_cells("cells")
+    rows = distinct_rows(count_rows).join(F.broadcast(layouts), "file_id")
     read = rows.select(
         "file_id", "row_no", "landed_at", "domain_code",
-        _at(c, F.col("pos_study")).alias("study_id"),
-        _at(c, F.col("pos_obs")).alias("_obs"),
-        _at(c, F.col("pos_subj")).alias("_subj"),
-        _at(c, F.col("pos_var")).alias("var_code"),
-        _at(c, F.col("pos_label")).alias("var_label"),
-        _at(c, F.col("pos_cat")).alias("var_category"),
+        _at(F.col("pos_study")).alias("study_id"),
+        _at(F.col("pos_obs")).alias("_obs"),
+        _at(F.col("pos_subj")).alias("_subj"),
+        _at(F.col("pos_var")).alias("var_code"),
+        _at(F.col("pos_label")).alias("var_label"),
+        _at(F.col("pos_cat")).alias("var_category"),
         F.transform(
             "quals",
             lambda q: F.struct(
                 q["qualifier"].alias("qualifier"),
-                null_if_marker(F.when(q["code_pos"] > 0, F.try_element_at(c, q["code_pos"]))).alias("code"),
-                null_if_marker(F.when(q["label_pos"] > 0, F.try_element_at(c, q["label_pos"]))).alias("label"),
+                _at(q["code_pos"]).alias("code"),
+                _at(q["label_pos"]).alias("label"),
             ),
         ).alias("qual_cells"),
     )

@@ -136,15 +136,20 @@ def cross_study_rollup(by_qualifier: DataFrame) -> DataFrame:
     )
 
 
-def coverage_share(rollup: DataFrame) -> DataFrame:
-    """Each cell's study count over (the domain's largest count + 1). The
-    per-domain maxima are one row per domain and are joined back, so a hot
-    domain never funnels through a single window task."""
+def with_share(rollup: DataFrame) -> DataFrame:
+    """Rollup cells with ``share``: the cell's study count over (the
+    domain's largest count + 1). The per-domain maxima are one row per
+    domain and are joined back, so a hot domain never funnels through a
+    single window task."""
     peak = rollup.groupBy("domain_code").agg(F.max("n_studies").alias("_m"))
-    return rollup.join(F.broadcast(peak), "domain_code").select(
-        "domain_code", "var_code", "qual_code", "n_studies",
-        (F.col("n_studies") / (F.col("_m") + 1)).alias("share"),
-    )
+    return rollup.join(F.broadcast(peak), "domain_code").withColumn(
+        "share", F.col("n_studies") / (F.col("_m") + 1)
+    ).drop("_m")
+
+
+def coverage_share(rollup: DataFrame) -> DataFrame:
+    """Each cross-study cell's study count scaled by its domain's largest."""
+    return with_share(rollup).select("domain_code", "var_code", "qual_code", "n_studies", "share")
 
 
 def matrix_extent(var_counts: DataFrame) -> DataFrame:
@@ -154,13 +159,17 @@ def matrix_extent(var_counts: DataFrame) -> DataFrame:
     )
 
 
-def axis_order(studies: DataFrame, facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
-    """Positions on the coverage-matrix axes: 'study' (every study by id),
-    'domain' (domains in the facts by label, then code) and one axis per
-    domain (its codes, numerically when every code is an integer)."""
-    study_axis = with_positions(studies.select(F.col("study_id").alias("item")), [F.col("item")]).select(
+def study_axis(studies: DataFrame) -> DataFrame:
+    """Every study by id, with its 0-based position."""
+    return with_positions(studies.select(F.col("study_id").alias("item")), [F.col("item")]).select(
         F.lit("study").alias("axis"), "item", "pos"
     )
+
+
+def domain_axes(facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
+    """The 'domain' axis (domains in the facts by label, then code) and one
+    axis per domain (its codes, numerically when every code is an
+    integer). Both are bounded by the dictionaries, not by the facts."""
     codes = facts.select(F.inline("codes")).distinct()
     present = codes.select("domain_code").distinct().join(
         F.broadcast(domain_defs.select("domain_code", "label")), "domain_code", "left"
@@ -175,19 +184,23 @@ def axis_order(studies: DataFrame, facts: DataFrame, domain_defs: DataFrame) ->
     code_axes = small_positions(keyed, [F.col("_num").asc_nulls_last(), F.col("code")], ["domain_code"]).select(
         F.col("domain_code").alias("axis"), F.col("code").alias("item"), "pos"
     )
-    return study_axis.unionByName(domain_axis).unionByName(code_axes)
+    return domain_axis.unionByName(code_axes)
+
+
+def axis_order(studies: DataFrame, facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
+    """Positions on the coverage-matrix axes: 'study' (every study by id),
+    'domain' and one axis per domain."""
+    return study_axis(studies).unionByName(domain_axes(facts, domain_defs))
 
 
 def age_coverage_matrix(studies: DataFrame, facts: DataFrame, domain_defs: DataFrame,
                         variable_dict: DataFrame, qualifier: str = AGE_QUALIFIER) -> DataFrame:
     """The age-band heat map of every domain: cross-study cells with totals,
     study counts, shares, labels and axis positions."""
-    rollup = cross_study_rollup(variable_by_qualifier(facts, domain_defs, variable_dict, qualifier))
-    share = coverage_share(rollup).select("domain_code", "var_code", "qual_code", "share")
-    cells = rollup.join(share, ["domain_code", "var_code", "qual_code"])
+    cells = with_share(cross_study_rollup(variable_by_qualifier(facts, domain_defs, variable_dict, qualifier)))
     cells = _with_labels(cells, variable_dict, "var_code", "domain_code", None, "var_label")
     cells = _with_labels(cells, variable_dict, "qual_code", None, qualifier, "qual_label")
-    axes = axis_order(studies, facts, domain_defs).where(F.col("axis") != "study")
+    axes = domain_axes(facts, domain_defs)
     x = axes.where(F.col("axis") == qualifier).select(F.col("item").alias("qual_code"), F.col("pos").alias("x_pos"))
     y = axes.select(F.col("axis").alias("domain_code"), F.col("item").alias("var_code"), F.col("pos").alias("y_pos"))
     return cells.join(x, "qual_code", "left").join(y, ["domain_code", "var_code"], "left").select(

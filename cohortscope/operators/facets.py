@@ -53,7 +53,8 @@ def all_facet_counts(cat: Catalog, selections: Sequence[Selection],
     ``status`` may pass a precomputed :func:`study_status` for the same
     selections."""
     if status is None:
-        status = study_status(cat, selections_frame(cat.spark, selections))
+        with_between = any(isinstance(s, Between) for s in selections)
+        status = study_status(cat, selections_frame(cat.spark, selections), with_between)
     facets = facet_targets(cat.facet_defs, cat.domain_defs).where(F.col("widget") == CHECKBOX)
     if only is not None:
         facets = facets.where(F.col("name").isin(list(only)))

@@ -19,7 +19,7 @@ from cohortscope.operators import coverage as cv
 from cohortscope.operators import facets as fa
 from cohortscope.operators import listings as ls
 from cohortscope.plans.browse import EXAMPLE_SELECTION
-from cohortscope.selection import Selection, selections_frame
+from cohortscope.selection import Between, Selection, selections_frame
 from cohortscope.session import ensure_checkpoint_dir
 
 REPORT_COLUMNS = ("section", "study_id", "name", "value", "n_a", "n_b", "share", "pos")
@@ -41,7 +41,8 @@ def filter_page(cat: Catalog, selections: Sequence[Selection], page_size: int =
     range) are dropped first."""
     ensure_checkpoint_dir(cat.spark)
     active = fa.active_only(cat, selections)
-    status = co.study_status(cat, selections_frame(cat.spark, active)).checkpoint(eager=True)
+    with_between = any(isinstance(s, Between) for s in active)
+    status = co.study_status(cat, selections_frame(cat.spark, active), with_between).checkpoint(eager=True)
     cohort_ids = status.where(F.col("n_failed") == 0).select("study_id")
     n_total = status.select(F.count(F.lit(1))).scalar()
     size = cohort_ids.agg(F.count(F.lit(1)).alias("n")).select("n", n_total.alias("total"))
@@ -61,17 +62,15 @@ def filter_page(cat: Catalog, selections: Sequence[Selection], page_size: int =
 def explorer(cat: Catalog, cohort_ids: DataFrame) -> DataFrame:
     """The explorer for a cohort: per-domain study-by-variable cells, the
     cross-study age-band cells with their shares, and domain totals."""
-    ensure_checkpoint_dir(cat.spark)
-    ids = cohort_ids.select("study_id").checkpoint(eager=True)
-    facts = co.restrict(cat.facts, ids)
+    facts = co.restrict(cat.facts, cohort_ids)
     vc = cv.variable_counts(facts, cat.domain_defs, cat.variable_dict)
     rollup = cv.cross_study_rollup(cv.variable_by_qualifier(facts, cat.domain_defs, cat.variable_dict))
-    share = cv.coverage_share(rollup)
+    share = cv.with_share(rollup)
     totals = cv.domain_totals(vc, cat.domain_defs)
     return (
         _section(vc, "variable", study_id=F.col("study_id"), name=F.col("domain_code"), value=F.col("var_code"),
                  n_a=F.col("n_obs"), n_b=F.col("n_subj"))
-        .unionByName(_section(share.join(rollup, ["domain_code", "var_code", "qual_code", "n_studies"]), "age",
+        .unionByName(_section(share, "age",
                               name=F.col("domain_code"), value=F.concat_ws("|", "var_code", "qual_code"),
                               n_a=F.col("n_obs"), n_b=F.col("n_studies"), share=F.col("share")))
         .unionByName(_section(totals, "domain_total", name=F.col("domain_code"), value=F.col("label"),

@@ -60,3 +60,4 @@ def sheet_files(upload_files: DataFrame) -> DataFrame:
         "file_id", "landed_at", numbered_names(clean_names("header")).alias("names")
     )
     return sheets.withColumn("key_pos", F.array_position("names", STUDY_KEY).cast("int"))
+
