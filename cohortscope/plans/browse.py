@@ -284,3 +284,10 @@ def approx_studies_per_variable(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_cell_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return est.approx_cell_quantiles(variable_counts(spark, root))
+
+
+def study_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each study's reduced value per field: list values joined, the
+    largest number for numeric fields, the longest text otherwise."""
+    cat = Catalog.open(spark, root)
+    return ls.study_profile_long(cat.study_values, cat.field_defs)

@@ -1,4 +1,4 @@
-"""Uploaded archives and workbooks read as rows.
+"""Uploaded CSV files, archives and workbooks read as rows.
 
 Spark has no reader for zip archives or xlsx workbooks, so each file is read
 whole with the ``binaryFile`` source and decoded inside the tasks by
@@ -115,6 +115,12 @@ def _scan_zips(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield _emit(path, member, rows)
 
 
+def _scan_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            yield _emit(path, posixpath.basename(path), csv_rows(decode_text(bytes(content))))
+
+
 def _scan_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
@@ -129,6 +135,15 @@ def zip_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return files.mapInPandas(_scan_zips, ROW_SCHEMA)
 
 
+def csv_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Rows of every comma-separated file at ``paths``: path, member (the
+    base name), row_no (0 is the header), cells. Quoted fields may hold
+    commas and line breaks; text is UTF-8, or Latin-1 when not valid UTF-8.
+    Each file is decoded whole by one task, many files in parallel."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInPandas(_scan_csv_files, ROW_SCHEMA)
+
+
 def xlsx_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Rows of the first sheet of every workbook at ``paths``: path, member
     (the sheet name), row_no (0 is the header), cells."""
