@@ -46,8 +46,8 @@ def _numeric_value(c: Column) -> Column:
 
 
 def _field_between_checked(sel_fields: DataFrame, study_values: DataFrame) -> DataFrame:
-    """Discrete-slider selections on fields, failing if a bound is not a
-    stored value of the field."""
+    """Discrete-slider selections on fields; fails at once if a bound is
+    not a stored value of the field."""
     between = sel_fields.where(F.col("kind") == "between")
     bounds = (
         study_values.join(F.broadcast(between.select("name", "field_name", "lo_text", "hi_text")), "field_name")
@@ -57,14 +57,11 @@ def _field_between_checked(sel_fields: DataFrame, study_values: DataFrame) -> Da
             F.bool_or(F.col("value") == F.col("hi_text")).alias("has_hi"),
         )
     )
-    ok = F.coalesce(F.col("has_lo") & F.col("has_hi"), F.lit(False))
-    return between.join(bounds, "name", "left").select(
-        "name", "field_name", "kind", "vals", "lo", "hi",
-        F.when(ok, F.col("lo_text")).otherwise(
-            F.raise_error(F.concat(F.lit("slider bound is not a stored value of facet "), F.col("name"))).cast("string")
-        ).alias("lo_text"),
-        "hi_text",
-    )
+    checked = between.join(bounds, "name", "left")
+    bad = checked.where(~F.coalesce(F.col("has_lo") & F.col("has_hi"), F.lit(False))).select("name").first()
+    if bad is not None:
+        raise ValueError(f"slider bound is not a stored value of facet {bad['name']}")
+    return checked.select("name", "field_name", "kind", "vals", "lo", "hi", "lo_text", "hi_text")
 
 
 def _label_ranges_to_codes(sel_domains: DataFrame, cat: Catalog) -> DataFrame:
@@ -79,14 +76,10 @@ def _label_ranges_to_codes(sel_domains: DataFrame, cat: Catalog) -> DataFrame:
     lo = first_pos.select("name", F.col("label").alias("lo_text"), F.col("label_pos").alias("lo_pos"))
     hi = first_pos.select("name", F.col("label").alias("hi_text"), F.col("label_pos").alias("hi_pos"))
     bounded = between.join(lo, ["name", "lo_text"], "left").join(hi, ["name", "hi_text"], "left")
-    known = F.col("lo_pos").isNotNull() & F.col("hi_pos").isNotNull()
-    checked = bounded.select(
-        "name", "domain_code",
-        F.when(known, F.col("lo_pos")).otherwise(
-            F.raise_error(F.concat(F.lit("unknown option label in facet "), F.col("name"))).cast("int")
-        ).alias("lo_pos"),
-        "hi_pos",
-    )
+    bad = bounded.where(F.col("lo_pos").isNull() | F.col("hi_pos").isNull()).select("name").first()
+    if bad is not None:
+        raise ValueError(f"unknown option label in facet {bad['name']}")
+    checked = bounded.select("name", "domain_code", "lo_pos", "hi_pos")
     codes = ranked.join(checked, "name").where(F.col("pos").between(F.col("lo_pos"), F.col("hi_pos")))
     selected = codes.groupBy("name", "domain_code").agg(F.collect_list("value").alias("vals"))
     return checked.select("name", "domain_code").join(selected, ["name", "domain_code"], "left").select(
@@ -228,13 +221,10 @@ def attr_between(studies: DataFrame, study_values: DataFrame, field: str, lo: st
     """Studies with a value of ``field`` between two stored values in text
     (code point) order. Fails when a bound is not a stored value."""
     values = study_values.where(F.col("field_name") == field)
-    check = values.agg(
-        F.bool_or(F.col("value") == lo).alias("has_lo"), F.bool_or(F.col("value") == hi).alias("has_hi")
-    ).select(F.coalesce(F.col("has_lo") & F.col("has_hi"), F.lit(False))).scalar()
-    lo_checked = F.when(check, F.lit(lo)).otherwise(
-        F.raise_error(F.lit(f"slider bound is not a stored value of {field}")).cast("string")
-    )
-    hits = values.where(F.col("value").between(lo_checked, F.lit(hi)))
+    found = values.where(F.col("value").isin(lo, hi)).select("value").distinct().count()
+    if found < len({lo, hi}):
+        raise ValueError(f"slider bound is not a stored value of {field}")
+    hits = values.where(F.col("value").between(lo, hi))
     return studies.select("study_id").join(hits, "study_id", "left_semi")
 
 
@@ -272,15 +262,10 @@ def code_between(studies: DataFrame, facts: DataFrame, variable_dict: DataFrame,
     bounds = first.agg(
         F.min(F.when(F.col("label") == lo_label, F.col("label_pos"))).alias("lo_pos"),
         F.min(F.when(F.col("label") == hi_label, F.col("label_pos"))).alias("hi_pos"),
-    ).select(
-        F.when(F.col("lo_pos").isNotNull() & F.col("hi_pos").isNotNull(), F.col("lo_pos")).otherwise(
-            F.raise_error(F.lit(f"unknown option label for {domain}")).cast("int")
-        ).alias("lo_pos"),
-        "hi_pos",
-    )
-    lo_pos = bounds.select("lo_pos").scalar()
-    hi_pos = bounds.select("hi_pos").scalar()
-    chosen = ranked.where(F.col("pos").between(lo_pos, hi_pos)).select("code")
+    ).first()
+    if bounds["lo_pos"] is None or bounds["hi_pos"] is None:
+        raise ValueError(f"unknown option label for {domain}")
+    chosen = ranked.where(F.col("pos").between(bounds["lo_pos"], bounds["hi_pos"])).select("code")
     hits = fact_codes(facts).where(F.col("domain_code") == domain).join(F.broadcast(chosen), "code", "left_semi")
     return studies.select("study_id").join(hits, "study_id", "left_semi")
 
