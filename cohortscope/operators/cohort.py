@@ -98,7 +98,9 @@ def resolve(cat: Catalog, sel: DataFrame) -> DataFrame:
 
 
 def facet_matches(cat: Catalog, sel: DataFrame, with_between: bool = True) -> DataFrame:
-    """Distinct (study_id, name): studies matching each selected facet.
+    """(study_id, name) for every value or fact matching a selected facet;
+    a pair repeats when several values or facts match, so callers reduce
+    per study (``collect_set``, deduplicated map-side).
 
     ``with_between=False`` skips the discrete-slider branches when the
     selections hold no :class:`Between`; that is known from the parameters
@@ -128,7 +130,7 @@ def facet_matches(cat: Catalog, sel: DataFrame, with_between: bool = True) -> Da
         | ((F.col("kind") == "range")
            & to_number(F.col("code"), CODE_NUMBER_PATTERN).between(F.col("lo"), F.col("hi")))
     ).select("study_id", "name")
-    return field_hits.unionByName(code_hits).distinct()
+    return field_hits.unionByName(code_hits)
 
 
 def _has_between(selections: Sequence[Selection]) -> bool:
@@ -163,7 +165,9 @@ def cohort(cat: Catalog, selections: Sequence[Selection]) -> DataFrame:
     if not selections or all(getattr(s, "empty", False) for s in selections):
         return cat.studies.select("study_id")
     n_active = active_facets(cat, sel).select(F.count(F.lit(1))).scalar()
-    per_study = facet_matches(cat, sel, _has_between(selections)).groupBy("study_id").agg(F.count(F.lit(1)).alias("n"))
+    per_study = facet_matches(cat, sel, _has_between(selections)).groupBy("study_id").agg(
+        F.size(F.collect_set("name")).alias("n")
+    )
     return (
         cat.studies.select("study_id")
         .join(per_study, "study_id", "left")
@@ -186,16 +190,23 @@ def select_studies(studies: DataFrame, ids: Sequence[str] | None = None,
 BROADCAST_COHORT_ROWS = 2_000_000
 
 
-def restrict(df: DataFrame, cohort_ids: DataFrame, max_broadcast_rows: int = BROADCAST_COHORT_ROWS) -> DataFrame:
+def restrict(df: DataFrame, cohort_ids: DataFrame, studies: DataFrame | None = None,
+             max_broadcast_rows: int = BROADCAST_COHORT_ROWS) -> DataFrame:
     """Rows of ``df`` whose study is in the cohort.
 
-    The cohort is materialised once (checkpointed, so a lost executor does
-    not recompute the selection) and counted. Up to ``max_broadcast_rows``
-    ids it is broadcast and the large side is filtered where it lies, with
-    no shuffle; above that a shuffle semi-join takes over."""
-    ensure_checkpoint_dir(cohort_ids.sparkSession)
-    ids = cohort_ids.select("study_id").checkpoint(eager=True)
-    if ids.count() <= max_broadcast_rows:
+    A cohort is a subset of ``studies``, so the study count bounds its
+    size. Up to ``max_broadcast_rows`` studies the cohort is broadcast and
+    the large side is filtered where it lies, with no shuffle; above that a
+    shuffle semi-join takes over. Without ``studies`` the cohort itself is
+    materialised (checkpointed) and counted."""
+    ids = cohort_ids.select("study_id")
+    if studies is not None:
+        bound = studies.count()
+    else:
+        ensure_checkpoint_dir(ids.sparkSession)
+        ids = ids.checkpoint(eager=True)
+        bound = ids.count()
+    if bound <= max_broadcast_rows:
         return df.join(F.broadcast(ids), "study_id", "left_semi")
     return df.join(ids, "study_id", "left_semi")
 

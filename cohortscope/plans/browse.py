@@ -37,7 +37,7 @@ def flagship_cohort_coverage(spark: SparkSession, root: str) -> DataFrame:
     a cohort study counts, not only the facts that matched the selection."""
     cat = Catalog.open(spark, root)
     ids = co.cohort(cat, FLAGSHIP_SELECTION)
-    return cv.domain_summary(co.restrict(cat.facts, ids))
+    return cv.domain_summary(co.restrict(cat.facts, ids, cat.studies))
 
 
 def counts_long(spark: SparkSession, root: str) -> DataFrame:

@@ -17,14 +17,14 @@ EXPORT_DOMAIN = "LAB"
 
 def domain_variables(cat: Catalog, cohort_ids: DataFrame, domain: str) -> DataFrame:
     """Per-study variable coverage of one domain for a cohort."""
-    facts = co.restrict(cat.facts, cohort_ids)
+    facts = co.restrict(cat.facts, cohort_ids, cat.studies)
     vc = cv.variable_counts(facts, cat.domain_defs.where(F.col("domain_code") == domain), cat.variable_dict)
     return vc.select("study_id", "var_code", "var_label", "n_obs", "n_subj")
 
 
 def domain_by_age(cat: Catalog, cohort_ids: DataFrame, domain: str) -> DataFrame:
     """Per-study coverage of one domain by variable and age band."""
-    facts = co.restrict(cat.facts, cohort_ids)
+    facts = co.restrict(cat.facts, cohort_ids, cat.studies)
     vq = cv.variable_by_qualifier(facts, cat.domain_defs.where(
         (F.col("domain_code") == domain) | F.col("is_qualifier")), cat.variable_dict)
     return vq.where(F.col("domain_code") == domain).select(
@@ -33,7 +33,7 @@ def domain_by_age(cat: Catalog, cohort_ids: DataFrame, domain: str) -> DataFrame
 
 
 def all_domains(cat: Catalog, cohort_ids: DataFrame) -> DataFrame:
-    facts = co.restrict(cat.facts, cohort_ids)
+    facts = co.restrict(cat.facts, cohort_ids, cat.studies)
     return cv.variable_counts(facts, cat.domain_defs, cat.variable_dict).select(
         "domain_code", "study_id", "var_code", "var_label", "n_obs", "n_subj"
     )

@@ -31,27 +31,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one if unset.
+    """Return the session's checkpoint folder, making a scratch one if unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
     always wins. Only a session without one (a local run or a test) gets a
-    fresh scratch folder.
+    fresh scratch folder, registered with the SparkContext.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current
     folder = tempfile.mkdtemp(prefix="cohortscope-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for intermediate tables."""
-    base = ensure_checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     if "://" in base:

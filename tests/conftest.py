@@ -1,10 +1,9 @@
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from cohortscope.session import build_session
+from cohortscope.session import build_session, ensure_checkpoint_dir
 
 TABLES = (
     "domain_defs", "variable_dict", "field_defs", "facet_defs", "studies", "study_values",
@@ -20,10 +19,7 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cohortscope-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session)
     yield session
     session.stop()
 
