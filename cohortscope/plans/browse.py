@@ -259,6 +259,15 @@ def cohort_page_fields(spark: SparkSession, root: str) -> DataFrame:
     return ls.page_fields(ids, cat.study_values, cat.field_defs, fields).join(ids, "study_id")
 
 
+def study_list_page_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The third study-list page with its list-page fields in display order,
+    reduced for the page's studies only."""
+    cat = Catalog.open(spark, root)
+    ids = study_list_page(spark, root).select("study_id", "pos")
+    fields = ls.visible_fields(cat.field_defs).where(F.col("page") == "list")
+    return ls.page_fields(ids, cat.study_values, cat.field_defs, fields).join(ids, "study_id")
+
+
 def selected_first(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog.open(spark, root)
     return ls.selected_first(cat.studies, co.cohort(cat, EXAMPLE_SELECTION))

@@ -66,9 +66,35 @@ def replace_studies(cat: Catalog) -> Catalog:
 
 
 def run_append_load(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Append every upload to the catalogue at ``root``, write the result as
-    a new snapshot at ``out_root``, and return the per-table load report."""
+    """Append every upload to the catalogue at ``root`` and write the result
+    as a new snapshot at ``out_root``, with the count-file manifest (status
+    per file) and the quarantined rows (reason per rejected row) beside it.
+    Returns the per-table load report."""
     cat = Catalog.open(spark, root)
     report = up.load_report(cat).checkpoint(eager=True)
     write_catalog(append_load(cat), out_root)
+    write_load_audit(cat, out_root)
     return report
+
+
+def write_load_audit(cat: Catalog, out_root: str) -> None:
+    """The count-file manifest and quarantined rows of a load."""
+    out = out_root.rstrip("/")
+    ci.file_routing(cat.upload_files, cat.domain_defs).write.mode("errorifexists").parquet(f"{out}/_manifest")
+    ci.judged_rows(cat.upload_files, cat.count_rows, cat.domain_defs).where(F.col("reason").isNotNull()).select(
+        "file_id", "row_no", "reason"
+    ).write.mode("errorifexists").parquet(f"{out}/_quarantine")
+
+
+def run_replace_load(spark: SparkSession, root: str, out_root: str) -> Catalog:
+    """Replace all study metadata with a fresh load of the sheets and write
+    the new snapshot. Sheets are validated (rejected without a STUDYID
+    column) before anything is replaced; the old snapshot stays intact."""
+    return write_catalog(replace_studies(Catalog.open(spark, root)), out_root)
+
+
+def run_cascade_delete(spark: SparkSession, root: str, out_root: str) -> Catalog:
+    """Delete the studies marked withdrawn with their facts and metadata and
+    write the new snapshot; facets and dictionaries are copied unchanged."""
+    cat = Catalog.open(spark, root)
+    return write_catalog(up.cascade_delete(cat, up.withdrawn_studies(cat.study_values)), out_root)

@@ -66,3 +66,34 @@ def test_config_upserts(spark):
     out = config.insert_facets(cat.facet_defs, facets, merged, field_labels(cat.field_defs))
     assert out.count() == cat.facet_defs.count() + 1
     assert out.where("name = 'XRAY'").first()["label"] == "X-Ray Films"
+
+
+def test_load_writes_manifest_and_quarantine(spark):
+    root = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="load-audit-") + "/catalog"
+    loads.run_append_load(spark, root, out)
+    manifest = spark.read.parquet(out + "/_manifest")
+    assert manifest.count() == Catalog.open(spark, root).upload_files.where("kind = 'counts'").count()
+    quarantine = spark.read.parquet(out + "/_quarantine")
+    assert quarantine.where(F.col("reason").isNull()).count() == 0 and quarantine.count() > 0
+
+
+def test_replace_and_delete_snapshots(spark):
+    root = data_dir("sf0.01")
+    base = tempfile.mkdtemp(prefix="replace-")
+    replaced = loads.run_replace_load(spark, root, base + "/replaced")
+    cat = Catalog.open(spark, root)
+    assert replaced.field_defs.count() == up.reloaded_fields(cat).count()
+    deleted = loads.run_cascade_delete(spark, root, base + "/deleted")
+    gone = up.withdrawn_studies(cat.study_values)
+    assert deleted.facts.join(gone, "study_id", "left_semi").count() == 0
+    assert deleted.facet_defs.count() == cat.facet_defs.count()
+    assert deleted.facts.count() == cat.facts.join(gone, "study_id", "left_anti").count()
+
+
+def test_list_page_fields_only_list_fields(spark):
+    from cohortscope.plans import browse
+
+    got = browse.study_list_page_fields(spark, data_dir("sf0.1"))
+    listed = {r["field_name"] for r in browse.visible_fields(spark, data_dir("sf0.1")).where("page = 'list'").collect()}
+    assert got.count() > 0 and {r["field_name"] for r in got.collect()} <= listed
