@@ -209,6 +209,35 @@ def age_coverage_matrix(studies: DataFrame, facts: DataFrame, domain_defs: DataF
     )
 
 
+def domain_coverage_matrix(studies: DataFrame, facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
+    """The summary heat map: per (study, domain) the largest measures, with
+    the study's position on the study axis (every study, by id) and the
+    domain's position on the domain axis (by label, then code)."""
+    cells = domain_summary(facts)
+    y = study_axis(studies).select(F.col("item").alias("study_id"), F.col("pos").alias("y_pos"))
+    x = domain_axes(facts, domain_defs).where(F.col("axis") == "domain").select(
+        F.col("item").alias("domain_code"), F.col("pos").alias("x_pos")
+    )
+    return cells.join(F.broadcast(x), "domain_code", "left").join(y, "study_id", "left").select(
+        "study_id", "domain_code", "n_obs", "n_subj", "x_pos", "y_pos"
+    )
+
+
+def variable_coverage_matrix(studies: DataFrame, facts: DataFrame, domain_defs: DataFrame,
+                             variable_dict: DataFrame) -> DataFrame:
+    """Each measurement domain's heat map by study and variable: per-study,
+    per-variable maxima with the variable's position on its domain's axis and
+    the study's position on the study axis."""
+    cells = variable_counts(facts, domain_defs, variable_dict)
+    y = study_axis(studies).select(F.col("item").alias("study_id"), F.col("pos").alias("y_pos"))
+    x = domain_axes(facts, domain_defs).select(
+        F.col("axis").alias("domain_code"), F.col("item").alias("var_code"), F.col("pos").alias("x_pos")
+    )
+    return cells.join(x, ["domain_code", "var_code"], "left").join(y, "study_id", "left").select(
+        "domain_code", "study_id", "var_code", "var_label", "n_obs", "n_subj", "x_pos", "y_pos"
+    )
+
+
 def catalog_totals(facts: DataFrame, studies: DataFrame) -> DataFrame:
     """Total n_obs over facts (each fact once; 0 if none) and the number of
     studies, as one row."""
@@ -330,3 +359,17 @@ CATALOG_TOTALS_SQL = """
 SELECT CAST(coalesce((SELECT sum(n_obs) FROM facts), 0) AS BIGINT) AS n_obs,
        (SELECT count(*) FROM studies) AS n_studies
 """
+
+DOMAIN_COVERAGE_MATRIX_SQL = f"""
+WITH s AS ({DOMAIN_SUMMARY_SQL}), ax AS ({AXIS_ORDER_SQL})
+SELECT s.study_id, s.domain_code, s.n_obs, s.n_subj, x.pos AS x_pos, y.pos AS y_pos
+FROM s LEFT JOIN ax x ON x.axis = 'domain' AND x.item = s.domain_code
+LEFT JOIN ax y ON y.axis = 'study' AND y.item = s.study_id
+"""
+
+VARIABLE_COVERAGE_MATRIX_SQL = f"""
+WITH v AS ({VARIABLE_COUNTS_SQL}), ax AS ({AXIS_ORDER_SQL})
+SELECT v.domain_code, v.study_id, v.var_code, v.var_label, v.n_obs, v.n_subj, x.pos AS x_pos, y.pos AS y_pos
+FROM v LEFT JOIN ax x ON x.axis = v.domain_code AND x.item = v.var_code
+LEFT JOIN ax y ON y.axis = 'study' AND y.item = v.study_id
+"""

@@ -92,6 +92,16 @@ def age_coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
     return cv.age_coverage_matrix(cat.studies, cat.facts, cat.domain_defs, cat.variable_dict)
 
 
+def domain_coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return cv.domain_coverage_matrix(cat.studies, cat.facts, cat.domain_defs)
+
+
+def variable_coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog.open(spark, root)
+    return cv.variable_coverage_matrix(cat.studies, cat.facts, cat.domain_defs, cat.variable_dict)
+
+
 def catalog_totals(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog.open(spark, root)
     return cv.catalog_totals(cat.facts, cat.studies)

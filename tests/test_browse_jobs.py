@@ -22,6 +22,8 @@ CASES = [
     (browse.axis_order, cv.AXIS_ORDER_SQL),
     (browse.age_coverage_matrix, cv.AGE_COVERAGE_MATRIX_SQL),
     (browse.catalog_totals, cv.CATALOG_TOTALS_SQL),
+    (browse.domain_coverage_matrix, cv.DOMAIN_COVERAGE_MATRIX_SQL),
+    (browse.variable_coverage_matrix, cv.VARIABLE_COVERAGE_MATRIX_SQL),
     (browse.filter_cohort, co.FILTER_COHORT_SQL),
     (browse.cohort_size, co.COHORT_SIZE_SQL),
     (browse.filter_attr_in, co.FILTER_ATTR_IN_SQL),
