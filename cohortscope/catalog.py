@@ -20,15 +20,35 @@ class Catalog:
         self.spark = spark
         self.root = root
         self._tables: dict[str, DataFrame] = dict(tables or {})
+        self._exists: dict[str, bool] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Catalog":
         """A catalogue stored as ``<root>/<table>.parquet``."""
         return cls(spark, root=root.rstrip("/"))
 
+    def stored(self, name: str) -> bool:
+        """True when the table is given or exists under the catalogue root."""
+        if name in self._tables:
+            return True
+        if self.root is None:
+            return False
+        if name not in self._exists:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}.parquet")
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            self._exists[name] = bool(fs.exists(path))
+        return self._exists[name]
+
+    @property
+    def code_rollup(self) -> DataFrame | None:
+        """The stored (study, domain, code) rollup of the facts, if this
+        catalogue snapshot has one; see :func:`cohortscope.operators.coverage.code_rollup`."""
+        return self.table("code_rollup") if self.stored("code_rollup") else None
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if self.root is None:
+            if self.root is None and name in TABLES:
                 self._tables[name] = self.spark.createDataFrame([], TABLES[name])
             else:
                 self._tables[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")

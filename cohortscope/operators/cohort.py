@@ -35,6 +35,22 @@ def fact_codes(facts: DataFrame) -> DataFrame:
     return facts.select("study_id", F.inline("codes"))
 
 
+def catalog_codes(cat: Catalog) -> DataFrame:
+    """(study_id, domain_code, code) rows to match code facets against: the
+    stored rollup when the catalogue has one, else the facts' codes."""
+    if cat.code_rollup is not None:
+        return cat.code_rollup.select("study_id", "domain_code", "code")
+    return fact_codes(cat.facts)
+
+
+def distinct_study_codes(cat: Catalog) -> DataFrame:
+    """Distinct (study_id, domain_code, code) of the catalogue: the stored
+    rollup's keys when there is one, else aggregated from the facts."""
+    if cat.code_rollup is not None:
+        return cat.code_rollup.select("study_id", "domain_code", "code")
+    return study_codes(cat.facts)
+
+
 def study_codes(facts: DataFrame) -> DataFrame:
     """Distinct (study_id, domain_code, code); partial aggregation runs
     before the shuffle, so a study holding many facts stays cheap."""
@@ -125,7 +141,7 @@ def facet_matches(cat: Catalog, sel: DataFrame, with_between: bool = True) -> Da
     )
     if with_between:
         code_sel = code_sel.unionByName(_label_ranges_to_codes(domains, cat))
-    code_hits = fact_codes(cat.facts).join(F.broadcast(code_sel), "domain_code").where(
+    code_hits = catalog_codes(cat).join(F.broadcast(code_sel), "domain_code").where(
         ((F.col("kind") == "any") & F.array_contains("vals", F.col("code")))
         | ((F.col("kind") == "range")
            & to_number(F.col("code"), CODE_NUMBER_PATTERN).between(F.col("lo"), F.col("hi")))

@@ -36,6 +36,38 @@ def exploded(facts: DataFrame) -> DataFrame:
     return facts.select("obs_id", "study_id", "n_obs", "n_subj", F.inline("codes"))
 
 
+def code_rollup(facts: DataFrame) -> DataFrame:
+    """Per (study, domain, code): the largest n_obs, the largest n_subj and
+    the number of facts tagged with that code.
+
+    Stored beside the facts in every catalogue snapshot, it answers cohort
+    matching, facet counts, domain summaries and variable coverage without
+    scanning the facts: it is bounded by studies times codes, not by facts.
+    """
+    return exploded(facts).groupBy("study_id", "domain_code", "code").agg(
+        F.max("n_obs").alias("max_obs"), F.max("n_subj").alias("max_subj"), F.count(F.lit(1)).alias("n_facts")
+    )
+
+
+def summary_from_rollup(rollup: DataFrame) -> DataFrame:
+    """:func:`domain_summary` from the stored rollup: the largest of the
+    per-code maxima is the largest over the domain's facts."""
+    return rollup.groupBy("study_id", "domain_code").agg(
+        F.max("max_obs").alias("n_obs"), F.max("max_subj").alias("n_subj")
+    )
+
+
+def variable_counts_from_rollup(rollup: DataFrame, domain_defs: DataFrame, variable_dict: DataFrame) -> DataFrame:
+    """:func:`variable_counts` from the stored rollup, a filter and a label
+    join with no aggregation."""
+    rows = rollup.join(F.broadcast(measurement_domains(domain_defs)), "domain_code", "left_semi").select(
+        "study_id", "domain_code", F.col("code").alias("var_code"),
+        F.col("max_obs").alias("n_obs"), F.col("max_subj").alias("n_subj"),
+    )
+    labelled = _with_labels(rows, variable_dict, "var_code", "domain_code", None, "var_label")
+    return labelled.select("study_id", "domain_code", "var_code", "var_label", "n_obs", "n_subj")
+
+
 def counts_long(facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
     """Every fact spread into one row per code, with the domain's label."""
     labels = domain_defs.select("domain_code", F.col("label").alias("domain_label"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import Catalog
 from cohortscope.functions import is_blank, is_number, to_number
 from cohortscope.functions.ordering import small_positions, with_positions
-from cohortscope.operators.cohort import study_codes, study_status
+from cohortscope.operators.cohort import distinct_study_codes, study_status
 from cohortscope.operators.dictionary import facet_targets, field_labels, measurement_domains, variables
 from cohortscope.operators.options import option_order, option_values
 from cohortscope.selection import AnyOf, Between, Range, Selection, selections_frame
@@ -39,7 +39,7 @@ def _option_pairs(cat: Catalog, facets: DataFrame) -> DataFrame:
         .select("study_id", "name", "value")
     )
     codes = (
-        study_codes(cat.facts)
+        distinct_study_codes(cat)
         .join(F.broadcast(domain_facets), "domain_code")
         .select("study_id", "name", F.col("code").alias("value"))
     )
@@ -167,7 +167,7 @@ def options_by_category(cat: Catalog, domain: str) -> DataFrame:
     (blank last), then code."""
     entries = variables(cat.variable_dict).where(F.col("domain_code") == domain)
     counts = (
-        study_codes(cat.facts).where(F.col("domain_code") == domain)
+        distinct_study_codes(cat).where(F.col("domain_code") == domain)
         .groupBy("code").agg(F.count(F.lit(1)).alias("n_studies"))
     )
     rows = entries.join(counts, "code", "left").select(

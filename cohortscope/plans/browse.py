@@ -32,12 +32,33 @@ FLAGSHIP_SELECTION = (
 )
 
 
+def domain_coverage(cat: Catalog, cohort_ids: DataFrame | None = None) -> DataFrame:
+    """Per (study, domain) maxima, for a cohort or all studies; from the
+    stored rollup when the catalogue has one, else from the facts."""
+    if cat.code_rollup is not None:
+        src = cat.code_rollup if cohort_ids is None else co.restrict(cat.code_rollup, cohort_ids, cat.studies)
+        return cv.summary_from_rollup(src)
+    src = cat.facts if cohort_ids is None else co.restrict(cat.facts, cohort_ids, cat.studies)
+    return cv.domain_summary(src)
+
+
+def variable_coverage(cat: Catalog, cohort_ids: DataFrame | None = None,
+                      domain_defs: DataFrame | None = None) -> DataFrame:
+    """Per (study, measurement domain, variable) maxima with labels, for a
+    cohort or all studies; from the stored rollup when there is one."""
+    domains = cat.domain_defs if domain_defs is None else domain_defs
+    if cat.code_rollup is not None:
+        src = cat.code_rollup if cohort_ids is None else co.restrict(cat.code_rollup, cohort_ids, cat.studies)
+        return cv.variable_counts_from_rollup(src, domains, cat.variable_dict)
+    src = cat.facts if cohort_ids is None else co.restrict(cat.facts, cohort_ids, cat.studies)
+    return cv.variable_counts(src, domains, cat.variable_dict)
+
+
 def flagship_cohort_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Coverage per study and domain for the flagship cohort: every fact of
     a cohort study counts, not only the facts that matched the selection."""
     cat = Catalog.open(spark, root)
-    ids = co.cohort(cat, FLAGSHIP_SELECTION)
-    return cv.domain_summary(co.restrict(cat.facts, ids, cat.studies))
+    return domain_coverage(cat, co.cohort(cat, FLAGSHIP_SELECTION))
 
 
 def counts_long(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +67,7 @@ def counts_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def domain_summary(spark: SparkSession, root: str) -> DataFrame:
-    return cv.domain_summary(Catalog.open(spark, root).facts)
+    return domain_coverage(Catalog.open(spark, root))
 
 
 def code_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -54,8 +75,7 @@ def code_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def variable_counts(spark: SparkSession, root: str) -> DataFrame:
-    cat = Catalog.open(spark, root)
-    return cv.variable_counts(cat.facts, cat.domain_defs, cat.variable_dict)
+    return variable_coverage(Catalog.open(spark, root))
 
 
 def variable_by_qualifier(spark: SparkSession, root: str) -> DataFrame:
@@ -65,8 +85,7 @@ def variable_by_qualifier(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_totals(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog.open(spark, root)
-    vc = cv.variable_counts(cat.facts, cat.domain_defs, cat.variable_dict)
-    return cv.domain_totals(vc, cat.domain_defs)
+    return cv.domain_totals(variable_counts(spark, root), cat.domain_defs)
 
 
 def cross_study_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +317,10 @@ def variable_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_studies_per_variable(spark: SparkSession, root: str) -> DataFrame:
-    return est.approx_studies_per_variable(Catalog.open(spark, root).facts)
+    cat = Catalog.open(spark, root)
+    if cat.code_rollup is not None:
+        return est.studies_per_variable_from_rollup(cat.code_rollup)
+    return est.approx_studies_per_variable(cat.facts)
 
 
 def approx_cell_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import Catalog
 from cohortscope.operators import cohort as co
 from cohortscope.operators import coverage as cv
-from cohortscope.plans.browse import EXAMPLE_SELECTION
+from cohortscope.plans.browse import EXAMPLE_SELECTION, variable_coverage
 from cohortscope.sources import exports as ex
 
 EXPORT_DOMAIN = "LAB"
@@ -17,8 +17,7 @@ EXPORT_DOMAIN = "LAB"
 
 def domain_variables(cat: Catalog, cohort_ids: DataFrame, domain: str) -> DataFrame:
     """Per-study variable coverage of one domain for a cohort."""
-    facts = co.restrict(cat.facts, cohort_ids, cat.studies)
-    vc = cv.variable_counts(facts, cat.domain_defs.where(F.col("domain_code") == domain), cat.variable_dict)
+    vc = variable_coverage(cat, cohort_ids, cat.domain_defs.where(F.col("domain_code") == domain))
     return vc.select("study_id", "var_code", "var_label", "n_obs", "n_subj")
 
 
@@ -33,8 +32,7 @@ def domain_by_age(cat: Catalog, cohort_ids: DataFrame, domain: str) -> DataFrame
 
 
 def all_domains(cat: Catalog, cohort_ids: DataFrame) -> DataFrame:
-    facts = co.restrict(cat.facts, cohort_ids, cat.studies)
-    return cv.variable_counts(facts, cat.domain_defs, cat.variable_dict).select(
+    return variable_coverage(cat, cohort_ids).select(
         "domain_code", "study_id", "var_code", "var_label", "n_obs", "n_subj"
     )
 

@@ -18,7 +18,7 @@ from cohortscope.operators import cohort as co
 from cohortscope.operators import coverage as cv
 from cohortscope.operators import facets as fa
 from cohortscope.operators import listings as ls
-from cohortscope.plans.browse import EXAMPLE_SELECTION
+from cohortscope.plans.browse import EXAMPLE_SELECTION, domain_coverage, variable_coverage
 from cohortscope.selection import Between, Selection, selections_frame
 from cohortscope.session import ensure_checkpoint_dir
 
@@ -48,7 +48,7 @@ def filter_page(cat: Catalog, selections: Sequence[Selection], page_size: int =
     size = cohort_ids.agg(F.count(F.lit(1)).alias("n")).select("n", n_total.alias("total"))
     first = ls.page(cohort_ids, [F.col("study_id")], 1, page_size)
     counts = fa.all_facet_counts(cat, active, status=status)
-    summary = cv.domain_summary(co.restrict(cat.facts, cohort_ids, cat.studies))
+    summary = domain_coverage(cat, cohort_ids)
     return (
         _section(size, "cohort_size", n_a=F.col("n"), n_b=F.col("total"))
         .unionByName(_section(first, "page", study_id=F.col("study_id"), pos=F.col("pos")))
@@ -63,7 +63,7 @@ def explorer(cat: Catalog, cohort_ids: DataFrame) -> DataFrame:
     """The explorer for a cohort: per-domain study-by-variable cells, the
     cross-study age-band cells with their shares, and domain totals."""
     facts = co.restrict(cat.facts, cohort_ids, cat.studies)
-    vc = cv.variable_counts(facts, cat.domain_defs, cat.variable_dict)
+    vc = variable_coverage(cat, cohort_ids)
     rollup = cv.cross_study_rollup(cv.variable_by_qualifier(facts, cat.domain_defs, cat.variable_dict))
     share = cv.with_share(rollup)
     totals = cv.domain_totals(vc, cat.domain_defs)

@@ -1,4 +1,5 @@
-"""Catalogue snapshots: every table written as Parquet under one folder.
+"""Catalogue snapshots: every table written as Parquet under one folder,
+with the (study, domain, code) rollup of the facts beside them.
 
 A load never rewrites the folder it reads from: it writes a new snapshot
 folder and the caller switches to it, so a failed load leaves the previous
@@ -14,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import functions as F
 
 from cohortscope.catalog import Catalog
+from cohortscope.operators.coverage import code_rollup
 from cohortscope.schema import TABLES
 
 
@@ -31,4 +33,10 @@ def write_catalog(cat: Catalog, out_root: str, tables: Iterable[str] | None = No
                 "field_name", "study_id"
             )
         df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+    if tables is None or "facts" in tables:
+        facts = cat.spark.read.parquet(f"{out}/facts.parquet")
+        rollup = code_rollup(facts).repartitionByRange("study_id", "domain_code", "code").sortWithinPartitions(
+            "study_id", "domain_code", "code"
+        )
+        rollup.write.mode("errorifexists").parquet(f"{out}/code_rollup.parquet")
     return Catalog.open(cat.spark, out)

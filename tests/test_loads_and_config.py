@@ -97,3 +97,25 @@ def test_list_page_fields_only_list_fields(spark):
     got = browse.study_list_page_fields(spark, data_dir("sf0.1"))
     listed = {r["field_name"] for r in browse.visible_fields(spark, data_dir("sf0.1")).where("page = 'list'").collect()}
     assert got.count() > 0 and {r["field_name"] for r in got.collect()} <= listed
+
+
+def test_snapshot_rollup_gives_same_answers(spark, duck):
+    from tests.compare import assert_same
+    from cohortscope.operators import cohort as co_ops
+    from cohortscope.operators import facets as fa_ops
+    from cohortscope.plans import browse
+
+    raw = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="rollup-") + "/catalog"
+    snap = write_catalog(Catalog.open(spark, raw), out)
+    assert snap.code_rollup is not None and Catalog.open(spark, raw).code_rollup is None
+    cases = [
+        (browse.flagship_cohort_coverage, co_ops.FLAGSHIP_COHORT_COVERAGE_SQL),
+        (browse.domain_summary, cv.DOMAIN_SUMMARY_SQL),
+        (browse.variable_counts, cv.VARIABLE_COUNTS_SQL),
+        (browse.domain_totals, cv.DOMAIN_TOTALS_SQL),
+        (browse.filter_cohort, co_ops.FILTER_COHORT_SQL),
+        (browse.all_facet_counts, fa_ops.ALL_FACET_COUNTS_SQL),
+    ]
+    for job, sql in cases:
+        assert_same(job(spark, out), duck("odd"), sql)
