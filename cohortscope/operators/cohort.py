@@ -297,7 +297,7 @@ def code_between(studies: DataFrame, facts: DataFrame, variable_dict: DataFrame,
     return studies.select("study_id").join(hits, "study_id", "left_semi")
 
 
-# Reference SQL for DuckDB over the same tables --------------------------------
+# The same results stated as SQL, for DuckDB over the same tables --------------------------------
 
 NUMERIC_SV_CTE = """sv AS (
   SELECT study_id, field_name, value,

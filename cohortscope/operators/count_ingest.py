@@ -246,7 +246,7 @@ def qualifier_dictionary(variable_dict: DataFrame, upload_files: DataFrame, coun
     return existing.unionByName(new)
 
 
-# Reference SQL for DuckDB over the same tables --------------------------------
+# The same results stated as SQL, for DuckDB over the same tables --------------------------------
 
 def _clean(x: str) -> str:
     from cohortscope.operators.study_ingest import sql_clean

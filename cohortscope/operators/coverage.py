@@ -279,7 +279,7 @@ def catalog_totals(facts: DataFrame, studies: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for DuckDB over the same tables --------------------------------
+# The same results stated as SQL, for DuckDB over the same tables --------------------------------
 
 FACT_CODES_CTE = """fc AS (
   SELECT obs_id, study_id, n_obs, n_subj, unnest(codes, recursive := true) FROM facts

@@ -235,7 +235,7 @@ def active_only(cat: Catalog, selections: Sequence[Selection]) -> list[Selection
     return [s for s in selections if flags.get(s.name, True)]
 
 
-# Reference SQL for DuckDB over the same tables --------------------------------
+# The same results stated as SQL, for DuckDB over the same tables --------------------------------
 
 _TARGETS_CTE = """t AS (
   SELECT f.name, f.widget, f.field_name, f.domain_code, coalesce(d.is_qualifier, false) AS q

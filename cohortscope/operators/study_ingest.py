@@ -232,7 +232,7 @@ def retyped_fields(field_defs: DataFrame, field: str, field_type: str = "list")
     return updated.unionByName(added)
 
 
-# Reference SQL for DuckDB over the same tables --------------------------------
+# The same results stated as SQL, for DuckDB over the same tables --------------------------------
 
 def _sql_markers() -> str:
     from cohortscope.functions.text import MISSING_MARKERS

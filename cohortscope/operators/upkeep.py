@@ -180,7 +180,7 @@ def integrity_check(cat: Catalog) -> DataFrame:
     return out.distinct()
 
 
-# Reference SQL for DuckDB over the same tables --------------------------------
+# The same results stated as SQL, for DuckDB over the same tables --------------------------------
 
 REGISTER_STUDIES_SQL = f"""
 WITH s AS ({si.STUDY_DEDUP_SQL}), c AS ({ci.LOAD_COUNT_FILES_SQL}),

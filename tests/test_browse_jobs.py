@@ -1,4 +1,4 @@
-"""Explorer jobs against reference SQL on the generated catalogues."""
+"""Explorer jobs against SQL stating the same results on the generated catalogues."""
 
 import pytest
 

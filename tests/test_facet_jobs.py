@@ -1,4 +1,4 @@
-"""Facet jobs against reference SQL on the generated catalogues."""
+"""Facet jobs against SQL stating the same results on the generated catalogues."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Study-sheet ingestion jobs against reference SQL."""
+"""Study-sheet ingestion jobs against SQL stating the same results."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Listing jobs against reference SQL on the generated catalogues."""
+"""Listing jobs against SQL stating the same results on the generated catalogues."""
 
 import pytest
 

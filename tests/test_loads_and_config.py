@@ -103,7 +103,7 @@ def test_snapshot_rollup_gives_same_answers(spark, duck):
     from tests.compare import assert_same
     from cohortscope.operators import cohort as co_ops
     from cohortscope.operators import facets as fa_ops
-    from cohortscope.plans import browse
+    from cohortscope.plans import browse, exports
 
     raw = data_dir("odd")
     out = tempfile.mkdtemp(prefix="rollup-") + "/catalog"
@@ -116,6 +116,15 @@ def test_snapshot_rollup_gives_same_answers(spark, duck):
         (browse.domain_totals, cv.DOMAIN_TOTALS_SQL),
         (browse.filter_cohort, co_ops.FILTER_COHORT_SQL),
         (browse.all_facet_counts, fa_ops.ALL_FACET_COUNTS_SQL),
+        (browse.options_by_category, fa_ops.OPTIONS_BY_CATEGORY_SQL),
+        (exports.export_domain_variables, exports.EXPORT_DOMAIN_VARIABLES_SQL),
+        (exports.cohort_export_all_domains, exports.COHORT_EXPORT_ALL_DOMAINS_SQL),
+        (exports.export_domain_by_age, exports.EXPORT_DOMAIN_BY_AGE_SQL),
     ]
     for job, sql in cases:
         assert_same(job(spark, out), duck("odd"), sql)
+    exact = duck("odd").execute(
+        "SELECT domain_code, code, CAST(count(DISTINCT study_id) AS DOUBLE) FROM "
+        "(SELECT study_id, unnest(codes, recursive := true) FROM facts) GROUP BY 1, 2").fetchall()
+    got = browse.approx_studies_per_variable(spark, out).collect()
+    assert sorted(map(tuple, got)) == sorted(exact)
