@@ -51,7 +51,8 @@ def _extends(name: Column, base: Column) -> Column:
     )
 
 
-def header_profile(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame:
+def header_profile(upload_files: DataFrame, domain_defs: DataFrame,
+                   required: tuple[str, str, str] = REQUIRED) -> DataFrame:
     """Per count file and qualifier: the label column matching the
     qualifier's glob, its code column, whether the glob matches several
     columns, and whether the required columns are present."""
@@ -69,7 +70,7 @@ def header_profile(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame
     with_label = matched.withColumn("label_column", label)
     code = F.get(F.filter("names", lambda n: _extends(n, F.col("label_column"))), 0)
     has_required = F.lit(True)
-    for r in REQUIRED:
+    for r in required:
         has_required = has_required & F.array_contains("names", r)
     return with_label.select(
         "file_id", "qualifier", "label_column",
@@ -79,7 +80,8 @@ def header_profile(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame
     )
 
 
-def count_layouts(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame:
+def count_layouts(upload_files: DataFrame, domain_defs: DataFrame,
+                  required: tuple[str, str, str] = REQUIRED) -> DataFrame:
     """Loadable count files with the 1-based positions of their columns,
     materialised once (one row per file) so every row-level plan starts
     from a small, exactly sized table.
@@ -87,12 +89,13 @@ def count_layouts(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame:
     Columns: file_id, landed_at, domain_code, pos_study, pos_obs, pos_subj,
     pos_var, pos_label, pos_cat, quals (array of qualifier, code_pos,
     label_pos). A file loads when routed 'ok', it has the required columns
-    and no qualifier glob matches two columns."""
+    and no qualifier glob matches two columns. ``required`` names the study
+    id, observation count and subject count columns."""
+    key, obs, subj = required
     routing = file_routing(upload_files, domain_defs).where(F.col("status") == "ok").select("file_id", "domain_code")
-    prof = header_profile(upload_files, domain_defs)
+    prof = header_profile(upload_files, domain_defs, required)
     per_file = prof.groupBy("file_id").agg(
         F.bool_or("clash").alias("_clash"),
-        F.bool_and("has_required").alias("_req"),
         F.collect_list(
             F.when(F.col("label_column").isNotNull(), F.struct("qualifier", "label_column", "code_column"))
         ).alias("_quals"),
@@ -100,7 +103,15 @@ def count_layouts(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame:
     files = upload_files.where(F.col("kind") == "counts").select(
         "file_id", "landed_at", clean_names("header").alias("names")
     )
-    ok = files.join(routing, "file_id").join(per_file, "file_id").where(~F.col("_clash") & F.col("_req"))
+    has_required = F.lit(True)
+    for r in required:
+        has_required = has_required & F.array_contains("names", r)
+    ok = (
+        files.join(routing, "file_id")
+        .join(per_file, "file_id", "left")
+        .where(~F.coalesce(F.col("_clash"), F.lit(False)) & has_required)
+        .withColumn("_quals", F.coalesce("_quals", F.array().cast(per_file.schema["_quals"].dataType)))
+    )
 
     def pos(name: Column) -> Column:
         return F.array_position("names", name).cast("int")
@@ -109,9 +120,9 @@ def count_layouts(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(upload_files.sparkSession)
     return ok.select(
         "file_id", "landed_at", "domain_code",
-        pos(F.lit(STUDY_KEY)).alias("pos_study"),
-        pos(F.lit("COUNT_OBS")).alias("pos_obs"),
-        pos(F.lit("COUNT_SUBJ")).alias("pos_subj"),
+        pos(F.lit(key)).alias("pos_study"),
+        pos(F.lit(obs)).alias("pos_obs"),
+        pos(F.lit(subj)).alias("pos_subj"),
         pos(F.concat(d, F.lit("TESTCD"))).alias("pos_var"),
         pos(F.concat(d, F.lit("TEST"))).alias("pos_label"),
         pos(F.concat(d, F.lit("CAT"))).alias("pos_cat"),
@@ -131,10 +142,11 @@ def _at(pos: Column) -> Column:
     return null_if_marker(scrub_ascii(F.when(pos > 0, F.try_element_at(F.col("cells"), pos))))
 
 
-def judged_rows(upload_files: DataFrame, count_rows: DataFrame, domain_defs: DataFrame) -> DataFrame:
+def judged_rows(upload_files: DataFrame, count_rows: DataFrame, domain_defs: DataFrame,
+                required: tuple[str, str, str] = REQUIRED) -> DataFrame:
     """Rows of loadable count files with their cleaned fields and the
     reason for rejection (null when accepted)."""
-    layouts = count_layouts(upload_files, domain_defs)
+    layouts = count_layouts(upload_files, domain_defs, required)
     rows = distinct_rows(count_rows).join(F.broadcast(layouts), "file_id")
     read = rows.select(
         "file_id", "row_no", "landed_at", "domain_code",
@@ -198,9 +210,13 @@ def facts_of(accepted: DataFrame) -> DataFrame:
     )
 
 
-def load_count_files(upload_files: DataFrame, count_rows: DataFrame, domain_defs: DataFrame) -> DataFrame:
-    """Facts from every loadable count file: one per accepted row."""
-    return facts_of(accepted_rows(upload_files, count_rows, domain_defs))
+def load_count_files(upload_files: DataFrame, count_rows: DataFrame, domain_defs: DataFrame,
+                     required: tuple[str, str, str] = REQUIRED) -> DataFrame:
+    """Facts from every loadable count file: one per accepted row.
+    ``required`` renames the study id and measure columns if a source
+    spells them differently."""
+    judged = judged_rows(upload_files, count_rows, domain_defs, required)
+    return facts_of(judged.where(F.col("reason").isNull()))
 
 
 def variable_dictionary(variable_dict: DataFrame, upload_files: DataFrame, count_rows: DataFrame,

@@ -91,6 +91,17 @@ def cascade_delete(cat: Catalog, doomed: DataFrame) -> Catalog:
     return cat.replace(studies=keep(cat.studies), study_values=keep(cat.study_values), facts=keep(cat.facts))
 
 
+def delete_fields(cat: Catalog, fields: DataFrame) -> Catalog:
+    """The catalogue without the given metadata fields (column field_name):
+    their settings, stored values and the facets targeting them go."""
+    names = fields.select("field_name").distinct()
+    return cat.replace(
+        field_defs=cat.field_defs.join(names, "field_name", "left_anti").select(*cat.field_defs.columns),
+        study_values=cat.study_values.join(names, "field_name", "left_anti").select(*cat.study_values.columns),
+        facet_defs=cat.facet_defs.join(F.broadcast(names), "field_name", "left_anti").select(*cat.facet_defs.columns),
+    )
+
+
 def _count(df: DataFrame):
     return df.select(F.count(F.lit(1))).scalar()
 

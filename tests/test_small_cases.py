@@ -292,3 +292,32 @@ def test_unknown_bounds_fail(spark):
         co.attr_between(cat.studies, cat.study_values, "AGE", "12", "7")
     with pytest.raises(ValueError):
         co.code_between(cat.studies, cat.facts, cat.variable_dict, "AGECAT", "Birth", "Nope")
+
+
+def test_renamed_count_columns(spark):
+    doms = [("LAB", "Lab", False)]
+    header = ["SID", "LABTESTCD", "OBS", "SUBJ"]
+    cat = make(spark, domain_defs=doms, upload_files=[_count_file(1, header)],
+               count_rows=[(1, 1, ["S1", "V", "3", "2"]), (1, 2, ["S2", "V", "x", "2"])])
+    assert ci.load_count_files(cat.upload_files, cat.count_rows, cat.domain_defs).count() == 0
+    got = ci.load_count_files(cat.upload_files, cat.count_rows, cat.domain_defs, ("SID", "OBS", "SUBJ"))
+    assert rows(got, "study_id", "n_obs", "n_subj") == [("S1", 3, 2)]
+
+
+def test_delete_field_cascades(spark):
+    from cohortscope.operators import upkeep as up
+
+    cat = make(spark, field_defs=[("A", None, None, 1, 1), ("B", None, None, 1, 1)],
+               study_values=[("s1", "A", "x"), ("s1", "B", "y")],
+               facet_defs=[("A", None, "A", None, "checkbox", "{}"), ("LAB", None, None, "LAB", "checkbox", "{}")])
+    after = up.delete_fields(cat, spark.createDataFrame([("A",)], "field_name string"))
+    assert rows(after.field_defs, "field_name") == [("B",)]
+    assert rows(after.study_values, "field_name") == [("B",)]
+    assert rows(after.facet_defs, "name") == [("LAB",)]
+
+
+def test_variable_search_by_category(spark):
+    vd = spark.createDataFrame([("LAB", "A1", "Dora", "K1"), ("LAB", "B2", "Bee", "K2"), ("LAB", "C3", "Cee", None)],
+                               TABLES["variable_dict"])
+    assert rows(ls.variable_search(vd, "LAB", "Dor", ["C3"]), "code", "selected") == [("A1", False), ("C3", True)]
+    assert rows(ls.variable_search(vd, "LAB", None, [], category="K2"), "code") == [("B2",)]
