@@ -113,14 +113,16 @@ def resolve(cat: Catalog, sel: DataFrame) -> DataFrame:
     return sel.join(F.broadcast(targets), "name")
 
 
-def facet_matches(cat: Catalog, sel: DataFrame, with_between: bool = True) -> DataFrame:
+def facet_matches(cat: Catalog, sel: DataFrame, with_between: bool = True,
+                  codes: DataFrame | None = None) -> DataFrame:
     """(study_id, name) for every value or fact matching a selected facet;
     a pair repeats when several values or facts match, so callers reduce
     per study (``collect_set``, deduplicated map-side).
 
     ``with_between=False`` skips the discrete-slider branches when the
     selections hold no :class:`Between`; that is known from the parameters
-    alone."""
+    alone. ``codes`` may pass (study_id, domain_code, code) rows already
+    computed for the same catalogue, so one scan of the facts serves both."""
     resolved = resolve(cat, sel)
     fields = resolved.where(F.col("target_kind") == "field")
     field_sel = fields.where(F.col("kind") != "between").select(
@@ -141,7 +143,8 @@ def facet_matches(cat: Catalog, sel: DataFrame, with_between: bool = True) -> Da
     )
     if with_between:
         code_sel = code_sel.unionByName(_label_ranges_to_codes(domains, cat))
-    code_hits = catalog_codes(cat).join(F.broadcast(code_sel), "domain_code").where(
+    code_rows = catalog_codes(cat) if codes is None else codes
+    code_hits = code_rows.join(F.broadcast(code_sel), "domain_code").where(
         ((F.col("kind") == "any") & F.array_contains("vals", F.col("code")))
         | ((F.col("kind") == "range")
            & to_number(F.col("code"), CODE_NUMBER_PATTERN).between(F.col("lo"), F.col("hi")))
@@ -158,13 +161,14 @@ def active_facets(cat: Catalog, sel: DataFrame) -> DataFrame:
     return resolve(cat, sel).select("name").distinct()
 
 
-def study_status(cat: Catalog, sel: DataFrame, with_between: bool = True) -> DataFrame:
+def study_status(cat: Catalog, sel: DataFrame, with_between: bool = True,
+                 codes: DataFrame | None = None) -> DataFrame:
     """Per study: how many active facets it fails, and which one if exactly
     one. Columns: study_id, n_failed, failed_facet."""
     active = active_facets(cat, sel)
     n_active = active.select(F.count(F.lit(1))).scalar()
     names = active.select(F.sort_array(F.collect_list("name"))).scalar()
-    matched = facet_matches(cat, sel, with_between).groupBy("study_id").agg(F.collect_set("name").alias("matched"))
+    matched = facet_matches(cat, sel, with_between, codes).groupBy("study_id").agg(F.collect_set("name").alias("matched"))
     joined = cat.studies.select("study_id").join(matched, "study_id", "left")
     got = F.coalesce(F.col("matched"), F.array().cast("array<string>"))
     n_failed = (n_active - F.size(got)).cast("int")

@@ -29,7 +29,7 @@ DOUBLE_SLIDER = "double slider"
 DISCRETE_SLIDER = "discrete slider"
 
 
-def _option_pairs(cat: Catalog, facets: DataFrame) -> DataFrame:
+def _option_pairs(cat: Catalog, facets: DataFrame, codes: DataFrame) -> DataFrame:
     """Distinct (study_id, name, value): studies holding each option."""
     field_facets = facets.where(F.col("target_kind") == "field").select("name", "field_name")
     domain_facets = facets.where(F.col("target_kind") == "domain").select("name", "domain_code")
@@ -39,7 +39,7 @@ def _option_pairs(cat: Catalog, facets: DataFrame) -> DataFrame:
         .select("study_id", "name", "value")
     )
     codes = (
-        distinct_study_codes(cat)
+        codes
         .join(F.broadcast(domain_facets), "domain_code")
         .select("study_id", "name", F.col("code").alias("value"))
     )
@@ -52,15 +52,16 @@ def all_facet_counts(cat: Catalog, selections: Sequence[Selection],
     the studies having it under all the other active facets, 0 when none.
     ``status`` may pass a precomputed :func:`study_status` for the same
     selections."""
+    codes = distinct_study_codes(cat)
     if status is None:
         with_between = any(isinstance(s, Between) for s in selections)
-        status = study_status(cat, selections_frame(cat.spark, selections), with_between)
+        status = study_status(cat, selections_frame(cat.spark, selections), with_between, codes)
     facets = facet_targets(cat.facet_defs, cat.domain_defs).where(F.col("widget") == CHECKBOX)
     if only is not None:
         facets = facets.where(F.col("name").isin(list(only)))
     status = status.where(F.col("n_failed") <= 1)
     counted = (
-        _option_pairs(cat, facets)
+        _option_pairs(cat, facets, codes)
         .join(status, "study_id")
         .where((F.col("n_failed") == 0) | (F.col("failed_facet") == F.col("name")))
         .groupBy("name", "value")
