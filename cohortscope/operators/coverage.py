@@ -405,3 +405,5 @@ SELECT v.domain_code, v.study_id, v.var_code, v.var_label, v.n_obs, v.n_subj, x.
 FROM v LEFT JOIN ax x ON x.axis = v.domain_code AND x.item = v.var_code
 LEFT JOIN ax y ON y.axis = 'study' AND y.item = v.study_id
 """
+
+VARIABLE_BY_FAMILY_MEMBER_SQL = VARIABLE_BY_QUALIFIER_SQL.replace("'AGECAT'", "'RELTIVE'")

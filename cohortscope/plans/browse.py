@@ -83,6 +83,13 @@ def variable_by_qualifier(spark: SparkSession, root: str) -> DataFrame:
     return cv.variable_by_qualifier(cat.facts, cat.domain_defs, cat.variable_dict)
 
 
+def variable_by_family_member(spark: SparkSession, root: str) -> DataFrame:
+    """Per study, variable and family member (the RELTIVE qualifier): the
+    summed observations and subjects of facts tagged with both."""
+    cat = Catalog.open(spark, root)
+    return cv.variable_by_qualifier(cat.facts, cat.domain_defs, cat.variable_dict, "RELTIVE")
+
+
 def domain_totals(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog.open(spark, root)
     return cv.domain_totals(variable_counts(spark, root), cat.domain_defs)

@@ -15,6 +15,7 @@ CASES = [
     (browse.code_pivot, cv.CODE_PIVOT_SQL),
     (browse.variable_counts, cv.VARIABLE_COUNTS_SQL),
     (browse.variable_by_qualifier, cv.VARIABLE_BY_QUALIFIER_SQL),
+    (browse.variable_by_family_member, cv.VARIABLE_BY_FAMILY_MEMBER_SQL),
     (browse.domain_totals, cv.DOMAIN_TOTALS_SQL),
     (browse.cross_study_rollup, cv.CROSS_STUDY_ROLLUP_SQL),
     (browse.coverage_share, cv.COVERAGE_SHARE_SQL),
