@@ -18,7 +18,6 @@ from cohortscope.functions import (
     is_number,
     is_whole_number,
     null_if_marker,
-    scrub_ascii,
     scrub_cells,
     strip_space,
     to_number,
