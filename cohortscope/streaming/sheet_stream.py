@@ -63,3 +63,10 @@ def current_metadata(spark: SparkSession, out: str) -> DataFrame:
         .select("study_id", "field_name", "value", "pos")
         .dropDuplicates(["study_id", "field_name", "value"])
     )
+
+
+def compact(spark: SparkSession, out: str, target: str) -> DataFrame:
+    """Write the current metadata as a plain table at ``target`` (a new
+    folder), so readers need not resolve the candidate log; returns it."""
+    current_metadata(spark, out).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
