@@ -50,7 +50,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], partition_by: Sequenc
     cond = [F.col("_part") == F.col("_opart")] + [
         F.col(g).eqNullSafe(F.col(f"_og{i}")) for i, g in enumerate(groups)
     ]
-    joined = ranged.join(F.broadcast(offsets) if not groups else offsets, cond, "inner")
+    joined = ranged.join(offsets if not groups else offsets, cond, "inner")
     pos = (F.lit(base) + F.col("_offset") + F.col("_local") - F.col("_first")).cast("int")
     return joined.select(*df.columns, pos.alias(name))
 

@@ -9,8 +9,9 @@ own; the cohort is the studies matching every active facet, and with no
 active facet it is every study.
 
 Facts are scanned once per call: all code selections are joined to the
-exploded fact codes in one broadcast join (the selection side is the user's
-parameters), and all field selections likewise to ``study_values``.
+exploded fact codes in one broadcast join, and all field selections likewise
+to ``study_values``. Those broadcast sides are built from the caller's
+selections, so their size is bounded by the parameters, not by the data.
 """
 
 from __future__ import annotations
@@ -110,7 +111,7 @@ def resolve(cat: Catalog, sel: DataFrame) -> DataFrame:
     targets = facet_targets(cat.facet_defs, cat.domain_defs).select(
         "name", "target_kind", "field_name", "domain_code"
     )
-    return sel.join(F.broadcast(targets), "name")
+    return sel.join(targets, "name")
 
 
 def facet_matches(cat: Catalog, sel: DataFrame, with_between: bool = True,
@@ -297,7 +298,7 @@ def code_between(studies: DataFrame, facts: DataFrame, variable_dict: DataFrame,
     if bounds["lo_pos"] is None or bounds["hi_pos"] is None:
         raise ValueError(f"unknown option label for {domain}")
     chosen = ranked.where(F.col("pos").between(bounds["lo_pos"], bounds["hi_pos"])).select("code")
-    hits = fact_codes(facts).where(F.col("domain_code") == domain).join(F.broadcast(chosen), "code", "left_semi")
+    hits = fact_codes(facts).where(F.col("domain_code") == domain).join(chosen, "code", "left_semi")
     return studies.select("study_id").join(hits, "study_id", "left_semi")
 
 

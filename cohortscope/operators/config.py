@@ -41,8 +41,8 @@ def insert_facets(facet_defs: DataFrame, new: DataFrame, domain_defs: DataFrame,
     fl = field_labels.select("field_name", F.col("label").alias("_fl"))
     added = (
         new.join(facet_defs.select("name"), "name", "left_anti")
-        .join(F.broadcast(dl), "domain_code", "left")
-        .join(F.broadcast(fl), "field_name", "left")
+        .join(dl, "domain_code", "left")
+        .join(fl, "field_name", "left")
         .select("name", F.coalesce("label", "_dl", "_fl").alias("label"), "field_name", "domain_code",
                 "widget", "widget_json")
         .dropDuplicates(["name"])

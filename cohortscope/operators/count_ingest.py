@@ -34,7 +34,7 @@ def file_routing(upload_files: DataFrame, domain_defs: DataFrame) -> DataFrame:
         "file_id", "file_name",
         F.when(F.col("_base").rlike(_ROUTE), F.upper(F.regexp_extract("_base", _ROUTE, 1))).alias("domain_code"),
     )
-    return routed.join(F.broadcast(measured), "domain_code", "left").select(
+    return routed.join(measured, "domain_code", "left").select(
         "file_id", "file_name", "domain_code",
         F.when(F.col("domain_code").isNull(), F.lit("bad_name"))
         .when(F.col("_known").isNull(), F.lit("unknown_domain"))
@@ -147,7 +147,7 @@ def judged_rows(upload_files: DataFrame, count_rows: DataFrame, domain_defs: Dat
     """Rows of loadable count files with their cleaned fields and the
     reason for rejection (null when accepted)."""
     layouts = count_layouts(upload_files, domain_defs, required)
-    rows = distinct_rows(count_rows).join(F.broadcast(layouts), "file_id")
+    rows = distinct_rows(count_rows).join(layouts, "file_id")
     read = rows.select(
         "file_id", "row_no", "landed_at", "domain_code",
         _at(F.col("pos_study")).alias("study_id"),
@@ -227,7 +227,7 @@ def variable_dictionary(variable_dict: DataFrame, upload_files: DataFrame, count
     qualifiers = domain_defs.where(F.col("is_qualifier")).select("domain_code")
     existing = (
         variable_dict.dropDuplicates(["domain_code", "code"])
-        .join(F.broadcast(qualifiers), "domain_code", "left_anti")
+        .join(qualifiers, "domain_code", "left_anti")
         .select("domain_code", "code", "label", "category", F.lit(False).alias("is_new"))
     )
     acc = accepted_rows(upload_files, count_rows, domain_defs).where(F.col("var_code").isNotNull())
@@ -248,7 +248,7 @@ def qualifier_dictionary(variable_dict: DataFrame, upload_files: DataFrame, coun
     qualifiers = domain_defs.where(F.col("is_qualifier")).select("domain_code")
     existing = (
         variable_dict.dropDuplicates(["domain_code", "code"])
-        .join(F.broadcast(qualifiers), "domain_code", "left_semi")
+        .join(qualifiers, "domain_code", "left_semi")
         .select("domain_code", "code", "label", F.lit(False).alias("is_new"))
     )
     acc = accepted_rows(upload_files, count_rows, domain_defs)

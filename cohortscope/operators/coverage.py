@@ -60,7 +60,7 @@ def summary_from_rollup(rollup: DataFrame) -> DataFrame:
 def variable_counts_from_rollup(rollup: DataFrame, domain_defs: DataFrame, variable_dict: DataFrame) -> DataFrame:
     """:func:`variable_counts` from the stored rollup, a filter and a label
     join with no aggregation."""
-    rows = rollup.join(F.broadcast(measurement_domains(domain_defs)), "domain_code", "left_semi").select(
+    rows = rollup.join(measurement_domains(domain_defs), "domain_code", "left_semi").select(
         "study_id", "domain_code", F.col("code").alias("var_code"),
         F.col("max_obs").alias("n_obs"), F.col("max_subj").alias("n_subj"),
     )
@@ -71,7 +71,7 @@ def variable_counts_from_rollup(rollup: DataFrame, domain_defs: DataFrame, varia
 def counts_long(facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
     """Every fact spread into one row per code, with the domain's label."""
     labels = domain_defs.select("domain_code", F.col("label").alias("domain_label"))
-    return exploded(facts).join(F.broadcast(labels), "domain_code", "left").select(
+    return exploded(facts).join(labels, "domain_code", "left").select(
         "obs_id", "study_id", "domain_code", "code", "domain_label", "n_obs", "n_subj"
     )
 
@@ -109,7 +109,7 @@ def _with_labels(df: DataFrame, variable_dict: DataFrame, code_col: str, domain_
     )
     cond = df[code_col] == right["_c"]
     cond = cond & ((df[domain_col] == right["_d"]) if domain_col else (right["_d"] == F.lit(domain)))
-    return df.join(F.broadcast(right), cond, "left").drop("_d", "_c")
+    return df.join(right, cond, "left").drop("_d", "_c")
 
 
 def variable_counts(facts: DataFrame, domain_defs: DataFrame, variable_dict: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def variable_counts(facts: DataFrame, domain_defs: DataFrame, variable_dict: Dat
     largest n_subj of the facts tagged with that variable, with its label."""
     agg = (
         exploded(facts)
-        .join(F.broadcast(measurement_domains(domain_defs)), "domain_code", "left_semi")
+        .join(measurement_domains(domain_defs), "domain_code", "left_semi")
         .groupBy("study_id", "domain_code", F.col("code").alias("var_code"))
         .agg(F.max("n_obs").alias("n_obs"), F.max("n_subj").alias("n_subj"))
     )
@@ -138,7 +138,7 @@ def variable_by_qualifier(facts: DataFrame, domain_defs: DataFrame, variable_dic
         .select("study_id", "n_obs", "n_subj", F.col("_qe.code").alias("qual_code"), F.inline("codes"))
     )
     agg = (
-        pairs.join(F.broadcast(measurement_domains(domain_defs)), "domain_code", "left_semi")
+        pairs.join(measurement_domains(domain_defs), "domain_code", "left_semi")
         .groupBy("study_id", "domain_code", F.col("code").alias("var_code"), "qual_code")
         .agg(F.sum("n_obs").alias("n_obs"), F.sum("n_subj").alias("n_subj"))
     )
@@ -153,7 +153,7 @@ def domain_totals(var_counts: DataFrame, domain_defs: DataFrame) -> DataFrame:
     """Per measurement domain with data: the sum of per-study, per-variable
     maxima of n_obs, with its label and position by label, then code."""
     totals = var_counts.groupBy("domain_code").agg(F.sum("n_obs").alias("n_obs"))
-    labelled = totals.join(F.broadcast(domain_defs.select("domain_code", "label")), "domain_code", "left")
+    labelled = totals.join(domain_defs.select("domain_code", "label"), "domain_code", "left")
     ranked = small_positions(labelled, [F.col("label").asc_nulls_last(), F.col("domain_code")])
     return ranked.select("domain_code", "label", "n_obs", "pos")
 
@@ -174,6 +174,8 @@ def with_share(rollup: DataFrame) -> DataFrame:
     domain and are joined back, so a hot domain never funnels through a
     single window task."""
     peak = rollup.groupBy("domain_code").agg(F.max("n_studies").alias("_m"))
+    # One row per domain by construction, so broadcasting it is bounded by
+    # the configured domains.
     return rollup.join(F.broadcast(peak), "domain_code").withColumn(
         "share", F.col("n_studies") / (F.col("_m") + 1)
     ).drop("_m")
@@ -204,7 +206,7 @@ def domain_axes(facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
     integer). Both are bounded by the dictionaries, not by the facts."""
     codes = facts.select(F.inline("codes")).distinct()
     present = codes.select("domain_code").distinct().join(
-        F.broadcast(domain_defs.select("domain_code", "label")), "domain_code", "left"
+        domain_defs.select("domain_code", "label"), "domain_code", "left"
     )
     domain_axis = small_positions(present, [F.col("label").asc_nulls_last(), F.col("domain_code")]).select(
         F.lit("domain").alias("axis"), F.col("domain_code").alias("item"), "pos"
@@ -250,7 +252,7 @@ def domain_coverage_matrix(studies: DataFrame, facts: DataFrame, domain_defs: Da
     x = domain_axes(facts, domain_defs).where(F.col("axis") == "domain").select(
         F.col("item").alias("domain_code"), F.col("pos").alias("x_pos")
     )
-    return cells.join(F.broadcast(x), "domain_code", "left").join(y, "study_id", "left").select(
+    return cells.join(x, "domain_code", "left").join(y, "study_id", "left").select(
         "study_id", "domain_code", "n_obs", "n_subj", "x_pos", "y_pos"
     )
 

@@ -34,7 +34,7 @@ def facet_targets(facet_defs: DataFrame, domain_defs: DataFrame) -> DataFrame:
     single = facet_defs.where(F.col("field_name").isNull() != F.col("domain_code").isNull())
     quals = domain_defs.select("domain_code", F.col("is_qualifier").alias("_q"))
     return (
-        single.join(F.broadcast(quals), "domain_code", "left")
+        single.join(quals, "domain_code", "left")
         .select(
             "name", "label", "widget",
             F.when(F.col("field_name").isNotNull(), F.lit("field")).otherwise(F.lit("domain")).alias("target_kind"),

@@ -35,12 +35,12 @@ def _option_pairs(cat: Catalog, facets: DataFrame, codes: DataFrame) -> DataFram
     domain_facets = facets.where(F.col("target_kind") == "domain").select("name", "domain_code")
     fields = (
         cat.study_values.select("study_id", "field_name", "value").distinct()
-        .join(F.broadcast(field_facets), "field_name")
+        .join(field_facets, "field_name")
         .select("study_id", "name", "value")
     )
     codes = (
         codes
-        .join(F.broadcast(domain_facets), "domain_code")
+        .join(domain_facets, "domain_code")
         .select("study_id", "name", F.col("code").alias("value"))
     )
     return fields.unionByName(codes)
@@ -68,7 +68,7 @@ def all_facet_counts(cat: Catalog, selections: Sequence[Selection],
         .agg(F.count(F.lit(1)).alias("n_studies"))
     )
     options = option_values(
-        cat.facet_defs.join(F.broadcast(facets.select("name")), "name", "left_semi"),
+        cat.facet_defs.join(facets.select("name"), "name", "left_semi"),
         cat.domain_defs, cat.study_values, cat.variable_dict,
     ).select("name", "value")
     return options.join(counted, ["name", "value"], "left").select(
@@ -83,7 +83,7 @@ def facet_bounds(cat: Catalog) -> DataFrame:
         F.col("widget").isin(DOUBLE_SLIDER, DISCRETE_SLIDER)
     )
     opts = option_values(
-        cat.facet_defs.join(F.broadcast(sliders.select("name")), "name", "left_semi"),
+        cat.facet_defs.join(sliders.select("name"), "name", "left_semi"),
         cat.domain_defs, cat.study_values, cat.variable_dict,
     )
     key = F.struct(
@@ -107,7 +107,7 @@ def facet_bounds(cat: Catalog) -> DataFrame:
 def facet_categories(variable_dict: DataFrame, domain_defs: DataFrame) -> DataFrame:
     """Per measurement domain: its distinct non-blank variable categories
     and how many variables carry each."""
-    vd = variables(variable_dict).join(F.broadcast(measurement_domains(domain_defs)), "domain_code", "left_semi")
+    vd = variables(variable_dict).join(measurement_domains(domain_defs), "domain_code", "left_semi")
     return vd.where(~is_blank("category")).groupBy("domain_code", "category").agg(
         F.count(F.lit(1)).alias("n_variables")
     )
@@ -117,7 +117,7 @@ def option_position(cat: Catalog) -> DataFrame:
     """Each option label of every discrete slider with its first position."""
     sliders = facet_targets(cat.facet_defs, cat.domain_defs).where(F.col("widget") == DISCRETE_SLIDER)
     opts = option_values(
-        cat.facet_defs.join(F.broadcast(sliders.select("name")), "name", "left_semi"),
+        cat.facet_defs.join(sliders.select("name"), "name", "left_semi"),
         cat.domain_defs, cat.study_values, cat.variable_dict,
     )
     ranked = with_positions(opts, option_order(), partition_by=["name"])
@@ -130,8 +130,8 @@ def facet_label(cat: Catalog) -> DataFrame:
     dom = cat.domain_defs.select("domain_code", F.col("label").alias("_dl"))
     fld = field_labels(cat.field_defs).select("field_name", F.col("label").alias("_fl"))
     return (
-        cat.facet_defs.join(F.broadcast(dom), "domain_code", "left")
-        .join(F.broadcast(fld), "field_name", "left")
+        cat.facet_defs.join(dom, "domain_code", "left")
+        .join(fld, "field_name", "left")
         .select("name", F.coalesce("label", "_dl", "_fl").alias("label"))
     )
 
@@ -160,7 +160,7 @@ def selection_labels(cat: Catalog, selections: Sequence[Selection]) -> DataFrame
         "sel_idx", "name", F.lit("").alias("text")
     )
     texts = joined.unionByName(ranges).unionByName(empty)
-    return texts.join(F.broadcast(facet_label(cat)), "name", "left").select("name", "label", "text")
+    return texts.join(facet_label(cat), "name", "left").select("name", "label", "text")
 
 
 def options_by_category(cat: Catalog, domain: str) -> DataFrame:
@@ -195,7 +195,7 @@ def facet_validate(facet_defs: DataFrame, study_values: DataFrame) -> DataFrame:
     facets = facet_defs.where((F.col("widget") == DOUBLE_SLIDER) & F.col("field_name").isNotNull()).select(
         "name", "field_name"
     )
-    stats = study_values.join(F.broadcast(facets.select("field_name").distinct()), "field_name", "left_semi").groupBy(
+    stats = study_values.join(facets.select("field_name").distinct(), "field_name", "left_semi").groupBy(
         "field_name"
     ).agg(
         F.count(F.lit(1)).alias("n_values"),
@@ -224,7 +224,7 @@ def narrowing_selections(cat: Catalog, selections: Sequence[Selection]) -> DataF
         .when(F.col("kind") == "range", ~full_numeric)
         .otherwise(~F.coalesce(full_labels, F.lit(False)))
     )
-    return sel.join(F.broadcast(bounds), "name", "left").select("name", active.alias("active"))
+    return sel.join(bounds, "name", "left").select("name", active.alias("active"))
 
 
 def active_only(cat: Catalog, selections: Sequence[Selection]) -> list[Selection]:

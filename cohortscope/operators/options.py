@@ -32,12 +32,12 @@ def option_values(facet_defs: DataFrame, domain_defs: DataFrame, study_values: D
 
     Columns: name, widget, target_kind, is_qualifier, value, label, k_num,
     k_text. Field options come from one aggregation of ``study_values``; the
-    facet side is configuration and is broadcast.
+    facet side is configuration, left to Spark's broadcast size check.
     """
     targets = facet_targets(facet_defs, domain_defs)
     field_facets = targets.where(F.col("target_kind") == "field")
     values = study_values.select("field_name", "value").distinct()
-    field_opts = values.join(F.broadcast(field_facets), "field_name").select(
+    field_opts = values.join(field_facets, "field_name").select(
         "name", "widget", "target_kind", "is_qualifier", "value",
         F.col("value").alias("label"),
         F.lit(None).cast("long").alias("k_num"),
@@ -46,7 +46,7 @@ def option_values(facet_defs: DataFrame, domain_defs: DataFrame, study_values: D
     domain_facets = targets.where(F.col("target_kind") == "domain")
     vd = variables(variable_dict).select("domain_code", "code", F.col("label").alias("var_label"))
     code_num = F.when(is_int_text("code"), F.col("code").try_cast("long"))
-    domain_opts = vd.join(F.broadcast(domain_facets), "domain_code").select(
+    domain_opts = vd.join(domain_facets, "domain_code").select(
         "name", "widget", "target_kind", "is_qualifier",
         F.col("code").alias("value"),
         F.col("var_label").alias("label"),

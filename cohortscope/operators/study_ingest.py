@@ -154,7 +154,7 @@ def list_split(upload_files: DataFrame, sheet_rows: DataFrame, field_defs: DataF
     typed = entries.select(
         "file_id", "row_no", *_name_parts(),
         clean_cell(F.col("cells"), F.col("_i") + 1).alias("value"),
-    ).join(F.broadcast(field_defs.select("field_name", "field_type")), "field_name", "left")
+    ).join(field_defs.select("field_name", "field_type"), "field_name", "left")
     lists = typed.where(
         (F.col("value").isNotNull())
         & (F.coalesce(F.col("header_type"), F.col("field_type"), F.lit("str")) == "list")
@@ -167,7 +167,7 @@ def load_study_sheets(upload_files: DataFrame, sheet_rows: DataFrame, field_defs
     winning row per study; (study_id, field_name, value, pos)."""
     cells = winner_cells(upload_files, sheet_rows).where(F.col("value").isNotNull())
     named = cells.select("study_id", *_name_parts(), "value").join(
-        F.broadcast(field_defs.select("field_name", "field_type")), "field_name", "left"
+        field_defs.select("field_name", "field_type"), "field_name", "left"
     )
     kind = F.coalesce(F.col("header_type"), F.col("field_type"), F.lit("str"))
     items = F.when(kind == "list", split_list(F.col("value"))).when(
@@ -189,7 +189,7 @@ def numeric_clean(study_values: DataFrame, field_defs: DataFrame) -> DataFrame:
     """Stored values of int and float fields with commas removed and their
     numeric reading (null when not a plain decimal)."""
     numeric = field_defs.where(F.col("field_type").isin(*NUMERIC_TYPES)).select("field_name")
-    rows = study_values.join(F.broadcast(numeric), "field_name", "left_semi").dropDuplicates(
+    rows = study_values.join(numeric, "field_name", "left_semi").dropDuplicates(
         ["study_id", "field_name", "value"]
     )
     clean = F.regexp_replace("value", ",", "")
@@ -199,7 +199,7 @@ def numeric_clean(study_values: DataFrame, field_defs: DataFrame) -> DataFrame:
 def type_validate(study_values: DataFrame, field_defs: DataFrame) -> DataFrame:
     """Stored values that do not fit their int or float field."""
     numeric = field_defs.where(F.col("field_type").isin(*NUMERIC_TYPES)).select("field_name", "field_type")
-    rows = study_values.join(F.broadcast(numeric), "field_name").dropDuplicates(["study_id", "field_name", "value"])
+    rows = study_values.join(numeric, "field_name").dropDuplicates(["study_id", "field_name", "value"])
     fits = F.when(F.col("field_type") == "int", is_whole_number("value")).otherwise(is_number("value"))
     return rows.where(~F.coalesce(fits, F.lit(False))).select("study_id", "field_name", "value", "field_type")
 

@@ -57,7 +57,7 @@ def facet_carry_over(cat: Catalog) -> DataFrame:
         .select("field_name", F.lit(True).alias("_field_ok"))
     )
     domains = cat.domain_defs.select("domain_code", F.lit(True).alias("_dom_ok")).distinct()
-    f = cat.facet_defs.join(F.broadcast(domains), "domain_code", "left").join(F.broadcast(fields), "field_name", "left")
+    f = cat.facet_defs.join(domains, "domain_code", "left").join(fields, "field_name", "left")
     dom_bad = F.col("domain_code").isNotNull() & F.col("_dom_ok").isNull()
     field_bad = F.col("field_name").isNotNull() & F.col("_field_ok").isNull()
     neither = F.col("domain_code").isNull() & F.col("field_name").isNull()
@@ -98,7 +98,7 @@ def delete_fields(cat: Catalog, fields: DataFrame) -> Catalog:
     return cat.replace(
         field_defs=cat.field_defs.join(names, "field_name", "left_anti").select(*cat.field_defs.columns),
         study_values=cat.study_values.join(names, "field_name", "left_anti").select(*cat.study_values.columns),
-        facet_defs=cat.facet_defs.join(F.broadcast(names), "field_name", "left_anti").select(*cat.facet_defs.columns),
+        facet_defs=cat.facet_defs.join(names, "field_name", "left_anti").select(*cat.facet_defs.columns),
     )
 
 
@@ -160,7 +160,7 @@ def integrity_check(cat: Catalog) -> DataFrame:
     )
     fields = cat.field_defs.select("field_name", F.lit(True).alias("_f")).distinct()
     domains = cat.domain_defs.select("domain_code", F.lit(True).alias("_d")).distinct()
-    fj = cat.facet_defs.join(F.broadcast(fields), "field_name", "left").join(F.broadcast(domains), "domain_code", "left")
+    fj = cat.facet_defs.join(fields, "field_name", "left").join(domains, "domain_code", "left")
     both_or_neither = F.col("field_name").isNull() == F.col("domain_code").isNull()
     missing = (F.col("field_name").isNotNull() & F.col("_f").isNull()) | (
         F.col("domain_code").isNotNull() & F.col("_d").isNull()

@@ -14,6 +14,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     On a cluster, pass the cluster master and size ``shuffle_partitions`` so
     each shuffle partition holds roughly 128-256 MB of the largest input.
+    Joins to configuration and dictionary tables are broadcast by Spark's
+    own size check (``spark.sql.autoBroadcastJoinThreshold``, 64 MB here)
+    and fall back to shuffle joins above it.
     """
     return (
         SparkSession.builder.master(master)
@@ -23,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", str(64 * 1024 * 1024))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
