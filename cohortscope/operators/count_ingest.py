@@ -18,6 +18,7 @@ from cohortscope.session import ensure_checkpoint_dir
 from cohortscope.sources.uploads import STUDY_KEY, clean_names, distinct_rows
 
 REQUIRED = (STUDY_KEY, "COUNT_OBS", "COUNT_SUBJ")
+MAX_BROADCAST_FILES = 1_000_000
 _ROUTE = "^IDX_(\\w*)\\.csv"
 
 
@@ -147,7 +148,11 @@ def judged_rows(upload_files: DataFrame, count_rows: DataFrame, domain_defs: Dat
     """Rows of loadable count files with their cleaned fields and the
     reason for rejection (null when accepted)."""
     layouts = count_layouts(upload_files, domain_defs, required)
-    rows = distinct_rows(count_rows).join(layouts, "file_id")
+    # The layout table is materialised (one row per file), so its row count
+    # is cheap and bounds the broadcast; a huge number of files falls back
+    # to a shuffle join.
+    small = F.broadcast(layouts) if layouts.count() <= MAX_BROADCAST_FILES else layouts
+    rows = distinct_rows(count_rows).join(small, "file_id")
     read = rows.select(
         "file_id", "row_no", "landed_at", "domain_code",
         _at(F.col("pos_study")).alias("study_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import Catalog
 from cohortscope.functions import is_blank, is_number, to_number
 from cohortscope.functions.ordering import small_positions, with_positions
-from cohortscope.operators.cohort import distinct_study_codes, study_status
+from cohortscope.operators.cohort import BROADCAST_COHORT_ROWS, distinct_study_codes, study_status
 from cohortscope.operators.dictionary import facet_targets, field_labels, measurement_domains, variables
 from cohortscope.operators.options import option_order, option_values
 from cohortscope.selection import Between, Selection, selections_frame
@@ -60,9 +60,11 @@ def all_facet_counts(cat: Catalog, selections: Sequence[Selection],
     if only is not None:
         facets = facets.where(F.col("name").isin(list(only)))
     status = status.where(F.col("n_failed") <= 1)
+    # One status row per study: the study count bounds the broadcast.
+    small = F.broadcast(status) if cat.studies.count() <= BROADCAST_COHORT_ROWS else status
     counted = (
         _option_pairs(cat, facets, codes)
-        .join(status, "study_id")
+        .join(small, "study_id")
         .where((F.col("n_failed") == 0) | (F.col("failed_facet") == F.col("name")))
         .groupBy("name", "value")
         .agg(F.count(F.lit(1)).alias("n_studies"))
