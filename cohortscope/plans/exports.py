@@ -65,16 +65,19 @@ def write_all_domains(spark: SparkSession, root: str, folder: str) -> list[str]:
 
 
 def export_domain_variables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the LAB export for the example cohort (see write_domain_variables)."""
     cat = Catalog.open(spark, root)
     return domain_variables(cat, co.cohort(cat, EXAMPLE_SELECTION), EXPORT_DOMAIN)
 
 
 def export_domain_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the LAB by-age export for the example cohort (see write_domain_by_age)."""
     cat = Catalog.open(spark, root)
     return domain_by_age(cat, co.cohort(cat, EXAMPLE_SELECTION), EXPORT_DOMAIN)
 
 
 def cohort_export_all_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every domain's export for the example cohort (see write_all_domains)."""
     cat = Catalog.open(spark, root)
     return all_domains(cat, co.cohort(cat, EXAMPLE_SELECTION))
 

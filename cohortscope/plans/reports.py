@@ -79,9 +79,11 @@ def explorer(cat: Catalog, cohort_ids: DataFrame) -> DataFrame:
 
 
 def filter_page_report(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the filter page shows for the example selection, as one long table."""
     return filter_page(Catalog.open(spark, root), EXAMPLE_SELECTION)
 
 
 def explorer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the explorer shows for the example cohort, as one long table."""
     cat = Catalog.open(spark, root)
     return explorer(cat, co.cohort(cat, EXAMPLE_SELECTION))
