@@ -91,6 +91,20 @@ def field_catalog(upload_files: DataFrame, field_defs: DataFrame, loadable_only:
     )
 
 
+def field_type_conflicts(upload_files: DataFrame) -> DataFrame:
+    """Fields whose '::type' differs between study sheets: one row per such
+    field, declared type and sheet (file_id) declaring it."""
+    declared = header_fields(upload_files).where(F.col("header_type").isNotNull()).select(
+        "field_name", "header_type", "file_id"
+    ).distinct()
+    conflicting = declared.groupBy("field_name").agg(F.count_distinct("header_type").alias("_n")).where(
+        F.col("_n") > 1
+    )
+    return declared.join(conflicting.select("field_name"), "field_name", "left_semi").select(
+        "field_name", F.col("header_type").alias("field_type"), "file_id"
+    )
+
+
 def keyed_rows(upload_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Rows of sheets with a STUDYID column, with their cleaned study id.
     Columns: file_id, row_no, landed_at, names, key_pos, cells, study_id."""
@@ -397,3 +411,14 @@ SELECT DISTINCT study_id, field_name, value FROM (
   SELECT study_id, field_name, item FROM (
 """ + _SPLIT_SQL.format(keys="study_id, field_name", value="value", source="t") + """))
 """
+
+FIELD_TYPE_CONFLICTS_SQL = f"""
+WITH {SHEET_FILES_CTE},
+hf AS (
+  SELECT DISTINCT {sql_field_name('n')} AS field_name, {sql_header_type('n')} AS field_type, file_id
+  FROM (SELECT file_id, unnest(names) AS n FROM files) WHERE n <> 'STUDYID'
+),
+typed AS (SELECT * FROM hf WHERE field_type IS NOT NULL)
+SELECT field_name, field_type, file_id FROM typed
+WHERE field_name IN (SELECT field_name FROM typed GROUP BY 1 HAVING count(DISTINCT field_type) > 1)
+"""

@@ -27,6 +27,11 @@ def field_catalog(spark: SparkSession, root: str) -> DataFrame:
     return si.field_catalog(cat.upload_files, cat.field_defs)
 
 
+def field_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Fields whose declared '::type' differs between study sheets, with the sheets."""
+    return si.field_type_conflicts(Catalog.open(spark, root).upload_files)
+
+
 def study_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The winning sheet row of each study id, with how many rows carry it."""
     cat = Catalog.open(spark, root)

@@ -13,6 +13,7 @@ CASES = [
     (ingest.ascii_scrub, si.ASCII_SCRUB_SQL),
     (ingest.null_markers, si.NULL_MARKERS_SQL),
     (ingest.field_catalog, si.FIELD_CATALOG_SQL),
+    (ingest.field_type_conflicts, si.FIELD_TYPE_CONFLICTS_SQL),
     (ingest.study_dedup, si.STUDY_DEDUP_SQL),
     (ingest.attr_unpivot, si.ATTR_UNPIVOT_SQL),
     (ingest.numeric_clean, si.NUMERIC_CLEAN_SQL),

@@ -321,3 +321,13 @@ def test_variable_search_by_category(spark):
                                TABLES["variable_dict"])
     assert rows(ls.variable_search(vd, "LAB", "Dor", ["C3"]), "code", "selected") == [("A1", False), ("C3", True)]
     assert rows(ls.variable_search(vd, "LAB", None, [], category="K2"), "code") == [("B2",)]
+
+
+def test_field_type_conflicts(spark):
+    # Made-up sheet headers for the test.
+    files = [(1, "a.csv", "studies", None, ["STUDYID", "Country::list", "Year::int"], T0, T0),
+             (2, "b.csv", "studies", None, ["STUDYID", "country::str", "Year"], T0, T0),
+             (3, "c.csv", "studies", None, ["STUDYID", "COUNTRY::list"], T0, T0)]
+    cat = make(spark, upload_files=files)
+    got = rows(si.field_type_conflicts(cat.upload_files))
+    assert got == [("COUNTRY", "list", 1), ("COUNTRY", "list", 3), ("COUNTRY", "str", 2)]
