@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions import is_int_text
@@ -170,15 +170,12 @@ def cross_study_rollup(by_qualifier: DataFrame) -> DataFrame:
 
 def with_share(rollup: DataFrame) -> DataFrame:
     """Rollup cells with ``share``: the cell's study count over (the
-    domain's largest count + 1). The per-domain maxima are one row per
-    domain and are joined back, so a hot domain never funnels through a
-    single window task."""
-    peak = rollup.groupBy("domain_code").agg(F.max("n_studies").alias("_m"))
-    # One row per domain by construction, so broadcasting it is bounded by
-    # the configured domains.
-    return rollup.join(F.broadcast(peak), "domain_code").withColumn(
-        "share", F.col("n_studies") / (F.col("_m") + 1)
-    ).drop("_m")
+    domain's largest count + 1). A window per domain computes it in the same
+    pass; a domain's cross-study cells are at most its variables times the
+    age bands, so each window partition is bounded by the dictionary, not by
+    the facts."""
+    peak = F.max("n_studies").over(Window.partitionBy("domain_code"))
+    return rollup.withColumn("share", F.col("n_studies") / (peak + 1))
 
 
 def coverage_share(rollup: DataFrame) -> DataFrame:
