@@ -10,6 +10,8 @@ then judged and turned into one fact in a single projection.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,8 +83,26 @@ def header_profile(upload_files: DataFrame, domain_defs: DataFrame,
     )
 
 
+_LAYOUTS: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
 def count_layouts(upload_files: DataFrame, domain_defs: DataFrame,
                   required: tuple[str, str, str] = REQUIRED) -> DataFrame:
+    """The per-file layout table (see :func:`_build_layouts`), built once per
+    pair of input DataFrames: a load that runs several steps over the same
+    uploads materialises it once."""
+    per_upload = _LAYOUTS.setdefault(upload_files, {})
+    key = (id(domain_defs), required)
+    hit = per_upload.get(key)
+    if hit is not None and hit[0]() is domain_defs:
+        return hit[1]
+    layouts = _build_layouts(upload_files, domain_defs, required)
+    per_upload[key] = (weakref.ref(domain_defs), layouts)
+    return layouts
+
+
+def _build_layouts(upload_files: DataFrame, domain_defs: DataFrame,
+                   required: tuple[str, str, str] = REQUIRED) -> DataFrame:
     """Loadable count files with the 1-based positions of their columns,
     materialised once (one row per file) so every row-level plan starts
     from a small, exactly sized table.
