@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.llm.tables import stored
 from cohortscope.llm.tokens import binaries
 
 #: Bytes of text whose entries share a bucket.
@@ -84,6 +83,6 @@ def spans_of(column: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs[:, 0] + move, pairs[:, 1] + move
 
 
-def gathered(found: DataFrame, names: Sequence[str], name: str) -> DataFrame:
+def gathered(found: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row for each document: the byte strings found for it in any bucket, as lists."""
-    return stored(found, name).groupBy("_id").agg(*[F.collect_list(c).alias(c) for c in names])
+    return found.groupBy("_id").agg(*[F.collect_list(c).alias(c) for c in names])

@@ -24,10 +24,18 @@ from cohortscope.llm.exchange import (
     bucket_count, gathered, packed, span_rows, spans_of, unpacked, with_id,
 )
 from cohortscope.llm.spans import WORD_BYTES, Hasher, Words, chunks, covered, inside, mix, text_bytes
+from cohortscope.llm.tables import stored
+from cohortscope.llm.tokens import binaries
 
 #: Bytes of text compared within a worker before anything is sent.
 BATCH_BYTES = 6 << 20
 
+#: Bytes of a window's key that are sent besides the choice of its bucket.
+KEY_BYTES = 5
+
+#: Whole windows that are compared in one bucket: few buckets, as each tells each document's windows in a row of its own.
+BUCKET_WINDOWS = 1_500_000
+
 
 def _word_hashes(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For ranges of a batch's rows: the rows, all their words' hashes, and each row's first word."""
@@ -44,12 +52,12 @@ def _word_hashes(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray,
 
 def _short(keys: np.ndarray) -> np.ndarray:
     """The upper five bytes of each key; the rest has chosen the bucket."""
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:])
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEY_BYTES:])
 
 
 def _wide(short: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(short) // 5, 8), np.uint8)
-    out[:, 3:] = short.reshape(-1, 5)
+    out = np.zeros((len(short) // KEY_BYTES, 8), np.uint8)
+    out[:, 8 - KEY_BYTES:] = short.reshape(-1, KEY_BYTES)
     return out.reshape(-1).view("<u8")
 
 
@@ -82,17 +90,17 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
                 if again.any():
                     owner, spans = span_rows(ids[i + row[again]], position[again], position[again] + 1)
                     n = len(owner)
-                    empty = pa.array([b""] * n)
+                    empty = pa.array([b""] * n, pa.binary())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(buckets + (mix(owner.to_numpy().view(np.uint64)) % np.uint64(buckets)).astype(np.int64)),
-                         pa.array([int(x).to_bytes(8, "little", signed=True) for x in owner.to_numpy()]),
+                         pa.array([int(x).to_bytes(8, "little", signed=True) for x in owner.to_numpy()], pa.binary()),
                          empty, empty, spans], ["bucket", "id", "key", "block", "spans"])
 
     def probe(table: pa.Table) -> pa.Table:
         names = ["_id", "hits", "spans"]
         if table.column("bucket")[0].as_py() >= buckets:
             ids = unpacked(table, {"id": "<i8"})[0]
-            return pa.table([pa.array(ids), pa.array([b""] * len(ids)), table.column("spans")], names)
+            return pa.table([pa.array(ids), pa.array([b""] * len(ids), pa.binary()), table.column("spans")], names)
         ids, short, is_block = unpacked(table, {"id": "<i8", "key": "u1", "block": "?"})
         keys = _wide(short)
         order = np.argsort(keys)
@@ -100,14 +108,12 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
         indexed = np.logical_or.reduceat(is_block[order], firsts) & (np.diff(np.append(firsts, len(keys))) > 1)
         hit = np.zeros(len(keys), bool)
         hit[order] = np.repeat(indexed, np.diff(np.append(firsts, len(keys))))
-        ids, short = ids[hit], short.reshape(-1, 5)[hit]
+        ids, short = ids[hit], short.reshape(-1, KEY_BYTES)[hit]
         order = np.argsort(ids, kind="stable")
         ids = ids[order]
         firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
-        from cohortscope.llm.tokens import binaries
-
-        hits = binaries(short[order].reshape(-1), np.append(firsts, len(ids)) * 5)
-        return pa.table([pa.array(ids[firsts]), hits, pa.array([b""] * len(firsts))], names)
+        hits = binaries(short[order].reshape(-1), np.append(firsts, len(ids)) * KEY_BYTES)
+        return pa.table([pa.array(ids[firsts]), hits, pa.array([b""] * len(firsts), pa.binary())], names)
 
     sent = with_id(docs).mapInArrow(send, "bucket long, id binary, key binary, block binary, spans binary")
     return sent.groupBy("bucket").applyInArrow(probe, "_id long, hits binary, spans binary")
@@ -152,10 +158,10 @@ def _later_windows(found: DataFrame, block: int, buckets: int) -> DataFrame:
                     "start": position[sent].astype(np.uint32), "spans": np.zeros((int(sent.sum()), 0), np.uint8)})
                 if later.any():
                     known, spans = span_rows(owner[later], position[later], position[later] + size)
-                    empty = pa.array([b""] * len(known))
+                    empty = pa.array([b""] * len(known), pa.binary())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(buckets + (mix(known.to_numpy().view(np.uint64)) % np.uint64(buckets)).astype(np.int64)),
-                         pa.array([int(x).to_bytes(8, "little", signed=True) for x in known.to_numpy()]),
+                         pa.array([int(x).to_bytes(8, "little", signed=True) for x in known.to_numpy()], pa.binary()),
                          empty, empty, empty, spans], ["bucket", "id", "key", "check", "start", "spans"])
 
     def compare(table: pa.Table) -> pa.Table:
@@ -182,10 +188,12 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 2 or window % 2:
         raise ValueError("window must be an even number of words")
-    buckets = bucket_count(docs)
-    hits = gathered(_block_hits(docs, window // 2, buckets), ["hits", "spans"], "block-hits")
-    found = with_id(docs).join(hits, "_id")
-    return gathered(_later_windows(found, window // 2, buckets), ["spans"], "later-windows")
+    block = window // 2
+    hits = stored(_block_hits(docs, block, bucket_count(docs)), "block-hits")
+    found = with_id(docs).join(gathered(hits, ["hits", "spans"]), "_id")
+    repeated = (hits.agg(F.sum(F.octet_length("hits"))).first()[0] or 0) // KEY_BYTES
+    later = _later_windows(found, block, max(12, repeated // BUCKET_WINDOWS))
+    return gathered(stored(later, "later-windows"), ["spans"])
 
 
 def remove_passages(docs: DataFrame, window: int = 20) -> DataFrame:
