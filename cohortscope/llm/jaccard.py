@@ -15,7 +15,8 @@ to spare, so a set indexes its empty ones only if it has more than these.
 
 Each set also has a bitmap in which every element flips a bit. Two bitmaps
 never differ in more bits than their sets do in elements, which rules out
-nearly all chance matches; the rest is verified on the texts. Sets under one
+nearly all chance matches; what a short bitmap can't rule out for large sets
+is tried on a longer one. The rest is verified on the texts. Sets under one
 key are first compared with the smallest document there. Only between those
 that are still in different components are all pairs looked at, so a large
 group of near copies costs no more than its size.
@@ -42,9 +43,12 @@ from cohortscope.llm.tokens import binaries
 _BAND_RATIO = 1.3
 _LARGEST = 1 << 30
 
-#: Bits of a set's bitmap.
+#: Bits of the bitmap that goes with each key of a set. Larger sets also have one with two bits an element.
 BITMAP = 1024
 
+#: Index entries compared in one bucket: few buckets, as each tells the pairs found in it anew.
+BUCKET_ENTRIES = 120_000
+
 
 def shingle_sets(raw: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text: text number and hash, in text order.
@@ -141,10 +145,21 @@ def index_keys(row: np.ndarray, hashes: np.ndarray, n: int, percent: int) -> tup
     return np.concatenate(sets), np.concatenate(keys)
 
 
-def bitmaps(row: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """A bitmap for each set: whether the number of its elements at each bit is odd."""
-    odd = np.bincount(row * BITMAP + (mix(hashes + np.uint64(3)) % np.uint64(BITMAP)).astype(np.int64), minlength=n * BITMAP) & 1
-    return np.packbits(odd.astype(bool)).reshape(n, BITMAP // 8)
+def bitmaps(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A bitmap of ``sizes`` bits for each set: whether the number of its elements at each bit is odd.
+
+    Sizes are powers of two from 64, or 0 for none.
+    """
+    base = np.cumsum(sizes) - sizes
+    mine = sizes[row] > 0
+    at = base[row[mine]] + (mix(hashes[mine] + np.uint64(3)) & (sizes[row[mine]] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(at, minlength=int(sizes.sum())) & 1
+    return binaries(np.packbits(odd.astype(bool)), np.append(base, sizes.sum()) // 8)
+
+
+def _fine_sizes(count: np.ndarray) -> np.ndarray:
+    sizes = 1 << np.ceil(np.log2(np.maximum(2 * count, 1))).astype(np.int64)
+    return np.where(sizes > BITMAP, sizes, 0)
 
 
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -166,11 +181,11 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("_id").slice(i, n), pa.array(np.diff(ends)),
                      *[pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums],
-                     binaries(bitmaps(row, hashes, n).reshape(-1), np.arange(n + 1) * (BITMAP // 8)), lists],
-                    ["_id", "n_shingles", "set_1", "set_2", "bitmap", "keys"])
+                     bitmaps(row, hashes, np.full(n, BITMAP)), bitmaps(row, hashes, _fine_sizes(np.diff(ends))), lists],
+                    ["_id", "n_shingles", "set_1", "set_2", "bitmap", "fine", "keys"])
 
     return with_id(docs).mapInArrow(
-        describe, "_id long, n_shingles long, set_1 long, set_2 long, bitmap binary, keys array<long>")
+        describe, "_id long, n_shingles long, set_1 long, set_2 long, bitmap binary, fine binary, keys array<long>")
 
 
 def _shared_keys(sets: DataFrame, buckets: int) -> DataFrame:
@@ -193,6 +208,35 @@ def _shared_keys(sets: DataFrame, buckets: int) -> DataFrame:
         "bucket").applyInArrow(shared, "key long, _id long")
 
 
+def _may_link(differ, one, other, percent: int):
+    """Whether sets of these sizes that differ in ``differ`` elements or more can reach the similarity."""
+    return (differ * (100 + percent) <= (one + other) * (100 - percent)) & (
+        np.minimum(one, other) * 100 >= np.maximum(one, other) * percent)
+
+
+def _tried_on_longer(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the longer bitmaps allow too."""
+
+    def differ(one: bytes, other: bytes) -> int:
+        a, b = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+        size = min(len(a), len(b))
+        if not size:
+            return 0
+        a, b = (np.bitwise_xor.reduce(x.reshape(-1, size), axis=0) for x in (a, b))
+        return int(np.bitwise_count(a ^ b).sum())
+
+    def allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = np.array([differ(x, y) for x, y in zip(*(batch.column(c).to_pylist() for c in ("fine_a", "fine_b")), strict=True)], np.int64)
+            good = pa.array(_may_link(least, *(batch.column(c).to_numpy() for c in ("size_a", "size_b")), percent))
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(good), batch.column("b").filter(good)], ["a", "b"])
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("_id").alias(side), F.col("fine").alias(f"fine_{side}"),
+                                       F.col("n_shingles").alias(f"size_{side}")), side)
+    return pairs.mapInArrow(allow, "a long, b long")
+
+
 def _candidates(entries: DataFrame, percent: int, buckets: int, stars: bool) -> DataFrame:
     """Distinct pairs ``a, b`` of different components under one key whose bitmaps allow the similarity.
 
@@ -213,7 +257,7 @@ def _candidates(entries: DataFrame, percent: int, buckets: int, stars: bool) ->
             apart = component[one] != component[other]
             one, other = one[apart], other[apart]
             differ = np.bitwise_count(bits[one] ^ bits[other]).sum(axis=1, dtype=np.int64)
-            close = differ * (100 + percent) <= (size[one] + size[other]) * (100 - percent)
+            close = _may_link(differ, size[one], size[other], percent)
             found.append(np.unique(np.stack([ids[one[close]], ids[other[close]]], axis=1), axis=0))
 
         if stars:
@@ -271,12 +315,17 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     shared = stored(_shared_keys(firsts, buckets), "shared-keys")
     entries = stored(shared.join(sets.select("_id", "n_shingles", "bitmap"), "_id"), "index-entries")
 
+    groups = max(12, entries.count() // BUCKET_ENTRIES)
     alone = entries.withColumn("component", F.col("_id"))
-    links = stored(_similar(_candidates(alone, percent, buckets, stars=True), docs, size, percent), "similar")
+
+    def links_of(entries: DataFrame, stars: bool) -> DataFrame:
+        pairs = stored(_tried_on_longer(_candidates(entries, percent, groups, stars), sets, percent), "candidates")
+        return stored(_similar(pairs, docs, size, percent), "similar")
+
+    links = links_of(alone, stars=True)
     joined = components(links).withColumnRenamed("node", "_id")
     labelled = entries.join(joined, "_id", "left").withColumn("component", F.coalesce("component", "_id"))
-    more = _similar(_candidates(labelled, percent, buckets, stars=False), docs, size, percent)
-    joined = components(links.unionByName(stored(more, "similar"))).withColumnRenamed("node", "first")
+    joined = components(links.unionByName(links_of(labelled, stars=False))).withColumnRenamed("node", "first")
 
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("_id"))
     members = classes.join(joined, "first", "left")
