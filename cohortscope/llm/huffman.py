@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm.tables import freed_shuffles, running_totals, stored
+from cohortscope.llm.tables import corpus_settings, running_totals, stored
 from cohortscope.llm.tokens import crc_of_ids, encode_texts, id_type, tokenizer_file, vocabulary_size
 from cohortscope.session import scratch_dir
 
@@ -174,7 +174,7 @@ def write_corpus(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     used = np.flatnonzero(lengths)
     book = spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id long, length int")
     book.coalesce(1).write.parquet(f"{path}/codebook")
-    with freed_shuffles(spark):
+    with corpus_settings(spark):
         encoded.select("doc_id", "ids").mapInArrow(
             pack, "n_ids long, bits binary, lane_bits binary, doc_ids array<long>, doc_tokens array<long>"
         ).write.option("compression", "none").parquet(f"{path}/blocks")

@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 
 from cohortscope.session import scratch_dir
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Shuffle files go as soon as their query ends; few texts share an Arrow batch, as they can be long.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
 
 
 @contextmanager
-def freed_shuffles(spark: SparkSession):
-    """Let Spark drop each query's shuffle files as soon as the query ends."""
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def corpus_settings(spark: SparkSession):
+    """Settings under which queries over many long texts need less disk and memory."""
+    before = {k: spark.conf.get(k) for k in _SETTINGS}
+    for k, v in _SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -32,7 +38,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_dir(spark, name)}/table"
-    with freed_shuffles(spark):
+    with corpus_settings(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

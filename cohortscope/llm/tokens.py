@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from cohortscope.llm.spans import WORD_BYTES, Words, chunks, text_bytes
 
 #: Pieces that one worker remembers, about 100 bytes each; beyond it the worker starts afresh.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 700_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -162,8 +162,8 @@ def encode_texts(docs: DataFrame, path: str, end_id: int, keep: tuple[str, ...]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for k in range(0, whole.num_rows, 2000):
-                batch = whole.slice(k, 2000)
+            for k in range(0, whole.num_rows, 1000):
+                batch = whole.slice(k, 1000)
                 ids, bounds = encoder(path).encode(batch.column("text"))
                 n = batch.num_rows
                 out = np.full(len(ids) + n, end_id, kind)
