@@ -75,12 +75,14 @@ def span_rows(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
     return pa.array(owner[firsts].astype(np.int64)), binaries(pairs, np.append(firsts, len(owner)) * 2)
 
 
-def spans_of(column: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All stretches of a batch's rows (lists of byte strings), moved by each row's offset."""
+def spans_of(column: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All stretches of a batch's rows (lists of byte strings), moved to each row's place and kept within it."""
     rows = [b"".join(x) if x else b"" for x in column.to_pylist()]
     pairs = np.frombuffer(b"".join(rows), "<i4").reshape(-1, 2).astype(np.int64)
-    move = np.repeat(offsets, [len(r) // 8 for r in rows])
-    return pairs[:, 0] + move, pairs[:, 1] + move
+    of = np.repeat(np.arange(len(rows)), [len(r) // 8 for r in rows])
+    pairs = np.minimum(pairs + bounds[of][:, None], bounds[of + 1][:, None])
+    pairs = pairs[pairs[:, 0] < pairs[:, 1]]
+    return pairs[:, 0], pairs[:, 1]
 
 
 def gathered(found: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -139,7 +139,7 @@ def _later_windows(found: DataFrame, block: int, buckets: int) -> DataFrame:
                 hit = np.zeros(len(words) + 1, bool)
                 told = b"".join(b"".join(x) for x in batch.column("hits").slice(i, j - i).to_pylist())
                 hit[:len(keys)] = pd.Series(_wide(_short(keys).reshape(-1))).isin(_wide(np.frombuffer(told, np.uint8))).to_numpy()
-                a, z = spans_of(batch.column("spans").slice(i, j - i), firsts[:-1])
+                a, z = spans_of(batch.column("spans").slice(i, j - i), firsts)
                 hit[:len(words)] |= covered(len(words), a, z)
                 before = np.concatenate([[0], np.cumsum(hit)])
                 starts = starts[before[starts + block + 1] > before[starts]]
@@ -223,9 +223,9 @@ def _kept(docs: DataFrame, window: int, schema: str, result) -> DataFrame:
             for i, j in chunks(bounds):
                 part = raw[bounds[i]:bounds[j]]
                 words = Words(part, bounds[i:j + 1] - bounds[i], WORD_BYTES)
-                a, z = spans_of(batch.column("spans").slice(i, j - i), words.bounds[:-1])
+                a, z = spans_of(batch.column("spans").slice(i, j - i), words.bounds)
                 n = len(words.starts)
-                out = covered(n, np.minimum(a, n), np.minimum(z, n)) if len(a) else np.zeros(n, bool)
+                out = covered(n, a, z) if len(a) else np.zeros(n, bool)
                 removed = np.concatenate([[0], np.cumsum(out)])[words.bounds]
                 total.append(np.diff(words.bounds))
                 gone.append(np.diff(removed))

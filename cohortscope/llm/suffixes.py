@@ -149,7 +149,7 @@ def _open_regions(docs: DataFrame, told: DataFrame, window: int) -> DataFrame:
             raw, bounds = text_bytes(batch.column("text"))
             for i, j in chunks(bounds, PART_BYTES):
                 part, own = raw[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i]
-                wanted, _ = spans_of(batch.column("open").slice(i, j - i), own[:-1])
+                wanted, _ = spans_of(batch.column("open").slice(i, j - i), own)
                 first, last, anchor, _, _ = regions(part, own, window)
                 if not len(wanted):
                     continue
@@ -279,9 +279,8 @@ def _kept(docs: DataFrame, window: int, column: str, result) -> DataFrame:
         for batch in batches:
             raw, bounds = text_bytes(batch.column("text"))
             n = batch.num_rows
-            starts, ends = spans_of(batch.column("spans"), bounds[:-1])
+            starts, ends = spans_of(batch.column("spans"), bounds)
             row = np.searchsorted(bounds, starts, "right") - 1
-            ends = np.minimum(ends, bounds[row + 1]) if len(row) else ends
             row, starts, ends = merged_spans(row, starts, ends)
             out = covered(len(raw), starts, ends) if len(starts) else np.zeros(len(raw), bool)
             removed = np.bincount(row, weights=ends - starts, minlength=n).astype(np.int64)
