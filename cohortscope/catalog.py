@@ -55,8 +55,19 @@ class Catalog:
         return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> "Catalog":
-        """A new catalogue with some tables swapped, the rest shared."""
-        return Catalog(self.spark, {**self._tables, **tables}, self.root)
+        """A new catalogue with some tables swapped, the rest shared.
+
+        New facts leave a stored rollup of the old ones behind: unless a new
+        rollup comes with them, the catalogue has none.
+        """
+        kept = dict(self._tables)
+        stale = "facts" in tables and "code_rollup" not in tables
+        if stale:
+            kept.pop("code_rollup", None)
+        new = Catalog(self.spark, {**kept, **tables}, self.root)
+        if "code_rollup" not in tables and (stale or self._exists.get("code_rollup") is False):
+            new._exists["code_rollup"] = False
+        return new
 
     domain_defs = property(lambda self: self.table("domain_defs"))
     variable_dict = property(lambda self: self.table("variable_dict"))

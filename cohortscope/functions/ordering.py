@@ -19,11 +19,12 @@ from cohortscope.session import ensure_checkpoint_dir
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
-                   name: str = "pos", base: int = 0) -> DataFrame:
+                   name: str = "pos", base: int = 0, kind: str = "int") -> DataFrame:
     """Add column ``name``: the row's position in ``order`` within its group.
 
     ``order`` must make a total order inside each group (end it with a key)
-    so positions are unique. ``base`` is the first position (0 or 1).
+    so positions are unique. ``base`` is the first position (0 or 1);
+    ``kind`` is ``long`` where there may be more than two billion rows.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -51,7 +52,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], partition_by: Sequenc
         F.col(g).eqNullSafe(F.col(f"_og{i}")) for i, g in enumerate(groups)
     ]
     joined = ranged.join(offsets if not groups else offsets, cond, "inner")
-    pos = (F.lit(base) + F.col("_offset") + F.col("_local") - F.col("_first")).cast("int")
+    pos = (F.lit(base) + F.col("_offset") + F.col("_local") - F.col("_first")).cast(kind)
     return joined.select(*df.columns, pos.alias(name))
 
 

@@ -263,7 +263,7 @@ def attr_between(studies: DataFrame, study_values: DataFrame, field: str, lo: st
 def code_in(studies: DataFrame, facts: DataFrame, domain: str, codes: Sequence[str]) -> DataFrame:
     """Studies with a fact tagged (domain, c) for a selected code c."""
     hits = fact_codes(facts).where((F.col("domain_code") == domain) & F.col("code").isin(list(codes)))
-    return studies.select("study_id").join(hits, "study_id", "left_semi")
+    return studies.select("study_id").join(hits.select("study_id").distinct(), "study_id", "left_semi")
 
 
 def code_range(studies: DataFrame, facts: DataFrame, domain: str, lo: float, hi: float) -> DataFrame:
@@ -273,7 +273,7 @@ def code_range(studies: DataFrame, facts: DataFrame, domain: str, lo: float, hi:
         (F.col("domain_code") == domain)
         & to_number(F.col("code"), CODE_NUMBER_PATTERN).between(float(lo), float(hi))
     )
-    return studies.select("study_id").join(hits, "study_id", "left_semi")
+    return studies.select("study_id").join(hits.select("study_id").distinct(), "study_id", "left_semi")
 
 
 def code_between(studies: DataFrame, facts: DataFrame, variable_dict: DataFrame, domain: str,
@@ -299,7 +299,7 @@ def code_between(studies: DataFrame, facts: DataFrame, variable_dict: DataFrame,
         raise ValueError(f"unknown option label for {domain}")
     chosen = ranked.where(F.col("pos").between(bounds["lo_pos"], bounds["hi_pos"])).select("code")
     hits = fact_codes(facts).where(F.col("domain_code") == domain).join(chosen, "code", "left_semi")
-    return studies.select("study_id").join(hits, "study_id", "left_semi")
+    return studies.select("study_id").join(hits.select("study_id").distinct(), "study_id", "left_semi")
 
 
 # The same results stated as SQL, for DuckDB over the same tables --------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions import canonical_int_code, glob_regex, null_if_marker, scrub_ascii
 from cohortscope.session import ensure_checkpoint_dir
-from cohortscope.sources.uploads import STUDY_KEY, clean_names, distinct_rows
+from cohortscope.sources.uploads import STUDY_KEY, clean_names
 
 REQUIRED = (STUDY_KEY, "COUNT_OBS", "COUNT_SUBJ")
 MAX_BROADCAST_FILES = 1_000_000
@@ -172,7 +172,7 @@ def judged_rows(upload_files: DataFrame, count_rows: DataFrame, domain_defs: Dat
     # is cheap and bounds the broadcast; a huge number of files falls back
     # to a shuffle join.
     small = F.broadcast(layouts) if layouts.count() <= MAX_BROADCAST_FILES else layouts
-    rows = distinct_rows(count_rows).join(small, "file_id")
+    rows = count_rows.join(small, "file_id")
     read = rows.select(
         "file_id", "row_no", "landed_at", "domain_code",
         _at(F.col("pos_study")).alias("study_id"),
@@ -190,7 +190,7 @@ def judged_rows(upload_files: DataFrame, count_rows: DataFrame, domain_defs: Dat
             ),
         ).alias("qual_cells"),
     )
-    digits = "^[0-9]+$"
+    digits = r"\A[0-9]+\z"
     n_obs = F.col("_obs").try_cast("long")
     n_subj = F.col("_subj").try_cast("long")
     reason = (

@@ -22,7 +22,7 @@ from cohortscope.functions import (
     strip_space,
     to_number,
 )
-from cohortscope.sources.uploads import STUDY_KEY, clean_cell, distinct_rows, sheet_files
+from cohortscope.sources.uploads import STUDY_KEY, clean_cell, sheet_files
 
 NUMERIC_TYPES = ("int", "float")
 
@@ -42,14 +42,14 @@ def _name_parts(name_col: str = "_n") -> list[Column]:
 
 def ascii_scrub(sheet_rows: DataFrame, count_rows: DataFrame) -> DataFrame:
     """Every uploaded row with each cell's non-ASCII characters deleted."""
-    return distinct_rows(sheet_rows).unionByName(distinct_rows(count_rows)).select(
+    return sheet_rows.unionByName(count_rows).select(
         "file_id", "row_no", scrub_cells("cells").alias("cells")
     )
 
 
 def null_markers(sheet_rows: DataFrame) -> DataFrame:
     """Sheet rows with scrubbed cells and missing markers turned to null."""
-    return distinct_rows(sheet_rows).select(
+    return sheet_rows.select(
         "file_id", "row_no",
         F.transform(scrub_cells("cells"), lambda c: null_if_marker(c)).alias("cells"),
     )
@@ -109,7 +109,7 @@ def keyed_rows(upload_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Rows of sheets with a STUDYID column, with their cleaned study id.
     Columns: file_id, row_no, landed_at, names, key_pos, cells, study_id."""
     files = sheet_files(upload_files).where(F.col("key_pos") > 0)
-    rows = distinct_rows(sheet_rows).join(files, "file_id")
+    rows = sheet_rows.join(files, "file_id")
     return rows.withColumn("study_id", clean_cell(F.col("cells"), F.col("key_pos")))
 
 
@@ -161,7 +161,7 @@ def list_split(upload_files: DataFrame, sheet_rows: DataFrame, field_defs: DataF
     with positions. List fields are those typed '::list' in the header or,
     untyped, ``list`` in the field settings."""
     files = sheet_files(upload_files)
-    rows = distinct_rows(sheet_rows).join(files.select("file_id", "names", "key_pos"), "file_id")
+    rows = sheet_rows.join(files.select("file_id", "names", "key_pos"), "file_id")
     entries = rows.select("file_id", "row_no", "cells", "key_pos", F.posexplode("names").alias("_i", "_n")).where(
         F.col("_i") + 1 != F.col("key_pos")
     )

@@ -22,7 +22,7 @@ def append_load(cat: Catalog) -> Catalog:
     values = up.append_study_sheets(cat).select("study_id", "field_name", "value")
     loaded = ci.load_count_files(cat.upload_files, cat.count_rows, cat.domain_defs)
     base = cat.facts.agg(F.coalesce(F.max("obs_id"), F.lit(0))).scalar()
-    numbered = with_positions(loaded, [F.col("file_id"), F.col("row_no")], name="_k", base=1)
+    numbered = with_positions(loaded, [F.col("file_id"), F.col("row_no")], name="_k", base=1, kind="long")
     new_facts = numbered.select(
         (base + F.col("_k")).cast("long").alias("obs_id"),
         "study_id", "source_domain", "n_obs", "n_subj", "codes",

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Values are written as they are, spaces at their ends included.
+_CSV = {"header": False, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_name(label: str, suffix: str = "") -> str:
     """File name of a domain export: its label without white space."""
     return re.sub(r"\s+", "", label) + suffix + ".csv"
@@ -63,7 +67,7 @@ def write_csv(df: DataFrame, target: str) -> str:
     """Write ``df`` as one CSV file with a header at ``target``."""
     spark = df.sparkSession
     parts_dir = f"{target}.parts-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").option("header", False).option("escape", '"').csv(parts_dir)
+    df.write.mode("errorifexists").options(**_CSV).csv(parts_dir)
     try:
         merge_parts(spark, parts_dir, target, df.columns)
     finally:
@@ -75,22 +79,25 @@ def write_csv(df: DataFrame, target: str) -> str:
 def write_csv_per_key(df: DataFrame, key: str, names: DataFrame, folder: str) -> list[str]:
     """One CSV per value of ``key`` in ``folder``; ``names`` maps each key
     value to its file name (columns: key, file_name). The rows are written
-    once, partitioned by key, then each partition folder is assembled."""
+    once, partitioned by the number of their file, then each partition folder
+    is assembled. Fails if two keys share a file name or a key has none."""
     spark = df.sparkSession
     parts_root = f"{folder.rstrip('/')}/.parts-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(key).option("header", False).option("escape", '"').csv(parts_root)
+    wanted = sorted({(r[key], r["file_name"]) for r in names.collect()})
+    files = [name for _, name in wanted]
+    if len(set(files)) < len(files):
+        raise ValueError(f"several exports would have the name {next(f for f in files if files.count(f) > 1)}")
+    numbers = spark.createDataFrame([(k, n) for n, (k, _) in enumerate(wanted)], "_key string, _file int")
+    numbered = df.join(F.broadcast(numbers), df[key] == F.col("_key"), "left").withColumn(
+        "_file", F.coalesce("_file", F.raise_error(F.concat(F.lit("no file name for "), F.coalesce(key, F.lit("null")))).cast("int")))
     columns = [c for c in df.columns if c != key]
+    numbered.select(*columns, "_file").write.mode("errorifexists").partitionBy("_file").options(**_CSV).csv(parts_root)
     written = []
     try:
         root, fs = _fs(spark, parts_root)
-        folders = [s.getPath() for s in fs.listStatus(root) if s.isDirectory()]
-        wanted = {f"{key}={r[key]}": r["file_name"] for r in names.collect()}
-        for f in folders:
-            name = wanted.get(f.getName())
-            if name is None:
-                continue
-            target = f"{folder.rstrip('/')}/{name}"
-            merge_parts(spark, f.toString(), target, columns)
+        for part in (s.getPath() for s in fs.listStatus(root) if s.isDirectory()):
+            target = f"{folder.rstrip('/')}/{files[int(part.getName().removeprefix('_file='))]}"
+            merge_parts(spark, part.toString(), target, columns)
             written.append(target)
     finally:
         p, fs = _fs(spark, parts_root)

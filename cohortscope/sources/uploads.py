@@ -36,11 +36,6 @@ def numbered_names(names: Column) -> Column:
     )
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """One row per (file_id, row_no): rows sharing that key are copies."""
-    return rows.dropDuplicates(["file_id", "row_no"])
-
-
 def cell(cells: Column, pos: Column) -> Column:
     """The cell at 1-based ``pos`` (null when 0, absent or a short row)."""
     return F.when(pos > 0, F.try_element_at(cells, pos.cast("int")))

@@ -3,6 +3,8 @@ is registered only when none is set."""
 
 import os
 
+import pytest
+
 from cohortscope.session import ensure_checkpoint_dir
 
 
@@ -18,6 +20,8 @@ class _Conf:
 
 
 class _Context:
+    master = "local[2]"
+
     def __init__(self, current=None):
         self.current = current
 
@@ -49,3 +53,10 @@ def test_unset_gets_a_scratch_folder():
     s = _Session()
     folder = ensure_checkpoint_dir(s)
     assert os.path.isdir(folder) and s.sparkContext.current == folder
+
+
+def test_a_cluster_needs_a_shared_folder():
+    s = _Session(None)
+    s.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(s)
