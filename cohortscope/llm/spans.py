@@ -7,6 +7,7 @@ per text stays in compiled loops whatever the texts' lengths.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,8 +20,24 @@ CHUNK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+@lru_cache(maxsize=1)
+def _trim():
+    """The C library's call that gives freed memory back, where it has one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def return_freed_memory() -> None:
+    """Give memory back that earlier batches have freed: workers live on, and executors are ended for what they keep."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' UTF-8 bytes, and the bounds of each text in them; a null is an empty text."""
+    """All texts' UTF-8 bytes, and the bounds of each text in them; a null is an empty text.
+
+    Every batch of texts begins here, so freed memory is returned first.
+    """
+    return_freed_memory()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from cohortscope.llm.spans import WORD_BYTES, Words, chunks, text_bytes
 
 #: Pieces that one worker remembers, about 100 bytes each; beyond it the worker starts afresh.
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 1_000_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
