@@ -15,8 +15,7 @@ to spare, so a set indexes its empty ones only if it has more than these.
 
 Each set also has a bitmap in which every element flips a bit. Two bitmaps
 never differ in more bits than their sets do in elements, which rules out
-nearly all chance matches; what a short bitmap can't rule out for large sets
-is tried on a longer one. The rest is verified on the texts. Sets under one
+nearly all chance matches. The rest is verified on the texts. Sets under one
 key are first compared with the smallest document there. Only between those
 that are still in different components are all pairs looked at, so a large
 group of near copies costs no more than its size.
@@ -43,7 +42,7 @@ from cohortscope.llm.tokens import binaries
 _BAND_RATIO = 1.3
 _LARGEST = 1 << 30
 
-#: Bits of the bitmap that goes with each key of a set. Larger sets also have one with two bits an element.
+#: Bits of the smallest bitmap; larger sets have two bits an element.
 BITMAP = 1024
 
 #: Index entries compared in one bucket: few buckets, as each tells the pairs found in it anew.
@@ -148,18 +147,16 @@ def index_keys(row: np.ndarray, hashes: np.ndarray, n: int, percent: int) -> tup
 def bitmaps(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """A bitmap of ``sizes`` bits for each set: whether the number of its elements at each bit is odd.
 
-    Sizes are powers of two from 64, or 0 for none.
+    Sizes are powers of two from 64.
     """
     base = np.cumsum(sizes) - sizes
-    mine = sizes[row] > 0
-    at = base[row[mine]] + (mix(hashes[mine] + np.uint64(3)) & (sizes[row[mine]] - 1).astype(np.uint64)).astype(np.int64)
+    at = base[row] + (mix(hashes + np.uint64(3)) & (sizes[row] - 1).astype(np.uint64)).astype(np.int64)
     odd = np.bincount(at, minlength=int(sizes.sum())) & 1
     return binaries(np.packbits(odd.astype(bool)), np.append(base, sizes.sum()) // 8)
 
 
-def _fine_sizes(count: np.ndarray) -> np.ndarray:
-    sizes = 1 << np.ceil(np.log2(np.maximum(2 * count, 1))).astype(np.int64)
-    return np.where(sizes > BITMAP, sizes, 0)
+def _bitmap_sizes(count: np.ndarray) -> np.ndarray:
+    return np.maximum(BITMAP, 1 << np.ceil(np.log2(np.maximum(2 * count, 1))).astype(np.int64))
 
 
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -181,11 +178,11 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("_id").slice(i, n), pa.array(np.diff(ends)),
                      *[pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums],
-                     bitmaps(row, hashes, np.full(n, BITMAP)), bitmaps(row, hashes, _fine_sizes(np.diff(ends))), lists],
-                    ["_id", "n_shingles", "set_1", "set_2", "bitmap", "fine", "keys"])
+                     bitmaps(row, hashes, _bitmap_sizes(np.diff(ends))), lists],
+                    ["_id", "n_shingles", "set_1", "set_2", "bitmap", "keys"])
 
     return with_id(docs).mapInArrow(
-        describe, "_id long, n_shingles long, set_1 long, set_2 long, bitmap binary, fine binary, keys array<long>")
+        describe, "_id long, n_shingles long, set_1 long, set_2 long, bitmap binary, keys array<long>")
 
 
 def _shared_keys(sets: DataFrame, buckets: int) -> DataFrame:
@@ -214,65 +211,60 @@ def _may_link(differ, one, other, percent: int):
         np.minimum(one, other) * 100 >= np.maximum(one, other) * percent)
 
 
-def _tried_on_longer(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that the longer bitmaps allow too."""
-
-    def differ(one: bytes, other: bytes) -> int:
-        a, b = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-        size = min(len(a), len(b))
-        if not size:
-            return 0
-        a, b = (np.bitwise_xor.reduce(x.reshape(-1, size), axis=0) for x in (a, b))
-        return int(np.bitwise_count(a ^ b).sum())
-
-    def allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            least = np.array([differ(x, y) for x, y in zip(*(batch.column(c).to_pylist() for c in ("fine_a", "fine_b")), strict=True)], np.int64)
-            good = pa.array(_may_link(least, *(batch.column(c).to_numpy() for c in ("size_a", "size_b")), percent))
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(good), batch.column("b").filter(good)], ["a", "b"])
-
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("_id").alias(side), F.col("fine").alias(f"fine_{side}"),
-                                       F.col("n_shingles").alias(f"size_{side}")), side)
-    return pairs.mapInArrow(allow, "a long, b long")
+def _differences(bitmaps: list[bytes], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits the bitmaps of each pair differ; a longer one is folded to the length of the other."""
+    lengths = np.fromiter(map(len, bitmaps), np.int64, len(bitmaps)) // 8
+    least = np.minimum(lengths[one], lengths[other])
+    out = np.zeros(len(one), np.int64)
+    for length in np.unique(least).tolist():
+        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(bitmaps[k], np.uint64).reshape(-1, length), axis=0) for k in rows])
+        pairs = np.flatnonzero(least == length)
+        step = max(1, (1 << 20) // length)
+        for k in range(0, len(pairs), step):
+            here = pairs[k:k + step]
+            a, b = (folded[np.searchsorted(rows, side[here])] for side in (one, other))
+            out[here] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    return out
 
 
-def _candidates(entries: DataFrame, percent: int, buckets: int, stars: bool) -> DataFrame:
+def _candidates(entries: DataFrame, percent: int, stars: bool) -> DataFrame:
     """Distinct pairs ``a, b`` of different components under one key whose bitmaps allow the similarity.
 
     With ``stars`` only pairs with the smallest document under the key.
-    ``entries`` has ``key, _id, component, n_shingles, bitmap``.
+    ``entries`` has ``bucket, _id, component, n_shingles, bitmap`` and the set's ``keys`` in the bucket.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("key", "ascending"), ("_id", "ascending")])
-        key, ids, component, size = (table.column(c).to_numpy() for c in ("key", "_id", "component", "n_shingles"))
-        bits = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(-1, BITMAP // 64)
+        table = table.combine_chunks().sort_by("_id")
+        ids, component, size = (table.column(c).to_numpy() for c in ("_id", "component", "n_shingles"))
+        lists = table.column("keys").combine_chunks()
+        row = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
+        key = lists.flatten().to_numpy()
+        order = np.argsort(key, kind="stable")
+        key, row = key[order], row[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         count = np.diff(np.append(first, len(key)))
         head, end = np.repeat(first, count), np.repeat(first + count, count)
-        found = []
+        found = [np.zeros(0, np.int64)]
 
         def look(one: np.ndarray, other: np.ndarray) -> None:
-            apart = component[one] != component[other]
-            one, other = one[apart], other[apart]
-            differ = np.bitwise_count(bits[one] ^ bits[other]).sum(axis=1, dtype=np.int64)
-            close = _may_link(differ, size[one], size[other], percent)
-            found.append(np.unique(np.stack([ids[one[close]], ids[other[close]]], axis=1), axis=0))
+            a, b = row[one], row[other]
+            apart = (component[a] != component[b]) & _may_link(0, size[a], size[b], percent)
+            found.append(np.unique(a[apart] * len(ids) + b[apart]))
 
         if stars:
             look(head, np.arange(len(key)))
         else:
             one, step = np.arange(len(key)), 1
             while len(one := one[one + step < end[one]]):
-                for k in range(0, len(one), 200_000):
-                    look(one[k:k + 200_000], one[k:k + 200_000] + step)
+                look(one, one + step)
                 step += 1
-        pairs = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0)
-        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        a, b = np.divmod(np.unique(np.concatenate(found)), max(1, len(ids)))
+        good = _may_link(_differences(table.column("bitmap").to_pylist(), a, b), size[a], size[b], percent)
+        return pa.table([pa.array(ids[a[good]]), pa.array(ids[b[good]])], ["a", "b"])
 
-    return entries.withColumn("bucket", F.pmod("key", F.lit(buckets))).groupBy("bucket").applyInArrow(
-        compare, "a long, b long").distinct()
+    return entries.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -313,13 +305,14 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     classes = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("_id").alias("first")), "set-classes")
     firsts = sets.join(classes.select(F.col("first").alias("_id")), "_id", "left_semi")
     shared = stored(_shared_keys(firsts, buckets), "shared-keys")
-    entries = stored(shared.join(sets.select("_id", "n_shingles", "bitmap"), "_id"), "index-entries")
+    groups = max(12, shared.count() // BUCKET_ENTRIES)
+    lists = shared.groupBy(F.pmod("key", F.lit(groups)).alias("bucket"), "_id").agg(F.collect_list("key").alias("keys"))
+    entries = stored(lists.join(sets.select("_id", "n_shingles", "bitmap"), "_id"), "index-entries")
 
-    groups = max(12, entries.count() // BUCKET_ENTRIES)
     alone = entries.withColumn("component", F.col("_id"))
 
     def links_of(entries: DataFrame, stars: bool) -> DataFrame:
-        pairs = stored(_tried_on_longer(_candidates(entries, percent, groups, stars), sets, percent), "candidates")
+        pairs = stored(_candidates(entries, percent, stars), "candidates")
         return stored(_similar(pairs, docs, size, percent), "similar")
 
     links = links_of(alone, stars=True)
