@@ -35,7 +35,9 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm.components import components
 from cohortscope.llm.exchange import NO_ID, bucket_count, packed, unpacked, with_id
-from cohortscope.llm.spans import WORD_BYTES, Hasher, Words, chunks, inside, lower_ascii, mix, text_bytes
+from cohortscope.llm.spans import (
+    WORD_BYTES, Hasher, Words, chunks, inside, lower_ascii, mix, return_freed_memory, text_bytes,
+)
 from cohortscope.llm.tables import stored
 from cohortscope.llm.tokens import binaries
 
@@ -211,14 +213,27 @@ def _may_link(differ, one, other, percent: int):
         np.minimum(one, other) * 100 >= np.maximum(one, other) * percent)
 
 
-def _differences(bitmaps: list[bytes], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _words_of(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Each row's bitmap as 64-bit words. They stay where the table has them: long texts' bitmaps fill most of it."""
+    out = []
+    for chunk in column.chunks:
+        chunk = chunk.cast(pa.large_binary())
+        bounds = np.frombuffer(chunk.buffers()[1], np.int64, len(chunk) + 1, chunk.offset * 8).tolist()
+        raw = np.frombuffer(chunk.buffers()[2], np.uint8)
+        out += [raw[i:j].view(np.uint64) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+    return out
+
+
+def _differences(bitmaps: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """In how many bits the bitmaps of each pair differ; a longer one is folded to the length of the other."""
-    lengths = np.fromiter(map(len, bitmaps), np.int64, len(bitmaps)) // 8
+    lengths = np.fromiter(map(len, bitmaps), np.int64, len(bitmaps))
+    used = np.zeros(len(bitmaps), bool)
+    used[one] = used[other] = True
     least = np.minimum(lengths[one], lengths[other])
     out = np.zeros(len(one), np.int64)
     for length in np.unique(least).tolist():
-        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
-        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(bitmaps[k], np.uint64).reshape(-1, length), axis=0) for k in rows])
+        rows = np.flatnonzero(used & ((lengths == length) | (lengths == 2 * length)))
+        folded = np.stack([np.bitwise_xor.reduce(bitmaps[k].reshape(-1, length), axis=0) for k in rows])
         pairs = np.flatnonzero(least == length)
         step = max(1, (1 << 20) // length)
         for k in range(0, len(pairs), step):
@@ -236,12 +251,12 @@ def _candidates(entries: DataFrame, percent: int, stars: bool) -> DataFrame:
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("_id")
+        return_freed_memory()
         ids, component, size = (table.column(c).to_numpy() for c in ("_id", "component", "n_shingles"))
         lists = table.column("keys").combine_chunks()
         row = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
         key = lists.flatten().to_numpy()
-        order = np.argsort(key, kind="stable")
+        order = np.lexsort((ids[row], key))
         key, row = key[order], row[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         count = np.diff(np.append(first, len(key)))
@@ -261,7 +276,7 @@ def _candidates(entries: DataFrame, percent: int, stars: bool) -> DataFrame:
                 look(one, one + step)
                 step += 1
         a, b = np.divmod(np.unique(np.concatenate(found)), max(1, len(ids)))
-        good = _may_link(_differences(table.column("bitmap").to_pylist(), a, b), size[a], size[b], percent)
+        good = _may_link(_differences(_words_of(table.column("bitmap")), a, b), size[a], size[b], percent)
         return pa.table([pa.array(ids[a[good]]), pa.array(ids[b[good]])], ["a", "b"])
 
     return entries.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
