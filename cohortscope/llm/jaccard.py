@@ -50,6 +50,9 @@ BITMAP = 1024
 #: Index entries compared in one bucket: few buckets, as each tells the pairs found in it anew.
 BUCKET_ENTRIES = 120_000
 
+#: Pairs under common keys that are gathered before their bitmaps are compared; this bounds a task's memory.
+WAITING_PAIRS = 1_000_000
+
 
 def shingle_sets(raw: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text: text number and hash, in text order.
@@ -224,22 +227,31 @@ def _words_of(column: pa.ChunkedArray) -> list[np.ndarray]:
     return out
 
 
-def _differences(bitmaps: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """In how many bits the bitmaps of each pair differ; a longer one is folded to the length of the other."""
+def _near(bitmaps: list[np.ndarray], size: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the bitmaps of each pair allow the similarity; a longer one is folded to the length of the other.
+
+    Half of the bits already rules out most pairs, as differences only add up.
+    """
     lengths = np.fromiter(map(len, bitmaps), np.int64, len(bitmaps))
+    least = np.minimum(lengths[one], lengths[other])
     used = np.zeros(len(bitmaps), bool)
     used[one] = used[other] = True
-    least = np.minimum(lengths[one], lengths[other])
-    out = np.zeros(len(one), np.int64)
+    out = np.zeros(len(one), bool)
     for length in np.unique(least).tolist():
         rows = np.flatnonzero(used & ((lengths == length) | (lengths == 2 * length)))
         folded = np.stack([np.bitwise_xor.reduce(bitmaps[k].reshape(-1, length), axis=0) for k in rows])
+        halves = folded[:, :length // 2], folded[:, length // 2:]
         pairs = np.flatnonzero(least == length)
         step = max(1, (1 << 20) // length)
         for k in range(0, len(pairs), step):
             here = pairs[k:k + step]
-            a, b = (folded[np.searchsorted(rows, side[here])] for side in (one, other))
-            out[here] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            differ = np.zeros(len(here), np.int64)
+            for half in halves:
+                a, b = (half[np.searchsorted(rows, side[here])] for side in (one, other))
+                differ = differ + np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+                left = _may_link(differ, size[one[here]], size[other[here]], percent)
+                here, differ = here[left], differ[left]
+            out[here] = True
     return out
 
 
@@ -261,23 +273,33 @@ def _candidates(entries: DataFrame, percent: int, stars: bool) -> DataFrame:
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         count = np.diff(np.append(first, len(key)))
         head, end = np.repeat(first, count), np.repeat(first + count, count)
-        found = [np.zeros(0, np.int64)]
+        bitmaps = _words_of(table.column("bitmap"))
+        found, waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+
+        def settle() -> None:
+            pairs = np.unique(np.concatenate(waiting))
+            waiting[:] = [pairs[:0]]
+            a, b = np.divmod(pairs, max(1, len(ids)))
+            found.append(pairs[_near(bitmaps, size, a, b, percent)])
 
         def look(one: np.ndarray, other: np.ndarray) -> None:
             a, b = row[one], row[other]
             apart = (component[a] != component[b]) & _may_link(0, size[a], size[b], percent)
-            found.append(np.unique(a[apart] * len(ids) + b[apart]))
+            waiting.append(a[apart] * len(ids) + b[apart])
+            if sum(map(len, waiting)) > WAITING_PAIRS:
+                settle()
 
         if stars:
             look(head, np.arange(len(key)))
         else:
-            one, step = np.arange(len(key)), 1
+            joined = np.logical_and.reduceat(component[row] == component[row[head]], first) if len(key) else first > 0
+            one, step = np.flatnonzero(~np.repeat(joined, count)), 1
             while len(one := one[one + step < end[one]]):
                 look(one, one + step)
                 step += 1
+        settle()
         a, b = np.divmod(np.unique(np.concatenate(found)), max(1, len(ids)))
-        good = _may_link(_differences(_words_of(table.column("bitmap")), a, b), size[a], size[b], percent)
-        return pa.table([pa.array(ids[a[good]]), pa.array(ids[b[good]])], ["a", "b"])
+        return pa.table([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     return entries.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
