@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import Catalog
 from cohortscope.operators import count_ingest as ci
 from cohortscope.operators import study_ingest as si
+from cohortscope.sources.uploads import STUDY_KEY, clean_names
 
 
 def register_studies(cat: Catalog) -> DataFrame:
@@ -131,6 +132,40 @@ def load_report(cat: Catalog) -> DataFrame:
     return out.withColumn("added", F.col("after") - F.col("before"))
 
 
+def unloaded_files(cat: Catalog) -> DataFrame:
+    """Uploaded files that a load leaves out as a whole, with the first
+    reason that applies, the name it is about and the number of their rows.
+
+    Sheets lack the study key ('no_key'). Count files have a 'bad_name' or an
+    'unknown_domain', lack a column ('missing_column'), or have several
+    columns for one qualifier ('qualifier_clash')."""
+    def lacks(column: str):
+        return ~F.coalesce(F.array_contains("names", column), F.lit(False))
+
+    names = cat.upload_files.select("file_id", "file_name", "kind", clean_names("header").alias("names"))
+    sheets = names.where((F.col("kind") == "studies") & lacks(STUDY_KEY)).select(
+        "file_id", "file_name", "kind", F.lit("no_key").alias("reason"), F.lit(STUDY_KEY).alias("item")
+    )
+    clashes = ci.header_profile(cat.upload_files, cat.domain_defs).where("clash").groupBy("file_id").agg(
+        F.min("qualifier").alias("_clash")
+    )
+    routing = ci.file_routing(cat.upload_files, cat.domain_defs).select("file_id", "domain_code", "status")
+    missing = F.coalesce(*[F.when(lacks(c), F.lit(c)) for c in (STUDY_KEY, "COUNT_SUBJ", "COUNT_OBS")])
+    misnamed = F.col("status") != "ok"
+    counts = names.where(F.col("kind") == "counts").join(routing, "file_id").join(clashes, "file_id", "left").select(
+        "file_id", "file_name", "kind",
+        F.when(misnamed, F.col("status")).when(missing.isNotNull(), F.lit("missing_column"))
+        .when(F.col("_clash").isNotNull(), F.lit("qualifier_clash")).alias("reason"),
+        F.when(misnamed, F.col("domain_code")).otherwise(F.coalesce(missing, "_clash")).alias("item"),
+    ).where(F.col("reason").isNotNull())
+    rows = cat.sheet_rows.select("file_id", F.lit("studies").alias("kind")).unionByName(
+        cat.count_rows.select("file_id", F.lit("counts").alias("kind"))
+    ).groupBy("file_id", "kind").agg(F.count(F.lit(1)).alias("n_rows"))
+    return sheets.unionByName(counts).join(rows, ["file_id", "kind"], "left").select(
+        "file_id", "file_name", "kind", "reason", "item", F.coalesce("n_rows", F.lit(0)).alias("n_rows")
+    )
+
+
 def integrity_check(cat: Catalog) -> DataFrame:
     """One row per violation: duplicate keys, keys not in upper case, orphan
     facts and values, codes missing from the dictionary, and facets whose
@@ -290,3 +325,30 @@ SELECT DISTINCT * FROM (
        OR (domain_code IS NOT NULL AND domain_code NOT IN (SELECT domain_code FROM domain_defs))
 )
 """
+
+UNLOADED_FILES_SQL = f"""
+WITH {ci.COUNT_FILES_CTE},
+sheets AS (
+  SELECT file_id, list_transform(header, lambda x: regexp_replace(x, '[^\\x00-\\x7F]', '', 'g')) AS names
+  FROM upload_files WHERE kind = 'studies'
+),
+clashes AS (SELECT file_id, min(qualifier) AS clash FROM profile WHERE clash GROUP BY file_id),
+counts AS (
+  SELECT r.file_id, r.status, r.domain_code, c.clash,
+         CASE WHEN NOT list_contains(names, 'STUDYID') THEN 'STUDYID'
+              WHEN NOT list_contains(names, 'COUNT_SUBJ') THEN 'COUNT_SUBJ'
+              WHEN NOT list_contains(names, 'COUNT_OBS') THEN 'COUNT_OBS' END AS missing
+  FROM routing r JOIN cf USING (file_id) LEFT JOIN clashes c USING (file_id)
+),
+left_out AS (
+  SELECT file_id, 'no_key' AS reason, 'STUDYID' AS item FROM sheets WHERE NOT list_contains(names, 'STUDYID')
+  UNION ALL SELECT file_id, status, domain_code FROM counts WHERE status <> 'ok'
+  UNION ALL SELECT file_id, 'missing_column', missing FROM counts WHERE status = 'ok' AND missing IS NOT NULL
+  UNION ALL SELECT file_id, 'qualifier_clash', clash FROM counts
+  WHERE status = 'ok' AND missing IS NULL AND clash IS NOT NULL
+)
+SELECT l.file_id, u.file_name, u.kind, l.reason, l.item,
+       CASE WHEN u.kind = 'studies' THEN (SELECT count(*) FROM sheet_rows s WHERE s.file_id = l.file_id)
+            ELSE (SELECT count(*) FROM count_rows c WHERE c.file_id = l.file_id) END AS n_rows
+FROM left_out l JOIN upload_files u USING (file_id)
+"""

@@ -140,6 +140,11 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
     return up.load_report(Catalog.open(spark, root))
 
 
+def unloaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded files that a load leaves out, with the reason and their number of rows."""
+    return up.unloaded_files(Catalog.open(spark, root))
+
+
 def integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Violations of keys, case, references, dictionary codes and facet targets."""
     return up.integrity_check(Catalog.open(spark, root))

@@ -54,6 +54,7 @@ UPKEEP_CASES = [
     (ingest.cascade_delete, up.CASCADE_DELETE_SQL),
     (ingest.load_report, up.LOAD_REPORT_SQL),
     (ingest.integrity_check, up.INTEGRITY_CHECK_SQL),
+    (ingest.unloaded_files, up.UNLOADED_FILES_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ from cohortscope.operators import coverage as cv
 from cohortscope.operators import facets as fa
 from cohortscope.operators import listings as ls
 from cohortscope.operators import study_ingest as si
+from cohortscope.operators import upkeep as up
 from cohortscope.schema import TABLES
 from cohortscope.selection import AnyOf, Between, Range
 
@@ -305,8 +306,6 @@ def test_renamed_count_columns(spark):
 
 
 def test_delete_field_cascades(spark):
-    from cohortscope.operators import upkeep as up
-
     cat = make(spark, field_defs=[("A", None, None, 1, 1), ("B", None, None, 1, 1)],
                study_values=[("s1", "A", "x"), ("s1", "B", "y")],
                facet_defs=[("A", None, "A", None, "checkbox", "{}"), ("LAB", None, None, "LAB", "checkbox", "{}")])
@@ -331,3 +330,30 @@ def test_field_type_conflicts(spark):
     cat = make(spark, upload_files=files)
     got = rows(si.field_type_conflicts(cat.upload_files))
     assert got == [("COUNTRY", "list", 1), ("COUNTRY", "list", 3), ("COUNTRY", "str", 2)]
+
+
+def test_files_left_out_have_a_reason(spark):
+    day = datetime(2020, 1, 1)
+
+    def upload(i, name, kind, *header):
+        return (i, name, kind, None, list(header), day, day)
+
+    full = ("STUDYID", "FOOTESTCD", "COUNT_OBS", "COUNT_SUBJ")
+    cat = make(
+        spark,
+        domain_defs=[("FOO", "Foo", False), ("*SPEC", "Specimen", True)],
+        upload_files=[
+            upload(1, "a.csv", "studies", "STUDYID", "COUNTRY"),
+            upload(2, "b.csv", "studies", "ID", "COUNTRY"),
+            upload(3, "IDX_FOO.csv", "counts", *full),
+            upload(4, "foo.csv", "counts", *full),
+            upload(5, "IDX_NEW.csv", "counts", *full),
+            upload(6, "IDX_FOO.csv", "counts", *full[:3]),
+            upload(7, "IDX_FOO.csv", "counts", *full, "ASPEC", "BSPEC"),
+        ],
+        sheet_rows=[(2, 1, ["x", "y"]), (2, 2, ["x", "y"])],
+        count_rows=[(7, 1, ["s"])],
+    )
+    assert rows(up.unloaded_files(cat), "file_id", "reason", "item", "n_rows") == [
+        (2, "no_key", "STUDYID", 2), (4, "bad_name", None, 0), (5, "unknown_domain", "NEW", 0),
+        (6, "missing_column", "COUNT_SUBJ", 0), (7, "qualifier_clash", "*SPEC", 1)]
