@@ -10,8 +10,11 @@ sets (pigeonhole). Sets are grouped into bands of similar size, for which
 * half as many, indexed with their one-deletion neighbourhoods: both sets'
   segment then agrees but for one element at most.
 
-Segments without elements would match everywhere. There are a few segments
-to spare, so a set indexes its empty ones only if it has more than these.
+Segments without elements would match everywhere. There are segments to
+spare for as many empty ones as chance gives a set, so a set indexes its
+empty ones only if it has more than these. A set is also indexed in the band
+above its own, as a guest: it is compared with the sets of that band, but not
+with other guests.
 
 Each set also has a bitmap in which every element flips a bit. Two bitmaps
 never differ in more bits than their sets do in elements, which rules out
@@ -26,6 +29,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from math import ceil, exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -44,7 +48,7 @@ from cohortscope.llm.tokens import binaries
 _BAND_RATIO = 1.3
 _LARGEST = 1 << 30
 
-#: Bits of the smallest bitmap; larger sets have two bits an element.
+#: Bits of the smallest bitmap; larger sets have one or two bits an element.
 BITMAP = 1024
 
 #: Index entries compared in one bucket: few buckets, as each tells the pairs found in it anew.
@@ -86,6 +90,23 @@ class Band:
     deletions: bool
 
 
+def _segments(size: int, changed: int, deletions: bool) -> tuple[int, int]:
+    """How many segments to make if ``changed`` may not match, and how many more a set of ``size`` may leave out.
+
+    Left out are empty segments, with deletions also those of one element.
+    Their number is nearly Poisson distributed; three deviations are added.
+    Small sets would need too many segments for that and index some empty ones.
+    """
+    least = spare = 2 - deletions
+    while spare <= changed:
+        segments = changed + spare + 1
+        few = segments * exp(-size / segments) * (1 + size / segments * deletions)
+        if few + 3 * sqrt(few) <= spare:
+            return segments, spare
+        spare = ceil(few + 3 * sqrt(few))
+    return changed + least + 1, least
+
+
 @lru_cache(maxsize=4)
 def bands(percent: int) -> list[Band]:
     """The bands of set sizes and their allocation for a similarity of ``percent`` or more.
@@ -97,7 +118,8 @@ def bands(percent: int) -> list[Band]:
         largest = max(low, int(low * _BAND_RATIO))
         differ = 2 * largest * (100 - percent) // (100 + percent)
         choices = []
-        for segments, spare, deletions in ((differ + 3, 2, False), (differ // 2 + 2, 1, True)):
+        for deletions in (False, True):
+            segments, spare = _segments(low, differ // 2 if deletions else differ, deletions)
             keys = segments + largest * deletions
             choices.append((keys * (1 + 64 * 2.0 ** (-largest / segments)), Band(largest, segments, spare, deletions)))
         out.append(min(choices, key=lambda c: c[0])[1] if differ else Band(largest, 0, 0, False))
@@ -108,14 +130,15 @@ def bands(percent: int) -> list[Band]:
 def index_keys(row: np.ndarray, hashes: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All keys under which the ``n`` sets are indexed: set number and key.
 
-    A set is indexed in its own band, and in the next if a larger partner may lie there.
+    A set is indexed in its own band, and in the next if a larger partner may
+    lie there. The lowest bit of a key tells such a guest.
     """
     table = bands(percent)
     tops = np.array([b.largest for b in table])
     sizes = np.bincount(row, minlength=n)
     own, next_ = np.searchsorted(tops, sizes), np.searchsorted(tops, sizes * 100 // percent)
     sets, keys = [], []
-    for band_of, chosen in ((own, sizes > 0), (next_, (next_ > own) & (sizes > 0))):
+    for guest, band_of, chosen in ((0, own, sizes > 0), (1, next_, (next_ > own) & (sizes > 0))):
         segments = np.where(chosen, np.array([b.segments for b in table])[band_of], 0)
         spare, deletions = np.array([b.spare for b in table])[band_of], np.array([b.deletions for b in table])[band_of]
         base = np.cumsum(segments) - segments
@@ -133,7 +156,8 @@ def index_keys(row: np.ndarray, hashes: np.ndarray, n: int, percent: int) -> tup
         name = mix((band_of[owner].astype(np.uint64) << np.uint64(40)) + (np.arange(total) - base[owner]).astype(np.uint64))
 
         def key(name, lows, highs):
-            return mix(name + mix(lows.astype(np.uint64) + mix(highs.astype(np.uint64) + np.uint64(1))))
+            found = mix(name + mix(lows.astype(np.uint64) + mix(highs.astype(np.uint64) + np.uint64(1))))
+            return found & ~np.uint64(1) | np.uint64(guest)
 
         tiny = count <= deletions[owner]
         all_told = (np.bincount(owner, tiny, n) > spare)[owner]
@@ -161,7 +185,7 @@ def bitmaps(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def _bitmap_sizes(count: np.ndarray) -> np.ndarray:
-    return np.maximum(BITMAP, 1 << np.ceil(np.log2(np.maximum(2 * count, 1))).astype(np.int64))
+    return np.maximum(BITMAP, 1 << np.ceil(np.log2(np.maximum(count, 1))).astype(np.int64))
 
 
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -191,7 +215,7 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _shared_keys(sets: DataFrame, buckets: int) -> DataFrame:
-    """``key`` and ``_id`` for the keys that more than one set has."""
+    """``key`` and ``_id`` for the keys that more than one set has, not only guests."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,11 +223,13 @@ def _shared_keys(sets: DataFrame, buckets: int) -> DataFrame:
             ids = np.repeat(batch.column("_id").to_numpy(), np.diff(keys.offsets.to_numpy()))
             values = keys.flatten().to_numpy().view(np.uint64)
             if len(values):
-                yield packed((values % np.uint64(buckets)).astype(np.int64), {"id": ids, "key": values})
+                yield packed(((values >> np.uint64(1)) % np.uint64(buckets)).astype(np.int64), {"id": ids, "key": values})
 
     def shared(table: pa.Table) -> pa.Table:
         ids, keys = unpacked(table, {"id": "<i8", "key": "<i8"})
-        again = pd.Series(keys).duplicated(keep=False).to_numpy()
+        again = pd.Series(keys >> 1).duplicated(keep=False).to_numpy()
+        ids, keys = ids[again], keys[again]
+        again = np.isin(keys >> 1, keys[keys & 1 == 0] >> 1)
         return pa.table([pa.array(keys[again]), pa.array(ids[again])], ["key", "_id"])
 
     return sets.select("_id", "keys").mapInArrow(send, "bucket long, id binary, key binary").groupBy(
@@ -258,7 +284,7 @@ def _near(bitmaps: list[np.ndarray], size: np.ndarray, one: np.ndarray, other: n
 def _candidates(entries: DataFrame, percent: int, stars: bool) -> DataFrame:
     """Distinct pairs ``a, b`` of different components under one key whose bitmaps allow the similarity.
 
-    With ``stars`` only pairs with the smallest document under the key.
+    With ``stars`` only pairs with the smallest document under the key that is not a guest.
     ``entries`` has ``bucket, _id, component, n_shingles, bitmap`` and the set's ``keys`` in the bucket.
     """
 
@@ -270,6 +296,7 @@ def _candidates(entries: DataFrame, percent: int, stars: bool) -> DataFrame:
         key = lists.flatten().to_numpy()
         order = np.lexsort((ids[row], key))
         key, row = key[order], row[order]
+        guest, key = key & 1 == 1, key >> 1
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         count = np.diff(np.append(first, len(key)))
         head, end = np.repeat(first, count), np.repeat(first + count, count)
@@ -293,7 +320,7 @@ def _candidates(entries: DataFrame, percent: int, stars: bool) -> DataFrame:
             look(head, np.arange(len(key)))
         else:
             joined = np.logical_and.reduceat(component[row] == component[row[head]], first) if len(key) else first > 0
-            one, step = np.flatnonzero(~np.repeat(joined, count)), 1
+            one, step = np.flatnonzero(~np.repeat(joined, count) & ~guest), 1
             while len(one := one[one + step < end[one]]):
                 look(one, one + step)
                 step += 1
@@ -343,7 +370,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     firsts = sets.join(classes.select(F.col("first").alias("_id")), "_id", "left_semi")
     shared = stored(_shared_keys(firsts, buckets), "shared-keys")
     groups = max(12, shared.count() // BUCKET_ENTRIES)
-    lists = shared.groupBy(F.pmod("key", F.lit(groups)).alias("bucket"), "_id").agg(F.collect_list("key").alias("keys"))
+    lists = shared.groupBy(F.pmod(F.shiftright("key", 1), F.lit(groups)).alias("bucket"), "_id").agg(F.collect_list("key").alias("keys"))
     entries = stored(lists.join(sets.select("_id", "n_shingles", "bitmap"), "_id"), "index-entries")
 
     alone = entries.withColumn("component", F.col("_id"))

@@ -3,7 +3,10 @@
 import hashlib
 import re
 
-from cohortscope.llm.jaccard import near_duplicates, one_of_each
+import numpy as np
+import pytest
+
+from cohortscope.llm.jaccard import index_keys, near_duplicates, one_of_each
 from cohortscope.llm.passages import passage_digest, remove_passages
 from cohortscope.llm.suffixes import remove_repeated_bytes, suffix_digest
 
@@ -79,6 +82,23 @@ def test_near_duplicates(spark):
     assert {r[0] for r in kept.select("doc_id").collect()} == {c for _, c in groups(rows, 5, 80).values()}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_at_the_threshold_share_a_key(percent):
+    rnd = np.random.default_rng(percent)
+    for size in [*range(1, 130), *rnd.integers(130, 9000, 150).tolist()]:
+        union = rnd.integers(0, 1 << 63, size, dtype=np.uint64)
+        differ = size * (100 - percent) // 100
+        if not differ:  # equal sets are one class and need no key
+            continue
+        for mine in (0, differ // 2):  # one set within the other, and both with elements of their own
+            one, other = union[mine:], union[:size - (differ - mine)]
+            row = np.repeat([0, 1], [len(one), len(other)])
+            owner, keys = index_keys(row, np.concatenate([one, other]), 2, percent)
+            a, b = (set(keys[owner == k].tolist()) for k in (0, 1))
+            # the lowest bit tells a guest, and two guests are not compared
+            assert any(k in b or k + 1 in b for k in a if k % 2 == 0) or any(k + 1 in a for k in b if k % 2 == 0)
+
+
 def test_empty_and_null_rows(spark):
     empty = frame(spark, [], extra=False)
     for job in (remove_passages, remove_repeated_bytes, near_duplicates):
