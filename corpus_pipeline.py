@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm.contamination import without_benchmark
 from cohortscope.llm.jaccard import one_of_each
-from cohortscope.llm.packing import piece_digest
+from cohortscope.llm.packing import pack
 from cohortscope.llm.passages import remove_passages
 from cohortscope.llm.tables import stored
 from cohortscope.llm.tokens import tokenizer_file
@@ -49,8 +49,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 4096, with the corpus's mixture of sources."""
-    return piece_digest(docs, tokenizer_file(), end_id=2)
+    """Place the tokens of all documents in sequences of 4096, with the corpus's mixture of sources.
+
+    :func:`~cohortscope.llm.packing.sequences` joins the pieces to whole sequences.
+    """
+    return pack(docs, tokenizer_file(), end_id=2)
 
 
 STAGES = [

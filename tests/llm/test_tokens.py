@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cohortscope.llm.huffman import Code, code_lengths, corpus_digest, read_corpus, write_corpus
 from cohortscope.llm.packing import pack, sequences
 from cohortscope.llm.tokens import tokenizer_file
@@ -65,6 +66,13 @@ def test_packing(spark):
     assert pack(frame(spark, []), tokenizer_file(), 2).count() == 0
 
 
+def test_pipeline_ends_with_training_sequences(spark):
+    rows = corpus()
+    pieces = corpus_pipeline.pack_sequences(spark, frame(spark, rows), "")
+    got = [i for r in sequences(pieces).collect() for i in np.frombuffer(r.ids, "<u2").tolist()]
+    assert sorted(got) == sorted(i for ids in expected(rows).values() for i in ids)
+
+
 def test_every_window_has_its_mixture(spark):
     """Three queues of equal texts, one of them with half of all tokens."""
     rows = [(k, "word " * 9) for k in range(4000)]
