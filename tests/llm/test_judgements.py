@@ -1,8 +1,12 @@
 """Benchmark search, toxicity, URL verdicts, licences and fingerprints on texts made up for the tests."""
 
 import re
+from pathlib import Path
+
+import pyspark
 
 import cohortscope.llm.contamination as contamination
+from cohortscope.llm import licences
 from cohortscope.llm.licences import file_licences
 from cohortscope.llm.syncmers import anchors, edited_fingerprints
 from cohortscope.llm.toxicity import learn, score_toxicity
@@ -83,6 +87,45 @@ def test_licences(spark):
         None: (None, None, None), "a/b/c/LICENSE.txt": ("CC-BY-NC-4.0", "own", None)}
 
 
+def test_standard_licence_texts(spark):
+    """Licence files as projects ship them; the source files are made up for the test."""
+    shipped = Path(pyspark.__file__).parent / "licenses"
+    texts = Path(licences.__file__).parent / "licence_texts"
+    gnu = """/* queue.c -- a queue of jobs
+   Copyright (C) 2011 A. Nonymous
+
+   This file is part of Jobs.
+
+   Jobs is free software{0} you can redistribute it and/or modify
+   it under the terms of the GNU {1} License as published by
+   the Free Software Foundation{2} either version {3} of the License, or
+   (at your option) any later version.
+
+   Jobs is distributed in the hope that it will be useful,
+   but WITHOUT ANY WARRANTY; without even the implied warranty of
+   MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+   GNU {1} License for more details.
+
+   You should have received a copy of the GNU {1} License
+   along with Jobs.  If not, see <http://www.gnu.org/licenses/>.  */
+int main(void) {{ return 0; }}
+"""
+    cases = [
+        ("mit/LICENSE", (shipped / "LICENSE-jquery.txt").read_text(), "MIT"), ("mit/src/code.js", "run()", "MIT"),
+        ("mustache/LICENSE", (shipped / "LICENSE-mustache.txt").read_text(), "MIT"),
+        ("bsd/LICENSE.txt", (shipped / "LICENSE-py4j.txt").read_text(), "BSD-3-Clause"), ("bsd/code.py", "run()", "BSD-3-Clause"),
+        *[(f"{name}/COPYING", (texts / f"{name}.txt").read_text(), name) for name in ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "BSD-2-Clause")],
+        ("src/two.c", gnu.format(";", "General Public", ";", "2"), "GPL-2.0"),
+        ("src/three.c", gnu.format(":", "General Public", ",", "3"), "GPL-3.0"),
+        ("src/lesser.py", "#!/bin/python\n" + "".join(
+            f"# {x}\n" for x in gnu.format(";", "Lesser General Public", ";", "3").splitlines()[:-1]) + "run()", "LGPL-3.0"),
+        ("src/spdx.c", "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", "MIT OR Apache-2.0"),
+        ("src/title.md", "MIT License", "MIT"), ("src/long.py", "# a licence\n" * 50_000, None),
+        ("src/talk.txt", "The licence of a driver is the proof that the driver may drive on the roads of the land. " * 40, None)]
+    files = spark.createDataFrame([c[:2] for c in cases], "path string, text string")
+    assert {r.path: r.licence for r in file_licences(files).collect()} == {path: name for path, _, name in cases}
+
+
 def test_fingerprints(spark):
     rows = sorted(corpus(), key=lambda r: r[0])
     got = {r.doc_id: r for r in edited_fingerprints(frame(spark, rows)).collect()}
