@@ -9,12 +9,15 @@ member), a row number (0 for the header) and the row's cells as text.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -28,32 +31,49 @@ ROW_SCHEMA = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
 ])
 
+#: Characters of a cell at most: as many as a text in Spark can have.
+MAX_CELL = 2**31 - 1
+#: A batch of rows ends at either.
+BATCH_ROWS = 10_000
+BATCH_CHARS = 4_000_000
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 
-def decode_text(data: bytes) -> str:
+def _encoding(data: BinaryIO) -> str:
     """UTF-8 when valid, else Latin-1 (every byte maps to a character)."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
     try:
-        return data.decode("utf-8")
+        while part := data.read(1 << 20):
+            decoder.decode(part)
+        decoder.decode(b"", final=True)
     except UnicodeDecodeError:
-        return data.decode("latin-1")
+        return "latin-1"
+    return "utf-8"
+
 
+def csv_rows(opened: Callable[[], BinaryIO]) -> Iterator[list[str]]:
+    """Rows of comma-separated text with quoted fields and line breaks, of any length.
 
-def csv_rows(text: str) -> list[list[str]]:
-    """Rows of comma-separated text with quoted fields and line breaks."""
-    return [row for row in csv.reader(io.StringIO(text, newline=""))]
+    ``opened`` gives the file from its start: it is read once for its encoding and once for its rows.
+    """
+    with opened() as data:
+        encoding = _encoding(data)
+    csv.field_size_limit(MAX_CELL)
+    with io.TextIOWrapper(opened(), encoding, newline="") as text:
+        yield from csv.reader(text)
 
 
-def zip_members(data: bytes) -> Iterator[tuple[str, list[list[str]]]]:
+def zip_members(data: bytes) -> Iterator[tuple[str, Iterator[list[str]]]]:
     """(member name, rows) of each CSV member of a zip archive; folders and
     other members are skipped."""
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         for info in zf.infolist():
             if info.is_dir() or not info.filename.lower().endswith(".csv"):
                 continue
-            yield info.filename, csv_rows(decode_text(zf.read(info)))
+            yield info.filename, csv_rows(partial(zf.open, info))
 
 
 def _column_index(ref: str) -> int:
@@ -99,11 +119,24 @@ def first_sheet_rows(data: bytes) -> tuple[str, list[list[str]]]:
     return name, rows
 
 
-def _emit(path: str, member: str, rows: list[list[str]]) -> pd.DataFrame:
+def _emit(path: str, member: str, rows: Iterable[list[str]]) -> Iterator[pd.DataFrame]:
+    """The rows in batches, so that a large file is never held as rows as a whole."""
+    batch, first, size = [], 0, 0
+    for row in rows:
+        batch.append(row)
+        size += sum(map(len, row))
+        if len(batch) >= BATCH_ROWS or size >= BATCH_CHARS:
+            yield _frame(path, member, first, batch)
+            batch, first, size = [], first + len(batch), 0
+    if batch:
+        yield _frame(path, member, first, batch)
+
+
+def _frame(path: str, member: str, first: int, rows: list[list[str]]) -> pd.DataFrame:
     return pd.DataFrame({
         "path": [path] * len(rows),
         "member": [member] * len(rows),
-        "row_no": list(range(len(rows))),
+        "row_no": list(range(first, first + len(rows))),
         "cells": rows,
     })
 
@@ -112,20 +145,20 @@ def _scan_zips(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             for member, rows in zip_members(bytes(content)):
-                yield _emit(path, member, rows)
+                yield from _emit(path, member, rows)
 
 
 def _scan_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            yield _emit(path, posixpath.basename(path), csv_rows(decode_text(bytes(content))))
+            yield from _emit(path, posixpath.basename(path), csv_rows(partial(io.BytesIO, bytes(content))))
 
 
 def _scan_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             name, rows = first_sheet_rows(bytes(content))
-            yield _emit(path, name, rows)
+            yield from _emit(path, name, rows)
 
 
 def zip_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -139,7 +172,7 @@ def csv_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Rows of every comma-separated file at ``paths``: path, member (the
     base name), row_no (0 is the header), cells. Quoted fields may hold
     commas and line breaks; text is UTF-8, or Latin-1 when not valid UTF-8.
-    Each file is decoded whole by one task, many files in parallel."""
+    Each file is decoded by one task, many files in parallel."""
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     return files.mapInPandas(_scan_csv_files, ROW_SCHEMA)
 
