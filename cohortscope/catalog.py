@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.schema import TABLES
+from cohortscope.sources.folders import exists
+
+#: Table of a snapshot that names the folders of earlier snapshots it builds on.
+PARTS = "parts"
 
 
 class Catalog:
@@ -21,6 +25,7 @@ class Catalog:
         self.root = root
         self._tables: dict[str, DataFrame] = dict(tables or {})
         self._exists: dict[str, bool] = {}
+        self._parts: dict[str, list[str]] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Catalog":
@@ -31,15 +36,28 @@ class Catalog:
         """True when the table is given or exists under the catalogue root."""
         if name in self._tables:
             return True
-        if self.root is None:
-            return False
+        return self.root is not None and bool(self._own(name) or self._earlier(name))
+
+    def _own(self, name: str) -> bool:
         if name not in self._exists:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}.parquet")
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            self._exists[name] = bool(fs.exists(path))
+            self._exists[name] = exists(self.spark, f"{self.root}/{name}.parquet")
         return self._exists[name]
 
+    def _earlier(self, name: str) -> list[str]:
+        if self._parts is None:
+            self._parts = {}
+            if self._own(PARTS):
+                for r in self.spark.read.parquet(f"{self.root}/{PARTS}.parquet").collect():
+                    self._parts.setdefault(r["table_name"], []).append(r["path"])
+        return self._parts.get(name, [])
+
+    def folders(self, name: str) -> list[str]:
+        """Where the rows of a stored table lie: in the catalogue's own folder,
+        in folders of the snapshots that it extends, or in both."""
+        own = f"{self.root}/{name}.parquet"
+        earlier = self._earlier(name)
+        return earlier + [own] if not earlier or self._own(name) else earlier
+
     @property
     def code_rollup(self) -> DataFrame | None:
         """The stored (study, domain, code) rollup of the facts, if this
@@ -51,7 +69,7 @@ class Catalog:
             if self.root is None and name in TABLES:
                 self._tables[name] = self.spark.createDataFrame([], TABLES[name])
             else:
-                self._tables[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+                self._tables[name] = self.spark.read.parquet(*self.folders(name))
         return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> "Catalog":

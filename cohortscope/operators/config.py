@@ -5,9 +5,58 @@ returns the new table (insert what is absent, update by key)."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscope.catalog import Catalog
+from cohortscope.operators.study_ingest import type_validate
+
+
+@dataclass(frozen=True)
+class ConfigUpdate:
+    """New settings, and what became of each of them: ``changes`` has a row
+    per domain, field and facet with kind, name, its settings and change."""
+
+    domain_defs: DataFrame
+    field_defs: DataFrame
+    facet_defs: DataFrame
+    changes: DataFrame
+
+
+def checked_update(cat: Catalog, domains: DataFrame, fields: DataFrame, facets: DataFrame) -> ConfigUpdate:
+    """Apply an update of the configuration as far as the stored values allow.
+
+    Domains and facets are added if their name is free, and existing ones
+    stay ('kept'). Settings of existing fields are replaced ('updated'; a null
+    setting keeps the stored one) unless a stored value doesn't fit the new
+    type, which leaves the field as it is ('refused'). Unknown fields are
+    ignored. Names compare exactly. The three updates have the columns of
+    domain_defs, field_defs and facet_defs."""
+    def grown(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+        free = new.dropDuplicates([key]).join(stored, key, "left_anti").select(*stored.columns)
+        return stored.withColumn("change", F.lit("kept")).unionByName(free.withColumn("change", F.lit("added")))
+
+    settings = ["label", "field_type", "big_order", "lil_order"]
+    wanted = fields.dropDuplicates(["field_name"])
+    unfit = type_validate(cat.study_values, wanted).select("field_name", F.lit(True).alias("_unfit")).distinct()
+    news = wanted.join(unfit, "field_name", "left").select(
+        "field_name", "_unfit", F.lit(True).alias("_named"), *[F.col(c).alias(f"_{c}") for c in settings])
+    applies = F.col("_named").isNotNull() & F.col("_unfit").isNull()
+    new_fields = cat.field_defs.join(news, "field_name", "left").select(
+        "field_name", *[F.when(applies, F.coalesce(f"_{c}", c)).otherwise(F.col(c)).alias(c) for c in settings],
+        F.when(applies, F.lit("updated")).when(F.col("_unfit"), F.lit("refused")).otherwise(F.lit("kept")).alias("change"))
+    new_domains, new_facets = grown(cat.domain_defs, domains, "domain_code"), grown(cat.facet_defs, facets, "name")
+
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("int")
+    plain = [text.alias("field_type"), number.alias("big_order"), number.alias("lil_order"), "change"]
+    changes = (
+        new_domains.select(F.lit("domain").alias("kind"), F.col("domain_code").alias("name"), "label", *plain)
+        .unionByName(new_fields.select(F.lit("field").alias("kind"), F.col("field_name").alias("name"), *settings, "change"))
+        .unionByName(new_facets.select(F.lit("facet").alias("kind"), "name", "label", *plain)))
+    return ConfigUpdate(new_domains.drop("change"), new_fields.drop("change"), new_facets.drop("change"), changes)
+
 
 def insert_domains(domain_defs: DataFrame, new: DataFrame) -> DataFrame:
     """Domains of ``new`` whose code is absent are added; codes are upper

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import weakref
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions import canonical_int_code, glob_regex, null_if_marker, scrub_ascii
@@ -83,6 +83,32 @@ def header_profile(upload_files: DataFrame, domain_defs: DataFrame,
     )
 
 
+def file_status(upload_files: DataFrame, domain_defs: DataFrame,
+                required: tuple[str, str, str] = REQUIRED) -> DataFrame:
+    """Whether each count file loads: one row per file with status 'ok', or
+    the first reason against it and the name that this reason is about.
+
+    'bad_name' and 'unknown_domain' come from the file name; 'missing_column'
+    is about the first required column that the header lacks, and
+    'qualifier_clash' about the first qualifier that matches several columns.
+    Columns: file_id, file_name, domain_code, status, item."""
+    key, obs, subj = required
+    clashes = header_profile(upload_files, domain_defs, required).where("clash").groupBy("file_id").agg(
+        F.min("qualifier").alias("_clash")
+    )
+    names = upload_files.where(F.col("kind") == "counts").select("file_id", clean_names("header").alias("_names"))
+    missing = F.coalesce(*[
+        F.when(~F.coalesce(F.array_contains("_names", c), F.lit(False)), F.lit(c)) for c in (key, subj, obs)
+    ])
+    misnamed = F.col("status") != "ok"
+    return file_routing(upload_files, domain_defs).join(names, "file_id").join(clashes, "file_id", "left").select(
+        "file_id", "file_name", "domain_code",
+        F.when(misnamed, F.col("status")).when(missing.isNotNull(), F.lit("missing_column"))
+        .when(F.col("_clash").isNotNull(), F.lit("qualifier_clash")).otherwise(F.lit("ok")).alias("status"),
+        F.when(misnamed, F.col("domain_code")).otherwise(F.coalesce(missing, "_clash")).alias("item"),
+    )
+
+
 _LAYOUTS: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
 
@@ -255,15 +281,20 @@ def variable_dictionary(variable_dict: DataFrame, upload_files: DataFrame, count
         .join(qualifiers, "domain_code", "left_anti")
         .select("domain_code", "code", "label", "category", F.lit(False).alias("is_new"))
     )
-    acc = accepted_rows(upload_files, count_rows, domain_defs).where(F.col("var_code").isNotNull())
-    seen = acc.groupBy("domain_code", F.col("var_code").alias("code")).agg(
+    seen = seen_variables(accepted_rows(upload_files, count_rows, domain_defs))
+    new = seen.join(existing.select("domain_code", "code"), ["domain_code", "code"], "left_anti")
+    return existing.unionByName(new.withColumn("is_new", F.lit(True)))
+
+
+def seen_variables(accepted: DataFrame) -> DataFrame:
+    """The measurement variables of accepted rows, with the label and the
+    category of the first row (landing order, file id, row number)."""
+    coded = accepted.where(F.col("var_code").isNotNull())
+    seen = coded.groupBy("domain_code", F.col("var_code").alias("code")).agg(
         F.min_by(F.struct("var_label", "var_category"), F.struct("landed_at", "file_id", "row_no")).alias("_f")
     )
-    new = seen.join(existing.select("domain_code", "code"), ["domain_code", "code"], "left_anti").select(
-        "domain_code", "code", F.col("_f.var_label").alias("label"), F.col("_f.var_category").alias("category"),
-        F.lit(True).alias("is_new"),
-    )
-    return existing.unionByName(new)
+    return seen.select("domain_code", "code", F.col("_f.var_label").alias("label"),
+                       F.col("_f.var_category").alias("category"))
 
 
 def qualifier_dictionary(variable_dict: DataFrame, upload_files: DataFrame, count_rows: DataFrame,
@@ -276,15 +307,71 @@ def qualifier_dictionary(variable_dict: DataFrame, upload_files: DataFrame, coun
         .join(qualifiers, "domain_code", "left_semi")
         .select("domain_code", "code", "label", F.lit(False).alias("is_new"))
     )
-    acc = accepted_rows(upload_files, count_rows, domain_defs)
-    cells = acc.select("file_id", "row_no", "landed_at", F.inline("qual_cells"))
-    seen = cells.groupBy(F.col("qualifier").alias("domain_code"), canonical_int_code("code").alias("code")).agg(
+    seen = seen_qualifiers(accepted_rows(upload_files, count_rows, domain_defs))
+    new = seen.join(existing.select("domain_code", "code"), ["domain_code", "code"], "left_anti")
+    return existing.unionByName(new.withColumn("is_new", F.lit(True)))
+
+
+def seen_qualifiers(accepted: DataFrame) -> DataFrame:
+    """The qualifier values of accepted rows, with the label of the first row."""
+    cells = accepted.select("file_id", "row_no", "landed_at", F.inline("qual_cells"))
+    return cells.groupBy(F.col("qualifier").alias("domain_code"), canonical_int_code("code").alias("code")).agg(
         F.min_by("label", F.struct("landed_at", "file_id", "row_no")).alias("label")
     )
-    new = seen.join(existing.select("domain_code", "code"), ["domain_code", "code"], "left_anti").select(
-        "domain_code", "code", "label", F.lit(True).alias("is_new")
-    )
-    return existing.unionByName(new)
+
+
+def seen_keys(accepted: DataFrame) -> DataFrame:
+    """The distinct studies, variables and qualifier values of accepted rows,
+    and how many rows have each: (domain_code, code, n_rows), where a null
+    domain marks a study. One pass over the rows gives a table no larger than
+    the catalogue's dictionaries."""
+    def entry(domain: Column, code: Column) -> Column:
+        return F.struct(domain.alias("domain_code"), code.alias("code"))
+
+    study = entry(F.lit(None).cast("string"), F.col("study_id"))
+    variable = entry(F.col("domain_code"), F.col("var_code"))
+    values = F.transform("qual_cells", lambda q: entry(q["qualifier"], canonical_int_code(q["code"])))
+    keys = accepted.select(F.inline(F.concat(F.array(study, variable), values)))
+    return keys.where(F.col("code").isNotNull()).groupBy("domain_code", "code").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def variable_labels(variable_dict: DataFrame, upload_files: DataFrame, count_rows: DataFrame,
+                    domain_defs: DataFrame) -> DataFrame:
+    """Every label that the dictionary or accepted rows give a measurement
+    variable, with the rows and files that carry it and whether a load keeps it.
+
+    A stored variable keeps its stored label; a new one gets that of the
+    first row that names it, which may be none. Columns: domain_code, code,
+    label, n_rows, n_files, is_kept."""
+    accepted = accepted_rows(upload_files, count_rows, domain_defs).where(F.col("var_code").isNotNull())
+    per_file = accepted.groupBy("domain_code", F.col("var_code").alias("code"), F.col("var_label").alias("label"),
+                                "landed_at", "file_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("row_no").alias("row_no"))
+    used = per_file.groupBy("domain_code", "code", "label").agg(
+        F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files"),
+        F.min(F.struct("landed_at", "file_id", "row_no")).alias("_first"))
+    measured = domain_defs.where(~F.col("is_qualifier")).select("domain_code")
+    known = variable_dict.dropDuplicates(["domain_code", "code"]).join(measured, "domain_code", "left_semi").select(
+        "domain_code", "code", "label", F.lit(0).cast("long").alias("n_rows"), F.lit(0).cast("long").alias("n_files"),
+        F.lit(None).cast(used.schema["_first"].dataType).alias("_first"), F.lit(True).alias("_stored"))
+    labels = used.withColumn("_stored", F.lit(False)).unionByName(known).groupBy("domain_code", "code", "label").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_files").alias("n_files"), F.min("_first").alias("_first"),
+        F.bool_or("_stored").alias("_stored"))
+    # a variable's labels are few: those of its files and one of the dictionary
+    variable = Window.partitionBy("domain_code", "code")
+    kept = F.when(F.bool_or("_stored").over(variable), F.col("_stored")).otherwise(
+        F.col("_first") == F.min("_first").over(variable))
+    return labels.withColumn("is_kept", kept).where(F.col("label").isNotNull()).select(
+        "domain_code", "code", "label", "n_rows", "n_files", "is_kept")
+
+
+def variable_label_conflicts(variable_dict: DataFrame, upload_files: DataFrame, count_rows: DataFrame,
+                             domain_defs: DataFrame) -> DataFrame:
+    """The rows of :func:`variable_labels` whose variable has several labels:
+    a load keeps one of them and silently drops the others."""
+    labels = variable_labels(variable_dict, upload_files, count_rows, domain_defs)
+    several = F.count(F.lit(1)).over(Window.partitionBy("domain_code", "code")) > 1
+    return labels.withColumn("_several", several).where("_several").drop("_several")
 
 
 # The same results stated as SQL, for DuckDB over the same tables --------------------------------
@@ -439,3 +526,17 @@ UNION ALL
 SELECT s.domain_code, s.code, s.label, true FROM seen s
 WHERE NOT EXISTS (SELECT 1 FROM ex WHERE ex.domain_code = s.domain_code AND ex.code = s.code)
 """
+
+VARIABLE_LABEL_CONFLICTS_SQL = f"""
+WITH kept AS ({VARIABLE_DICTIONARY_SQL}), {COUNT_FILES_CTE},
+l AS (
+  SELECT domain_code, var_code AS code, var_label AS label, file_id FROM acc WHERE var_code IS NOT NULL
+  UNION ALL SELECT domain_code, code, label, NULL FROM variable_dict
+  WHERE domain_code IN (SELECT domain_code FROM domain_defs WHERE NOT is_qualifier)
+),
+n AS (SELECT domain_code, code, label, count(file_id) AS n_rows, count(DISTINCT file_id) AS n_files
+      FROM l WHERE label IS NOT NULL GROUP BY 1, 2, 3)
+SELECT n.domain_code, n.code, n.label, n.n_rows, n.n_files, coalesce(n.label = k.label, false) AS is_kept
+FROM n JOIN kept k ON k.domain_code = n.domain_code AND k.code = n.code
+QUALIFY count(*) OVER (PARTITION BY n.domain_code, n.code) > 1
+"""

@@ -44,7 +44,8 @@ def code_rollup(facts: DataFrame) -> DataFrame:
     matching, facet counts, domain summaries and variable coverage without
     scanning the facts: it is bounded by studies times codes, not by facts.
     """
-    return exploded(facts).groupBy("study_id", "domain_code", "code").agg(
+    coded = facts.select("study_id", "n_obs", "n_subj", F.inline("codes"))
+    return coded.groupBy("study_id", "domain_code", "code").agg(
         F.max("n_obs").alias("max_obs"), F.max("n_subj").alias("max_subj"), F.count(F.lit(1)).alias("n_facts")
     )
 
@@ -269,6 +270,35 @@ def variable_coverage_matrix(studies: DataFrame, facts: DataFrame, domain_defs:
     )
 
 
+def variable_bands(facts: DataFrame, domain_defs: DataFrame, qualifier: str = AGE_QUALIFIER) -> DataFrame:
+    """Distinct (study_id, domain_code, var_code, band): the integer codes of
+    ``qualifier`` that tag the same facts as a measurement variable."""
+    banded = facts.select("study_id", "codes", F.explode(F.filter(
+        "codes", lambda c: (c["domain_code"] == qualifier) & is_int_text(c["code"]))).alias("_b"))
+    pairs = banded.select("study_id", F.col("_b.code").try_cast("long").alias("band"), F.inline("codes"))
+    return pairs.where("band is not null and code is not null").join(
+        measurement_domains(domain_defs), "domain_code", "left_semi"
+    ).select("study_id", "domain_code", F.col("code").alias("var_code"), "band").distinct()
+
+
+def longitudinal_coverage(bands: DataFrame) -> DataFrame:
+    """How steadily each study followed each variable: its number of bands,
+    the first and the last, and the longest run of bands in steps of one (the
+    earliest of equally long ones), from :func:`variable_bands`.
+
+    Bands of a run keep the same distance to their rank, so grouping by that
+    distance finds the runs. A group is bounded by the qualifier's codes."""
+    keys = ["study_id", "domain_code", "var_code"]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("band"))
+    runs = bands.withColumn("_run", F.col("band") - rank).groupBy(*keys, "_run").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("band").alias("_from"), F.max("band").alias("_to"))
+    best = runs.groupBy(*keys).agg(
+        F.sum("_n").alias("n_bands"), F.min("_from").alias("first_band"), F.max("_to").alias("last_band"),
+        F.max(F.struct("_n", (-F.col("_from")).alias("_late"))).alias("_best"))
+    return best.select(*keys, "n_bands", "first_band", "last_band", F.col("_best._n").alias("longest_run"),
+                       (-F.col("_best._late")).alias("run_start"))
+
+
 def catalog_totals(facts: DataFrame, studies: DataFrame) -> DataFrame:
     """Total n_obs over facts (each fact once; 0 if none) and the number of
     studies, as one row."""
@@ -406,3 +436,27 @@ LEFT JOIN ax y ON y.axis = 'study' AND y.item = v.study_id
 """
 
 VARIABLE_BY_FAMILY_MEMBER_SQL = VARIABLE_BY_QUALIFIER_SQL.replace("'AGECAT'", "'RELTIVE'")
+
+BANDS_CTE = FACT_CODES_CTE + """,
+bands AS (
+  SELECT DISTINCT v.study_id, v.domain_code, v.code AS var_code, CAST(a.code AS BIGINT) AS band
+  FROM fc v JOIN domain_defs d ON d.domain_code = v.domain_code AND NOT d.is_qualifier
+  JOIN fc a ON a.obs_id = v.obs_id AND a.domain_code = 'AGECAT' AND regexp_full_match(a.code, '-?[0-9]+')
+  WHERE v.code IS NOT NULL
+)"""
+
+LONGITUDINAL_COVERAGE_SQL = f"""
+WITH {BANDS_CTE},
+starts AS (
+  SELECT *, CASE WHEN band = lag(band) OVER w + 1 THEN 0 ELSE 1 END AS is_start FROM bands
+  WINDOW w AS (PARTITION BY study_id, domain_code, var_code ORDER BY band)
+),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY study_id, domain_code, var_code ORDER BY band) AS run FROM starts
+),
+runs AS (SELECT study_id, domain_code, var_code, run, count(*) AS n, min(band) AS b, max(band) AS e
+         FROM numbered GROUP BY ALL)
+SELECT study_id, domain_code, var_code, CAST(sum(n) AS BIGINT) AS n_bands, min(b) AS first_band, max(e) AS last_band,
+       max(n) AS longest_run, arg_min(b, (-n, b)) AS run_start
+FROM runs GROUP BY 1, 2, 3
+"""

@@ -124,13 +124,21 @@ def study_dedup(upload_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return win.select("study_id", F.col("_w.file_id").alias("file_id"), F.col("_w.row_no").alias("row_no"), "n_rows")
 
 
-def winner_cells(upload_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Cleaned non-key cells of each study's winning row: study_id, file_id,
+def winning_rows(upload_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """As :func:`study_dedup`, with the winning row's cells, from one pass
+    over the sheets: study_id, file_id, row_no, n_rows, cells."""
+    rows = keyed_rows(upload_files, sheet_rows).where(F.col("study_id").isNotNull())
+    win = rows.groupBy("study_id").agg(
+        F.max(F.struct("landed_at", "file_id", "row_no", "cells")).alias("_w"), F.count(F.lit(1)).alias("n_rows")
+    )
+    return win.select("study_id", "_w.file_id", "_w.row_no", "n_rows", "_w.cells")
+
+
+def winner_cells(upload_files: DataFrame, winners: DataFrame) -> DataFrame:
+    """Cleaned non-key cells of the :func:`winning_rows`: study_id, file_id,
     col_pos, raw header name, value (null for missing cells)."""
-    rows = keyed_rows(upload_files, sheet_rows)
-    winners = study_dedup(upload_files, sheet_rows).select("study_id", "file_id", "row_no")
-    won = rows.join(winners, ["study_id", "file_id", "row_no"], "left_semi")
-    entries = won.select(
+    files = sheet_files(upload_files).select("file_id", "names", "key_pos")
+    entries = winners.join(files, "file_id").select(
         "study_id", "file_id", "key_pos", "cells", F.posexplode("names").alias("_i", "_n")
     ).where(F.col("_i") + 1 != F.col("key_pos"))
     return entries.select(
@@ -142,7 +150,8 @@ def winner_cells(upload_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 def attr_unpivot(upload_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Winning rows melted into (study_id, field_name, raw value), skipping
     missing cells."""
-    cells = winner_cells(upload_files, sheet_rows).where(F.col("value").isNotNull())
+    winners = winning_rows(upload_files, sheet_rows)
+    cells = winner_cells(upload_files, winners).where(F.col("value").isNotNull())
     return cells.select("study_id", field_name_of(F.col("_n")).alias("field_name"), "value")
 
 
@@ -179,7 +188,12 @@ def list_split(upload_files: DataFrame, sheet_rows: DataFrame, field_defs: DataF
 def load_study_sheets(upload_files: DataFrame, sheet_rows: DataFrame, field_defs: DataFrame) -> DataFrame:
     """Cleaned, typed key-value study metadata from every study sheet: one
     winning row per study; (study_id, field_name, value, pos)."""
-    cells = winner_cells(upload_files, sheet_rows).where(F.col("value").isNotNull())
+    return typed_values(upload_files, winning_rows(upload_files, sheet_rows), field_defs)
+
+
+def typed_values(upload_files: DataFrame, winners: DataFrame, field_defs: DataFrame) -> DataFrame:
+    """The metadata that :func:`winning_rows` hold, cleaned and typed."""
+    cells = winner_cells(upload_files, winners).where(F.col("value").isNotNull())
     named = cells.select("study_id", *_name_parts(), "value").join(
         field_defs.select("field_name", "field_type"), "field_name", "left"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import Catalog
 from cohortscope.operators import count_ingest as ci
 from cohortscope.operators import study_ingest as si
+from cohortscope.session import ensure_checkpoint_dir
 from cohortscope.sources.uploads import STUDY_KEY, clean_names
 
 
@@ -43,6 +44,51 @@ def append_study_sheets(cat: Catalog) -> DataFrame:
     )
 
 
+def reload_preview(cat: Catalog) -> DataFrame:
+    """What replacing the stored metadata with a fresh load of the sheets
+    would change: per study and field with different value sets, whether the
+    field is 'added', 'removed' or 'changed', and the values lost and gained.
+
+    Values compare as text, as sets. Columns: study_id, field_name, change,
+    lost, gained (sorted arrays)."""
+    fresh = si.load_study_sheets(cat.upload_files, cat.sheet_rows, cat.field_defs)
+    absent = F.lit(None).cast("string")
+    both = cat.study_values.select("study_id", "field_name", F.col("value").alias("_old"), absent.alias("_new")).unionByName(
+        fresh.select("study_id", "field_name", absent.alias("_old"), F.col("value").alias("_new")))
+    sets = both.groupBy("study_id", "field_name").agg(
+        F.collect_set("_old").alias("_old"), F.collect_set("_new").alias("_new"))
+    return sets.select(
+        "study_id", "field_name",
+        F.when(F.size("_old") == 0, F.lit("added")).when(F.size("_new") == 0, F.lit("removed"))
+        .otherwise(F.lit("changed")).alias("change"),
+        F.sort_array(F.array_except("_old", "_new")).alias("lost"),
+        F.sort_array(F.array_except("_new", "_old")).alias("gained"),
+    ).where((F.size("lost") > 0) | (F.size("gained") > 0))
+
+
+def repeated_facts(facts: DataFrame) -> DataFrame:
+    """Facts stored more than once, for instance by loading a file twice: per
+    group of equal facts its smallest obs_id, study, source domain, size, and
+    what the surplus ones add to summed measures.
+
+    The sorted, distinct codes are part of the key, so the order of codes and
+    a code given twice make no difference. Counting in each task first keeps a
+    fact repeated a million times from meeting in one."""
+    same = ["study_id", "source_domain", "n_obs", "n_subj"]
+    groups = facts.groupBy(*same, F.sort_array(F.array_distinct("codes")).alias("_codes")).agg(
+        F.min("obs_id").alias("first_obs_id"), F.count(F.lit(1)).alias("n_facts")).where(F.col("n_facts") > 1)
+    extra = F.col("n_facts") - 1
+    return groups.select("first_obs_id", "study_id", "source_domain", "n_facts",
+                         (F.col("n_obs") * extra).alias("surplus_obs"), (F.col("n_subj") * extra).alias("surplus_subj"))
+
+
+def without_repeats(facts: DataFrame) -> DataFrame:
+    """The facts with only the smallest obs_id of each group of equal ones."""
+    first = facts.groupBy("study_id", "source_domain", "n_obs", "n_subj",
+                          F.sort_array(F.array_distinct("codes")).alias("_codes")).agg(F.min("obs_id").alias("obs_id"))
+    return facts.join(first.select("obs_id"), "obs_id", "left_semi").select(*facts.columns)
+
+
 def reloaded_fields(cat: Catalog) -> DataFrame:
     """Field settings after replacing all metadata with a fresh load: the
     fields loadable sheets define, keeping configured labels and orders."""
@@ -50,13 +96,13 @@ def reloaded_fields(cat: Catalog) -> DataFrame:
     return catalog.where(F.col("in_sheets")).select("field_name", "label", "field_type", "big_order", "lil_order")
 
 
-def facet_carry_over(cat: Catalog) -> DataFrame:
+def facet_carry_over(cat: Catalog, fields: DataFrame | None = None) -> DataFrame:
     """Whether each configured facet survives a metadata reload: its domain
-    must be configured and its field defined by some sheet header."""
-    fields = (
-        si.field_catalog(cat.upload_files, cat.field_defs).where(F.col("in_sheets"))
-        .select("field_name", F.lit(True).alias("_field_ok"))
-    )
+    must be configured and its field among ``fields`` (column field_name; by
+    default those that some sheet header defines)."""
+    if fields is None:
+        fields = si.field_catalog(cat.upload_files, cat.field_defs).where(F.col("in_sheets"))
+    fields = fields.select("field_name", F.lit(True).alias("_field_ok")).distinct()
     domains = cat.domain_defs.select("domain_code", F.lit(True).alias("_dom_ok")).distinct()
     f = cat.facet_defs.join(domains, "domain_code", "left").join(fields, "field_name", "left")
     dom_bad = F.col("domain_code").isNotNull() & F.col("_dom_ok").isNull()
@@ -71,8 +117,9 @@ def facet_carry_over(cat: Catalog) -> DataFrame:
 
 
 def restored_facets(cat: Catalog) -> DataFrame:
-    """The facet table to write back after a reload: kept facets only."""
-    kept = facet_carry_over(cat).where(F.col("kept")).select("name")
+    """The facet table to write back after a reload: the facets whose domain
+    is configured and whose field the reloaded catalogue has."""
+    kept = facet_carry_over(cat, reloaded_fields(cat)).where(F.col("kept")).select("name")
     return cat.facet_defs.join(kept, "name", "left_semi")
 
 
@@ -109,18 +156,25 @@ def _count(df: DataFrame):
 
 def load_report(cat: Catalog) -> DataFrame:
     """Rows each catalogue table gains from a combined append load of all
-    uploaded sheets and count files."""
-    new_studies = register_studies(cat)
-    appended = append_study_sheets(cat)
-    new_facts = ci.load_count_files(cat.upload_files, cat.count_rows, cat.domain_defs)
-    new_vars = ci.variable_dictionary(cat.variable_dict, cat.upload_files, cat.count_rows, cat.domain_defs)
-    new_quals = ci.qualifier_dictionary(cat.variable_dict, cat.upload_files, cat.count_rows, cat.domain_defs)
-    n_new_vars = new_vars.where("is_new").unionByName(new_quals.where("is_new"), allowMissingColumns=True)
+    uploaded sheets and count files.
+
+    The count rows are judged once: their distinct studies and codes, with
+    the number of rows of each, answer for all tables."""
+    ensure_checkpoint_dir(cat.spark)
+    accepted = ci.accepted_rows(cat.upload_files, cat.count_rows, cat.domain_defs)
+    seen = ci.seen_keys(accepted).checkpoint(eager=True)
+    counted = seen.where(F.col("domain_code").isNull())
+    known = si.sheet_studies(cat.upload_files, cat.sheet_rows).unionByName(
+        counted.select(F.col("code").alias("study_id"))).distinct()
+    new_studies = known.join(cat.studies, "study_id", "left_anti")
+    new_codes = seen.where(F.col("domain_code").isNotNull()).join(
+        cat.variable_dict, ["domain_code", "code"], "left_anti")
+    n_facts = counted.select(F.coalesce(F.sum("n_rows"), F.lit(0))).scalar()
     rows = [
         ("studies", _count(cat.studies), _count(cat.studies) + _count(new_studies)),
-        ("study_values", _count(cat.study_values), _count(appended)),
-        ("facts", _count(cat.facts), _count(cat.facts) + _count(new_facts)),
-        ("variable_dict", _count(cat.variable_dict), _count(cat.variable_dict) + _count(n_new_vars)),
+        ("study_values", _count(cat.study_values), _count(append_study_sheets(cat))),
+        ("facts", _count(cat.facts), _count(cat.facts) + n_facts),
+        ("variable_dict", _count(cat.variable_dict), _count(cat.variable_dict) + _count(new_codes)),
     ]
     spark = cat.spark
     out = None
@@ -139,25 +193,12 @@ def unloaded_files(cat: Catalog) -> DataFrame:
     Sheets lack the study key ('no_key'). Count files have a 'bad_name' or an
     'unknown_domain', lack a column ('missing_column'), or have several
     columns for one qualifier ('qualifier_clash')."""
-    def lacks(column: str):
-        return ~F.coalesce(F.array_contains("names", column), F.lit(False))
-
-    names = cat.upload_files.select("file_id", "file_name", "kind", clean_names("header").alias("names"))
-    sheets = names.where((F.col("kind") == "studies") & lacks(STUDY_KEY)).select(
-        "file_id", "file_name", "kind", F.lit("no_key").alias("reason"), F.lit(STUDY_KEY).alias("item")
-    )
-    clashes = ci.header_profile(cat.upload_files, cat.domain_defs).where("clash").groupBy("file_id").agg(
-        F.min("qualifier").alias("_clash")
-    )
-    routing = ci.file_routing(cat.upload_files, cat.domain_defs).select("file_id", "domain_code", "status")
-    missing = F.coalesce(*[F.when(lacks(c), F.lit(c)) for c in (STUDY_KEY, "COUNT_SUBJ", "COUNT_OBS")])
-    misnamed = F.col("status") != "ok"
-    counts = names.where(F.col("kind") == "counts").join(routing, "file_id").join(clashes, "file_id", "left").select(
-        "file_id", "file_name", "kind",
-        F.when(misnamed, F.col("status")).when(missing.isNotNull(), F.lit("missing_column"))
-        .when(F.col("_clash").isNotNull(), F.lit("qualifier_clash")).alias("reason"),
-        F.when(misnamed, F.col("domain_code")).otherwise(F.coalesce(missing, "_clash")).alias("item"),
-    ).where(F.col("reason").isNotNull())
+    names = clean_names("header")
+    sheets = cat.upload_files.where(
+        (F.col("kind") == "studies") & ~F.coalesce(F.array_contains(names, STUDY_KEY), F.lit(False))
+    ).select("file_id", "file_name", "kind", F.lit("no_key").alias("reason"), F.lit(STUDY_KEY).alias("item"))
+    counts = ci.file_status(cat.upload_files, cat.domain_defs).where("status <> 'ok'").select(
+        "file_id", "file_name", F.lit("counts").alias("kind"), F.col("status").alias("reason"), "item")
     rows = cat.sheet_rows.select("file_id", F.lit("studies").alias("kind")).unionByName(
         cat.count_rows.select("file_id", F.lit("counts").alias("kind"))
     ).groupBy("file_id", "kind").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -352,3 +393,27 @@ SELECT l.file_id, u.file_name, u.kind, l.reason, l.item,
             ELSE (SELECT count(*) FROM count_rows c WHERE c.file_id = l.file_id) END AS n_rows
 FROM left_out l JOIN upload_files u USING (file_id)
 """
+
+RELOAD_PREVIEW_SQL = f"""
+WITH fresh AS ({si.LOAD_STUDY_SHEETS_SQL}),
+v AS (
+  SELECT coalesce(o.study_id, n.study_id) AS study_id, coalesce(o.field_name, n.field_name) AS field_name,
+         coalesce(o.value, n.value) AS value, o.value IS NOT NULL AS was, n.value IS NOT NULL AS becomes
+  FROM (SELECT DISTINCT * FROM study_values) o FULL JOIN fresh n
+    ON n.study_id = o.study_id AND n.field_name = o.field_name AND n.value = o.value
+)
+SELECT study_id, field_name,
+       CASE WHEN NOT bool_or(was) THEN 'added' WHEN NOT bool_or(becomes) THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(list(value ORDER BY value) FILTER (WHERE NOT becomes), []) AS lost,
+       coalesce(list(value ORDER BY value) FILTER (WHERE NOT was), []) AS gained
+FROM v GROUP BY 1, 2 HAVING bool_or(was <> becomes)
+"""
+
+REPEATED_FACTS_SQL = """
+WITH k AS (
+  SELECT *, list_sort(list_distinct(list_transform(codes, lambda c: c.domain_code || chr(0) || c.code))) AS k FROM facts
+)
+SELECT min(obs_id) AS first_obs_id, study_id, source_domain, count(*) AS n_facts,
+       n_obs * (count(*) - 1) AS surplus_obs, n_subj * (count(*) - 1) AS surplus_subj
+FROM k GROUP BY study_id, source_domain, n_obs, n_subj, k HAVING count(*) > 1
+"""

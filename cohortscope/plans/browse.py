@@ -95,6 +95,12 @@ def variable_by_family_member(spark: SparkSession, root: str) -> DataFrame:
     return cv.variable_by_qualifier(cat.facts, cat.domain_defs, cat.variable_dict, "RELTIVE")
 
 
+def longitudinal_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How steadily each study followed each variable over age: first and last band, longest run."""
+    cat = Catalog.open(spark, root)
+    return cv.longitudinal_coverage(cv.variable_bands(cat.facts, cat.domain_defs))
+
+
 def domain_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per measurement domain with data: the sum of per-study, per-variable maxima, ordered by label."""
     cat = Catalog.open(spark, root)

@@ -148,3 +148,19 @@ def unloaded_files(spark: SparkSession, root: str) -> DataFrame:
 def integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Violations of keys, case, references, dictionary codes and facet targets."""
     return up.integrity_check(Catalog.open(spark, root))
+
+
+def reload_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What a fresh load of all sheets would change in the stored metadata, per study and field."""
+    return up.reload_preview(Catalog.open(spark, root))
+
+
+def repeated_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts stored more than once, and what the surplus adds to summed coverage."""
+    return up.repeated_facts(Catalog.open(spark, root).facts)
+
+
+def variable_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Variables that files and dictionary label differently, with each label's rows and files."""
+    cat = Catalog.open(spark, root)
+    return ci.variable_label_conflicts(cat.variable_dict, cat.upload_files, cat.count_rows, cat.domain_defs)

@@ -37,7 +37,7 @@ def start(spark: SparkSession, landing_glob: str, domain_defs: DataFrame, out: s
             judged.where(F.col("reason").isNotNull()).select("file_id", "row_no", "reason").write.mode(
                 "overwrite"
             ).parquet(batch_path(out, "quarantine", batch_id))
-            ci.file_routing(files, domain_defs).write.mode("overwrite").parquet(batch_path(out, "manifest", batch_id))
+            ci.file_status(files, domain_defs).write.mode("overwrite").parquet(batch_path(out, "manifest", batch_id))
         finally:
             judged.unpersist()
 
