@@ -10,6 +10,7 @@ from cohortscope.catalog import Catalog
 from cohortscope.operators import cohort as co
 from cohortscope.operators import coverage as cv
 from cohortscope.plans.browse import EXAMPLE_SELECTION, variable_coverage
+from cohortscope.session import scratch_dir
 from cohortscope.sources import exports as ex
 
 EXPORT_DOMAIN = "LAB"
@@ -37,49 +38,59 @@ def all_domains(cat: Catalog, cohort_ids: DataFrame) -> DataFrame:
     )
 
 
-def _label(cat: Catalog, domain: str) -> DataFrame:
-    return cat.domain_defs.where(F.col("domain_code") == domain)
+def _file_name(cat: Catalog, domain: str, suffix: str = "") -> str:
+    """Name of a domain's export; a domain without settings gives its code."""
+    found = ex.domain_file_names(cat.domain_defs.where(F.col("domain_code") == domain), suffix).first()
+    return found["file_name"] if found else ex.export_name(domain, suffix)
 
 
-def write_domain_variables(spark: SparkSession, root: str, folder: str, domain: str = EXPORT_DOMAIN) -> str:
-    """Write the cohort's export of ``domain`` as ``<Label>.csv``."""
-    cat = Catalog.open(spark, root)
-    rows = domain_variables(cat, co.cohort(cat, EXAMPLE_SELECTION), domain)
-    name = ex.domain_file_names(_label(cat, domain)).select("file_name").first()["file_name"]
-    return ex.write_csv(rows.orderBy("study_id", "var_code"), f"{folder.rstrip('/')}/{name}")
+def write_domain_variables(cat: Catalog, cohort_ids: DataFrame, domain: str, folder: str) -> str:
+    """Write a cohort's export of ``domain`` as ``<Label>.csv`` in ``folder``."""
+    rows = domain_variables(cat, cohort_ids, domain).orderBy("study_id", "var_code")
+    return ex.write_csv(rows, f"{folder.rstrip('/')}/{_file_name(cat, domain)}")
 
 
-def write_domain_by_age(spark: SparkSession, root: str, folder: str, domain: str = EXPORT_DOMAIN) -> str:
-    """Write the cohort's by-age export of ``domain`` as ``<Label>_by_age.csv``."""
-    cat = Catalog.open(spark, root)
-    rows = domain_by_age(cat, co.cohort(cat, EXAMPLE_SELECTION), domain)
-    name = ex.domain_file_names(_label(cat, domain), "_by_age").select("file_name").first()["file_name"]
-    return ex.write_csv(rows.orderBy("study_id", "var_code", "qual_code"), f"{folder.rstrip('/')}/{name}")
+def write_domain_by_age(cat: Catalog, cohort_ids: DataFrame, domain: str, folder: str) -> str:
+    """Write a cohort's by-age export of ``domain`` as ``<Label>_by_age.csv`` in ``folder``."""
+    rows = domain_by_age(cat, cohort_ids, domain).orderBy("study_id", "var_code", "qual_code")
+    return ex.write_csv(rows, f"{folder.rstrip('/')}/{_file_name(cat, domain, '_by_age')}")
 
 
-def write_all_domains(spark: SparkSession, root: str, folder: str) -> list[str]:
-    """Write one export per measurement domain with rows for the cohort."""
-    cat = Catalog.open(spark, root)
-    rows = all_domains(cat, co.cohort(cat, EXAMPLE_SELECTION))
-    return ex.write_csv_per_key(rows, "domain_code", ex.domain_file_names(cat.domain_defs), folder)
+def write_all_domains(cat: Catalog, cohort_ids: DataFrame, folder: str) -> dict[str, str]:
+    """Write one export per measurement domain with rows for the cohort; the path for each domain code."""
+    return ex.write_csv_per_key(all_domains(cat, cohort_ids), "domain_code", ex.domain_file_names(cat.domain_defs),
+                                folder, ["study_id", "var_code"])
+
+
+VARIABLE_COLUMNS = "study_id string, var_code string, var_label string, n_obs bigint, n_subj bigint"
+AGE_COLUMNS = ("study_id string, var_code string, var_label string, qual_code string, qual_label string, "
+               "n_obs bigint, n_subj bigint")
 
 
-def export_domain_variables(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the LAB export for the example cohort (see write_domain_variables)."""
+def export_domain_variables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Export the LAB coverage of the example cohort to a CSV file in ``folder`` (by default a scratch folder); its rows."""
     cat = Catalog.open(spark, root)
-    return domain_variables(cat, co.cohort(cat, EXAMPLE_SELECTION), EXPORT_DOMAIN)
+    path = write_domain_variables(cat, co.cohort(cat, EXAMPLE_SELECTION), EXPORT_DOMAIN, folder or scratch_dir(spark, "export"))
+    return ex.read_csv(spark, [path], VARIABLE_COLUMNS)
 
 
-def export_domain_by_age(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the LAB by-age export for the example cohort (see write_domain_by_age)."""
+def export_domain_by_age(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Export the LAB coverage by age band of the example cohort to a CSV file in ``folder`` (by default a scratch folder); its rows."""
     cat = Catalog.open(spark, root)
-    return domain_by_age(cat, co.cohort(cat, EXAMPLE_SELECTION), EXPORT_DOMAIN)
+    path = write_domain_by_age(cat, co.cohort(cat, EXAMPLE_SELECTION), EXPORT_DOMAIN, folder or scratch_dir(spark, "export"))
+    return ex.read_csv(spark, [path], AGE_COLUMNS)
 
 
-def cohort_export_all_domains(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every domain's export for the example cohort (see write_all_domains)."""
+def cohort_export_all_domains(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Export every domain's coverage of the example cohort, a CSV file each, to ``folder`` (by default a scratch folder); all rows."""
     cat = Catalog.open(spark, root)
-    return all_domains(cat, co.cohort(cat, EXAMPLE_SELECTION))
+    written = write_all_domains(cat, co.cohort(cat, EXAMPLE_SELECTION), folder or scratch_dir(spark, "export"))
+    if not written:
+        return spark.createDataFrame([], f"domain_code string, {VARIABLE_COLUMNS}")
+    names = spark.createDataFrame([(d, p.rsplit("/", 1)[1]) for d, p in written.items()], "domain_code string, _name string")
+    rows = ex.read_csv(spark, list(written.values()), VARIABLE_COLUMNS)
+    named = rows.select("*", F.col("_metadata.file_name").alias("_name"))
+    return named.join(F.broadcast(names), "_name").select("domain_code", *rows.columns)
 
 
 def _cohort_sql() -> str:

@@ -1,23 +1,28 @@
 """CSV exports named after domains.
 
-Rows are written by every task in parallel as header-less part files; the
-named file is then assembled by a byte-level concatenation through the
-Hadoop FileSystem API (the header first, then each part in order), so no
-single task ever holds the whole export and any file system Spark can write
-to works.
+An export is one file with a header, so one task writes it, streaming rows
+that the other tasks have aggregated and sorted; exports of several domains
+are written side by side. The finished file is then moved to its name. Only
+the file system's metadata changes in that step: no row passes through
+Spark's driver.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortscope.sources.folders import file_system
 
-#: Values are written as they are, spaces at their ends included.
-_CSV = {"header": False, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Values are written as they are, spaces at their ends included, and line breaks within quotes.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+#: Stands for a null when a file is read, so that a quoted empty text stays one.
+_NULL = "\x00"
 
 
 def export_name(label: str, suffix: str = "") -> str:
@@ -25,62 +30,39 @@ def export_name(label: str, suffix: str = "") -> str:
     return re.sub(r"\s+", "", label) + suffix + ".csv"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _header_line(columns: list[str]) -> bytes:
-    def quote(c: str) -> str:
-        return '"' + c.replace('"', '""') + '"' if re.search(r'[",\r\n]', c) else c
-
-    return (",".join(quote(c) for c in columns) + "\n").encode("utf-8")
-
-
-def merge_parts(spark: SparkSession, parts_dir: str, target: str, columns: list[str]) -> None:
-    """Write ``target`` as the header followed by every part file of
-    ``parts_dir`` in name order."""
-    jvm = spark.sparkContext._jvm
-    src, fs = _fs(spark, parts_dir)
-    parts = sorted(
-        (s.getPath() for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")),
-        key=lambda p: p.getName(),
-    )
-    out_path, out_fs = _fs(spark, target)
-    out_fs.setWriteChecksum(False)
-    out = out_fs.create(out_path, True)
-    try:
-        out.write(bytearray(_header_line(columns)))
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for p in parts:
-            stream = fs.open(p)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
+def _move_part(spark: SparkSession, parts_dir: str, target: str) -> None:
+    """Give the only part file in ``parts_dir`` the name ``target``."""
+    source, fs = file_system(spark, parts_dir)
+    parts = [s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise ValueError(f"{len(parts)} part files for one export")
+    path, _ = file_system(spark, target)
+    if fs.exists(path):
+        raise FileExistsError(target)
+    if fs.getClass().getName().endswith("LocalFileSystem"):
+        fs = fs.getRawFileSystem()  # leaves the checksum file behind
+    if not fs.rename(parts[0], path):
+        raise OSError(f"could not move an export to {target}")
 
 
 def write_csv(df: DataFrame, target: str) -> str:
-    """Write ``df`` as one CSV file with a header at ``target``."""
+    """Write ``df``, in its order, as one CSV file with a header at ``target``, which must be free."""
     spark = df.sparkSession
     parts_dir = f"{target}.parts-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").options(**_CSV).csv(parts_dir)
+    df.coalesce(1).write.mode("errorifexists").options(**_CSV).csv(parts_dir)
     try:
-        merge_parts(spark, parts_dir, target, df.columns)
+        _move_part(spark, parts_dir, target)
     finally:
-        p, fs = _fs(spark, parts_dir)
+        p, fs = file_system(spark, parts_dir)
         fs.delete(p, True)
     return target
 
 
-def write_csv_per_key(df: DataFrame, key: str, names: DataFrame, folder: str) -> list[str]:
-    """One CSV per value of ``key`` in ``folder``; ``names`` maps each key
-    value to its file name (columns: key, file_name). The rows are written
-    once, partitioned by the number of their file, then each partition folder
-    is assembled. Fails if two keys share a file name or a key has none."""
+def write_csv_per_key(df: DataFrame, key: str, names: DataFrame, folder: str, order: Sequence[str] = ()) -> dict[str, str]:
+    """One CSV per value of ``key`` in ``folder``, with rows in ``order``; ``names``
+    maps each key value to its file name (columns: key, file_name). Returns the
+    path of each key value that has rows. Fails if two keys share a file name or
+    a key has none."""
     spark = df.sparkSession
     parts_root = f"{folder.rstrip('/')}/.parts-{uuid.uuid4().hex}"
     wanted = sorted({(r[key], r["file_name"]) for r in names.collect()})
@@ -91,18 +73,23 @@ def write_csv_per_key(df: DataFrame, key: str, names: DataFrame, folder: str) ->
     numbered = df.join(F.broadcast(numbers), df[key] == F.col("_key"), "left").withColumn(
         "_file", F.coalesce("_file", F.raise_error(F.concat(F.lit("no file name for "), F.coalesce(key, F.lit("null")))).cast("int")))
     columns = [c for c in df.columns if c != key]
-    numbered.select(*columns, "_file").write.mode("errorifexists").partitionBy("_file").options(**_CSV).csv(parts_root)
-    written = []
+    numbered.select(*columns, "_file").repartition("_file").sortWithinPartitions("_file", *order).write.mode(
+        "errorifexists").partitionBy("_file").options(**_CSV, maxRecordsPerFile=0).csv(parts_root)
+    written = {}
+    root, fs = file_system(spark, parts_root)
     try:
-        root, fs = _fs(spark, parts_root)
         for part in (s.getPath() for s in fs.listStatus(root) if s.isDirectory()):
-            target = f"{folder.rstrip('/')}/{files[int(part.getName().removeprefix('_file='))]}"
-            merge_parts(spark, part.toString(), target, columns)
-            written.append(target)
+            value, name = wanted[int(part.getName().removeprefix("_file="))]
+            written[value] = f"{folder.rstrip('/')}/{name}"
+            _move_part(spark, part.toString(), written[value])
     finally:
-        p, fs = _fs(spark, parts_root)
-        fs.delete(p, True)
-    return sorted(written)
+        fs.delete(root, True)
+    return written
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of exports, as they were written."""
+    return spark.read.schema(schema).options(**_CSV, multiLine=True, nullValue=_NULL, enforceSchema=False).csv(list(paths))
 
 
 def domain_file_names(domain_defs: DataFrame, suffix: str = "") -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from cohortscope.operators import coverage as cv
 from cohortscope.plans import browse, exports
+from cohortscope.sources.exports import read_csv, write_csv
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -32,39 +33,47 @@ def _read(path):
 
 def test_domain_export_file(spark):
     out = tempfile.mkdtemp(prefix="export-test-")
-    path = exports.write_domain_variables(spark, data_dir("sf0.01"), out)
-    assert os.path.basename(path) == "LaboratoryPanels.csv"
-    rows = _read(path)
-    assert rows[0] == ["study_id", "var_code", "var_label", "n_obs", "n_subj"]
-    expected = exports.export_domain_variables(spark, data_dir("sf0.01")).count()
-    assert len(rows) - 1 == expected
+    found = exports.export_domain_variables(spark, data_dir("sf0.01"), out)
     assert os.listdir(out) == ["LaboratoryPanels.csv"]
+    rows = _read(f"{out}/LaboratoryPanels.csv")
+    assert rows[0] == ["study_id", "var_code", "var_label", "n_obs", "n_subj"]
+    assert sorted([["" if v is None else str(v) for v in r] for r in found.collect()]) == sorted(rows[1:])
+    assert [r[:2] for r in rows[1:]] == sorted(r[:2] for r in rows[1:]) and len(rows) > 2
 
 
 def test_by_age_export_file(spark):
     out = tempfile.mkdtemp(prefix="export-test-")
-    path = exports.write_domain_by_age(spark, data_dir("sf0.01"), out)
-    assert os.path.basename(path) == "LaboratoryPanels_by_age.csv"
-    rows = _read(path)
+    found = exports.export_domain_by_age(spark, data_dir("sf0.01"), out)
+    assert os.listdir(out) == ["LaboratoryPanels_by_age.csv"]
+    rows = _read(f"{out}/LaboratoryPanels_by_age.csv")
     assert rows[0] == ["study_id", "var_code", "var_label", "qual_code", "qual_label", "n_obs", "n_subj"]
-    assert len(rows) - 1 == exports.export_domain_by_age(spark, data_dir("sf0.01")).count()
+    assert len(rows) - 1 == found.count()
 
 
 def test_all_domain_exports(spark):
     out = tempfile.mkdtemp(prefix="export-test-")
-    paths = exports.write_all_domains(spark, data_dir("sf0.01"), out)
-    rows = exports.cohort_export_all_domains(spark, data_dir("sf0.01"))
-    n_domains = rows.select("domain_code").distinct().count()
-    assert len(paths) == n_domains
-    total = sum(len(_read(p)) - 1 for p in paths)
-    assert total == rows.count()
-    for p in paths:
-        assert _read(p)[0] == ["study_id", "var_code", "var_label", "n_obs", "n_subj"]
+    found = exports.cohort_export_all_domains(spark, data_dir("sf0.01"), out)
+    files = os.listdir(out)
+    assert len(files) == found.select("domain_code").distinct().count()
+    assert sum(len(_read(f"{out}/{p}")) - 1 for p in files) == found.count()
+    for p in files:
+        assert _read(f"{out}/{p}")[0] == ["study_id", "var_code", "var_label", "n_obs", "n_subj"]
 
 
-def test_empty_cohort_export_has_header(spark):
-    from cohortscope.sources.exports import write_csv
+def test_export_reads_back_as_written(spark):
+    """Made-up texts: an empty one, a null, quotes, a line break, spaces and a name with a plus."""
+    out = tempfile.mkdtemp(prefix="export-test-")
+    texts = [("a", ""), ("b", None), ("c", 'x,"y"'), ("d", "two\nlines"), ("e", " z ")]
+    df = spark.createDataFrame(texts, "study_id string, label string").orderBy("study_id")
+    path = write_csv(df, f"{out}/A+B.csv")
+    back = read_csv(spark, [path], "study_id string, label string")
+    assert [tuple(r) for r in back.orderBy("study_id").collect()] == texts
+    assert back.select("_metadata.file_name").first()[0] == "A+B.csv"
+    with pytest.raises(FileExistsError):
+        write_csv(df, path)
+
 
+def test_empty_cohort_export_has_header(spark):
     out = tempfile.mkdtemp(prefix="export-test-")
     df = spark.createDataFrame([], "study_id string, n_obs bigint")
     path = write_csv(df, os.path.join(out, "Empty.csv"))
