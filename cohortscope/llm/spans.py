@@ -166,3 +166,18 @@ def inside(bounds: np.ndarray, size: int) -> np.ndarray:
 def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A mask of the ``n`` items that lie in any of the stretches."""
     return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
+
+
+def kept_words(words: Words, gone: np.ndarray) -> list[bytes]:
+    """Each text's words that are not ``gone``, joined by one space."""
+    starts, ends = words.starts[~gone], words.ends[~gone]
+    # each kept word with one byte after it; the one after a text's last word falls away
+    lengths = ends - starts + 1
+    ends = np.cumsum(lengths)
+    at = np.repeat(starts - (ends - lengths), lengths) + np.arange(int(lengths.sum()))
+    text = np.append(words.raw, np.uint8(32))[at]
+    text[ends - 1] = 32
+    text = text.tobytes()
+    removed = np.concatenate([[0], np.cumsum(gone)])[words.bounds]
+    cuts = np.concatenate([[0], ends])[words.bounds - removed].tolist()
+    return [text[p:max(p, q - 1)] for p, q in zip(cuts[:-1], cuts[1:], strict=True)]
