@@ -53,6 +53,17 @@ def unpacked(table: pa.Table, kinds: dict[str, str]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in kinds.items()]
 
 
+def after_first(key: np.ndarray, owner: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which entries, sorted by key, owner and start, lie at another place than the first with their key.
+
+    Rows that repeat have entries at the same place; none of them is an earlier one."""
+    if not len(key):
+        return np.zeros(0, bool)
+    new = np.append(True, key[1:] != key[:-1])
+    head = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return (owner != owner[head]) | (start != start[head])
+
+
 def merged_spans(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Overlapping and adjoining stretches of one owner, joined; sorted by owner and start."""
     if not len(owner):

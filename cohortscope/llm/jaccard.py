@@ -42,7 +42,7 @@ from cohortscope.llm.exchange import NO_ID, bucket_count, packed, unpacked, with
 from cohortscope.llm.spans import (
     WORD_BYTES, Hasher, Words, chunks, inside, lower_ascii, mix, return_freed_memory, text_bytes,
 )
-from cohortscope.llm.tables import stored
+from cohortscope.llm.tables import passing_tables, stored
 from cohortscope.llm.tokens import binaries
 
 _BAND_RATIO = 1.3
@@ -363,26 +363,33 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     empty and blank texts have no shingles and link with nothing. Rows that
     share a ``doc_id`` should not differ.
     """
+    with passing_tables(docs.sparkSession) as keep:
+        return stored(_components(docs, size, percent, keep), "groups")
+
+
+def _components(docs: DataFrame, size: int, percent: int, keep) -> DataFrame:
     buckets = bucket_count(docs)
-    sets = stored(_described(docs, size, percent), "shingle-sets")
+    sets = keep(_described(docs, size, percent), "shingle-sets")
     same = ["n_shingles", "set_1", "set_2"]
-    classes = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("_id").alias("first")), "set-classes")
+    classes = keep(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("_id").alias("first")), "set-classes")
     firsts = sets.join(classes.select(F.col("first").alias("_id")), "_id", "left_semi")
-    shared = stored(_shared_keys(firsts, buckets), "shared-keys")
-    groups = max(12, shared.count() // BUCKET_ENTRIES)
-    lists = shared.groupBy(F.pmod(F.shiftright("key", 1), F.lit(groups)).alias("bucket"), "_id").agg(F.collect_list("key").alias("keys"))
-    entries = stored(lists.join(sets.select("_id", "n_shingles", "bitmap"), "_id"), "index-entries")
+    with passing_tables(docs.sparkSession) as briefly:
+        shared = briefly(_shared_keys(firsts, buckets), "shared-keys")
+        groups = max(12, shared.count() // BUCKET_ENTRIES)
+        lists = shared.groupBy(F.pmod(F.shiftright("key", 1), F.lit(groups)).alias("bucket"), "_id").agg(
+            F.collect_list("key").alias("keys"))
+        entries = keep(lists.join(sets.select("_id", "n_shingles", "bitmap"), "_id"), "index-entries")
 
     alone = entries.withColumn("component", F.col("_id"))
 
-    def links_of(entries: DataFrame, stars: bool) -> DataFrame:
-        pairs = stored(_candidates(entries, percent, stars), "candidates")
-        return stored(_similar(pairs, docs, size, percent), "similar")
+    def links_of(entries: DataFrame, name: str, stars: bool) -> DataFrame:
+        pairs = keep(_candidates(entries, percent, stars), f"candidates-{name}")
+        return keep(_similar(pairs, docs, size, percent), f"similar-{name}")
 
-    links = links_of(alone, stars=True)
+    links = links_of(alone, "stars", stars=True)
     joined = components(links).withColumnRenamed("node", "_id")
     labelled = entries.join(joined, "_id", "left").withColumn("component", F.coalesce("component", "_id"))
-    joined = components(links.unionByName(links_of(labelled, stars=False))).withColumnRenamed("node", "first")
+    joined = components(links.unionByName(links_of(labelled, "rest", stars=False))).withColumnRenamed("node", "first")
 
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("_id"))
     members = classes.join(joined, "first", "left")

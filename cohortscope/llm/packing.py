@@ -110,7 +110,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096,
                      batch.column("n_tokens").take(pa.array(of)), parts.field("sequence_id"), parts.field("offset")],
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return queued.join(plan, "_row").select("doc_id", "ids", "n_tokens", "pieces").mapInArrow(
+    # the same join at every size: a broadcast plan would fail where it has outgrown memory
+    return queued.join(plan.hint("merge"), "_row").select("doc_id", "ids", "n_tokens", "pieces").mapInArrow(
         cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids binary, "
         "doc_tokens long, sequence_id long, offset long")
 

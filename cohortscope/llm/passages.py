@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.llm.exchange import (
-    bucket_count, gathered, packed, span_rows, spans_of, unpacked, with_id,
+    after_first, bucket_count, gathered, packed, span_rows, spans_of, unpacked, with_id,
 )
-from cohortscope.llm.spans import WORD_BYTES, Hasher, Words, chunks, covered, inside, mix, text_bytes
-from cohortscope.llm.tables import stored
+from cohortscope.llm.spans import WORD_BYTES, Hasher, Words, chunks, covered, inside, kept_words, mix, text_bytes
+from cohortscope.llm.tables import passing_tables, stored
 from cohortscope.llm.tokens import binaries
 
 #: Bytes of text compared within a worker before anything is sent.
@@ -148,10 +148,10 @@ def _later_windows(found: DataFrame, block: int, buckets: int) -> DataFrame:
                 keys = hasher.windows(size)[starts]
                 checks = Hasher(mix(words + np.uint64(1))).windows(size)[starts].astype(np.uint32)
                 row = np.searchsorted(firsts, starts, "right") - 1
-                place = np.lexsort((starts, ids[i + row]))
-                later = np.zeros(len(starts), bool)
-                later[place] = pd.Series(keys[place]).duplicated().to_numpy()
                 owner, position = ids[i + row], starts - firsts[row]
+                order = np.lexsort((position, owner, keys))
+                later = np.zeros(len(starts), bool)
+                later[order] = after_first(keys[order], owner[order], position[order])
                 sent = ~later
                 yield packed((keys[sent] % np.uint64(buckets)).astype(np.int64), {
                     "id": owner[sent], "key": keys[sent], "check": checks[sent],
@@ -170,8 +170,7 @@ def _later_windows(found: DataFrame, block: int, buckets: int) -> DataFrame:
             return pa.table([pa.array(unpacked(table, {"id": "<i8"})[0]), table.column("spans")], names)
         ids, keys, checks, starts = unpacked(table, {"id": "<i8", "key": "<u8", "check": "<u4", "start": "<u4"})
         order = np.lexsort((starts, ids, checks, keys))
-        same = (keys[order][1:] == keys[order][:-1]) & (checks[order][1:] == checks[order][:-1])
-        later = order[1:][same]
+        later = order[after_first(keys[order] ^ mix(checks[order].astype(np.uint64)), ids[order], starts[order])]
         starts = starts[later].astype(np.int64)
         return pa.table(span_rows(ids[later], starts, starts + size), names)
 
@@ -189,11 +188,12 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 2 or window % 2:
         raise ValueError("window must be an even number of words")
     block = window // 2
-    hits = stored(_block_hits(docs, block, bucket_count(docs)), "block-hits")
-    found = with_id(docs).join(gathered(hits, ["hits", "spans"]), "_id")
-    repeated = (hits.agg(F.sum(F.octet_length("hits"))).first()[0] or 0) // KEY_BYTES
-    later = _later_windows(found, block, max(12, repeated // BUCKET_WINDOWS))
-    return gathered(stored(later, "later-windows"), ["spans"])
+    with passing_tables(docs.sparkSession) as keep:
+        hits = keep(_block_hits(docs, block, bucket_count(docs)), "block-hits")
+        found = with_id(docs).join(gathered(hits, ["hits", "spans"]), "_id")
+        repeated = (hits.agg(F.sum(F.octet_length("hits"))).first()[0] or 0) // KEY_BYTES
+        later = stored(_later_windows(found, block, max(12, repeated // BUCKET_WINDOWS)), "later-windows")
+    return gathered(later, ["spans"])
 
 
 def remove_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -201,7 +201,7 @@ def remove_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Words lie between ASCII white space. A null text has no words. Windows
     are judged on the texts as given, not on what is left. Rows that share a
-    ``doc_id`` count as one document.
+    ``doc_id`` count as one document: a row given twice stays twice.
     """
     schema = "doc_id long, n_words long, n_removed long, kept string"
     return _kept(docs, window, schema, lambda kept: kept.decode())
@@ -229,16 +229,7 @@ def _kept(docs: DataFrame, window: int, schema: str, result) -> DataFrame:
                 removed = np.concatenate([[0], np.cumsum(out)])[words.bounds]
                 total.append(np.diff(words.bounds))
                 gone.append(np.diff(removed))
-                # each kept word with one space after it, then the space after a text's last word falls away
-                starts, ends = words.starts[~out], words.ends[~out]
-                lengths = ends - starts + 1
-                ends = np.cumsum(lengths)
-                at = np.repeat(starts - (ends - lengths), lengths) + np.arange(int(lengths.sum()))
-                text = np.append(part, np.uint8(32))[at]
-                text[ends - 1] = 32
-                text = text.tobytes()
-                cuts = np.concatenate([[0], ends])[words.bounds - removed].tolist()
-                kept += [result(text[p:max(p, q - 1)]) for p, q in zip(cuts[:-1], cuts[1:], strict=True)]
+                kept += map(result, kept_words(words, out))
             if kept:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(np.concatenate(total)), pa.array(np.concatenate(gone)),

@@ -21,16 +21,15 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.llm.exchange import (
-    bucket_count, gathered, merged_spans, packed, span_rows, spans_of, unpacked, with_id,
+    after_first, bucket_count, gathered, merged_spans, packed, span_rows, spans_of, unpacked, with_id,
 )
-from cohortscope.llm.spans import Hasher, chunks, covered, inside, text_bytes
-from cohortscope.llm.tables import stored
+from cohortscope.llm.spans import Hasher, chunks, covered, inside, mix, text_bytes
+from cohortscope.llm.tables import passing_tables, stored
 from cohortscope.llm.tokens import binaries
 
 ANCHOR = 32
@@ -86,9 +85,9 @@ def _compare_regions(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             owner, first, size, anchor, whole = (np.concatenate(x) for x in zip(*parts, strict=True))
             if not len(owner):
                 continue
-            order = np.lexsort((first, owner))
+            order = np.lexsort((first, owner, whole))
             owner, first, size, anchor, whole = (x[order] for x in (owner, first, size, anchor, whole))
-            later = pd.Series(whole).duplicated().to_numpy()
+            later = after_first(whole, owner, first)
             sent = ~later
             yield packed((anchor[sent] % np.uint64(buckets)).astype(np.int64), {
                 "id": owner[sent], "anchor": anchor[sent], "whole": whole[sent],
@@ -113,7 +112,7 @@ def _compare_regions(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         order = np.lexsort((first, ids, whole, anchor))
         ids, anchor, whole, first, size = (x[order] for x in (ids, anchor, whole, first, size))
         same = np.append(False, anchor[1:] == anchor[:-1])
-        later = same & np.append(False, whole[1:] == whole[:-1])
+        later = after_first(mix(anchor) ^ whole, ids, first)
         # an anchor of several different regions leaves the first of each open
         group = np.cumsum(~same) - 1
         unsettled = ~later & (np.bincount(group, weights=~later)[group] > 1)
@@ -203,7 +202,8 @@ def _sorted_repeats(found: DataFrame, window: int) -> DataFrame:
         order, same = suffix_order(rows.view(">u8").astype(np.uint64))
         group = np.cumsum(~same) - 1
         rank = np.empty(len(texts), np.int64)
-        rank[np.lexsort((first, ids))] = np.arange(len(texts))
+        by_place = np.lexsort((first, ids))
+        rank[by_place] = np.cumsum(np.append(False, (np.diff(ids[by_place]) != 0) | (np.diff(first[by_place]) != 0))[:len(texts)])
         place = rank[region[order]]
         firsts = np.flatnonzero(~same)
         later = order[place > np.minimum.reduceat(place, firsts)[group]] if len(firsts) else order
@@ -250,10 +250,11 @@ def repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     """
     if window <= ANCHOR:
         raise ValueError(f"window must be over {ANCHOR} bytes")
-    told = stored(_compare_regions(docs, window, bucket_count(docs)), "regions")
-    unsure = told.where(F.octet_length("open") > 0)
-    edges = _sorted_repeats(stored(_open_regions(docs, gathered(unsure, ["open"]), window), "open-regions"), window)
-    repeats = told.where(F.octet_length("spans") > 0).select("_id", "spans").unionByName(stored(edges, "edges"))
+    with passing_tables(docs.sparkSession) as keep:
+        told = keep(_compare_regions(docs, window, bucket_count(docs)), "regions")
+        unsure = told.where(F.octet_length("open") > 0)
+        edges = _sorted_repeats(keep(_open_regions(docs, gathered(unsure, ["open"]), window), "open-regions"), window)
+        repeats = stored(told.where(F.octet_length("spans") > 0).select("_id", "spans").unionByName(edges), "repeats")
     return gathered(repeats, ["spans"])
 
 
@@ -262,7 +263,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
 
     Texts are handled as UTF-8; a cut may fall within a character, so
     ``kept`` is binary. A null text is empty. Strings are judged on the texts
-    as given. Rows that share a ``doc_id`` count as one document.
+    as given. Rows that share a ``doc_id`` count as one document: a row given
+    twice stays twice.
     """
     return _kept(docs, window, "kept binary", bytes)
 

@@ -72,12 +72,15 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
     The edit replaces the last quarter of a text by as much of the beginning
     of the next one's, in order of ``doc_id`` and back to the first from the
-    last. A null text is empty; an only document follows itself.
+    last. A null text is empty; an only document follows itself. Rows that
+    share a ``doc_id`` are one document, with the first of their texts in
+    order, and each has its row in the result.
 
     Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next.
     """
-    texts = with_id(docs).select("_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_id(docs)
+    texts = rows.groupBy("_id").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
     placed = stored(running_totals(texts.select("_id", F.length("text").cast("long").alias("n_chars")),
                                    ["_id"], {"place": F.lit(1)}), "order")
     n = placed.count()
@@ -94,7 +97,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         smallest("own").alias("own"), smallest("changed").alias("changed")), "fingerprints")
     after = follows.select(F.col("_id").alias("_to"), F.col("next_id").alias("_id")).join(
         prints.select("_id", F.col("own").alias("after")), "_id").select(F.col("_to").alias("_id"), "after")
-    return prints.join(after, "_id").select(
+    return rows.select("_id").join(prints, "_id").join(after, "_id").select(
         F.nullif("_id", F.lit(NO_ID)).alias("doc_id"), "n_chars", "edited_sha256", as_text("own").alias("fingerprint"),
         as_text("changed").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
         likeness("own", "after").alias("near_next"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortscope.session import scratch_dir
+from cohortscope.sources.folders import file_system
 
 #: Shuffle files go as soon as their query ends; few texts share an Arrow batch, as they can be long.
 _SETTINGS = {
@@ -31,17 +32,33 @@ def corpus_settings(spark: SparkSession):
             spark.conf.set(k, v)
 
 
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    with corpus_settings(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet in the shared scratch folder, and read back.
 
     Later steps read the table instead of repeating what led to it, also
     after executors are lost.
     """
-    spark = df.sparkSession
-    path = f"{scratch_dir(spark, name)}/table"
-    with corpus_settings(spark):
-        df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, f"{scratch_dir(df.sparkSession, name)}/table")
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """As :func:`stored`, for tables that only the steps inside the block need.
+
+    They go when it ends, so what is made from them must be stored before.
+    """
+    folder = scratch_dir(spark, "passing")
+    try:
+        yield lambda df, name: _written(df, f"{folder}/{name}")
+    finally:
+        path, fs = file_system(spark, folder)
+        fs.delete(path, True)
 
 
 def running_totals(df: DataFrame, order: Sequence[str], totals: dict[str, Column],

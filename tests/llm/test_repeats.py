@@ -9,6 +9,7 @@ import pytest
 from cohortscope.llm.jaccard import index_keys, near_duplicates, one_of_each
 from cohortscope.llm.passages import passage_digest, remove_passages
 from cohortscope.llm.suffixes import remove_repeated_bytes, suffix_digest
+from cohortscope.llm.syncmers import edited_fingerprints
 
 from .texts import corpus, frame
 
@@ -106,3 +107,15 @@ def test_empty_and_null_rows(spark):
     odd = frame(spark, [(None, "a b c " * 20), (None, None), (3, "a b c " * 20)], extra=False)
     for job in (remove_passages, remove_repeated_bytes, near_duplicates):
         assert {r.doc_id for r in job(odd).collect()} == {None, 3}
+
+
+def test_rows_given_twice_keep_their_text(spark):
+    """A repeated row is the same document, not an earlier one; its copy under another id goes."""
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = frame(spark, [(1, text), (1, text), (2, text), (3, "other words"), (3, "other words")], extra=False)
+    for job, size in ((remove_passages, 60), (remove_repeated_bytes, len(text))):
+        got = sorted((r.doc_id, r.n_removed) for r in job(docs).collect())
+        assert got == [(1, 0), (1, 0), (2, size), (3, 0), (3, 0)], job.__name__
+    found = edited_fingerprints(docs).collect()
+    assert sorted(r.doc_id for r in found) == [1, 1, 2, 3, 3] and len({r for r in found if r.doc_id == 1}) == 1
+    assert sorted(r.doc_id for r in near_duplicates(docs).where("component_id = 1").collect()) == [1, 1, 2]
