@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are like those labelled toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
     scored = score_toxicity(docs, learn(docs, labels))
-    return stored(scored.where(F.col("score") < TOXIC).select(*docs.columns), "not-toxic")
+    return scored.where(F.col("score") < TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
