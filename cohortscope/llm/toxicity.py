@@ -3,7 +3,9 @@
 Texts are TF-IDF vectors over the terms that tell toxic examples from others.
 A term is a word or how it begins, so that inflected forms count together.
 To choose terms, occurrences count once per pair of neighbouring words:
-copies of one toxic text don't make all of its words suspicious.
+copies of one toxic text don't make all of its words suspicious. A text
+without such a term has one term, all of its words in a row: a copy of a toxic
+example is found whatever its words are.
 
 The examples form an inverted index in blocks, with each term's largest
 weight per block. Blocks are scored in order of the best cosine they could
@@ -30,8 +32,10 @@ MAX_EXAMPLES = 5000
 MAX_TERMS = 20_000
 #: Chi-square from which a term is telling; chance reaches it for one term in about fifty million.
 TELLING = 30.0
-#: Bytes of a word's beginning.
-STEM = 5
+#: Chi-square, counting texts, from which a term's neighbouring words are looked at.
+SUSPECT = 10.0
+#: Bytes of a word's beginnings.
+STEMS = (4, 5, 6, 7, 8)
 #: Neighbours that vote, and all that are as near as the last of them.
 NEIGHBOURS = 15
 #: Votes, at full similarity, that the rate among texts without telling terms counts for.
@@ -39,30 +43,42 @@ PRIOR = 0.5
 BLOCK = 128
 
 
-def _terms(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word and word beginning: text, term and a hash of the words around it."""
+def _terms(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every word and word beginning (text, term and a hash of the words around it), and each text as one term."""
     words = Words(lower_ascii(raw), bounds, PLAIN_WORD_BYTES)
     hasher = Hasher.of_bytes(words.raw)
     whole = hasher(words.starts, words.ends)
-    stem = hasher(words.starts, np.minimum(words.ends, words.starts + STEM)) + np.uint64(1)
-    row = words.owner()
     around = np.concatenate([[np.uint64(0)], whole, [np.uint64(0)]])
     around = mix(around[:-2] * np.uint64(3) + around[2:]) if len(whole) else whole
-    return np.tile(row, 2), np.concatenate([whole, stem]), np.tile(around, 2)
+    row, size = words.owner(), words.ends - words.starts
+    rows, terms, places = [row], [whole], [around]
+    for k, stem in enumerate(STEMS, 1):
+        longer = size > stem
+        start = words.starts[longer]
+        rows.append(row[longer])
+        terms.append(hasher(start, start + stem) + np.uint64(k))
+        places.append(around[longer])
+    texts = Hasher(whole)(words.bounds[:-1], words.bounds[1:]) + np.uint64(len(STEMS) + 1)
+    return np.concatenate(rows), np.concatenate(terms), np.concatenate(places), texts
 
 
 class Examples:
-    """The inverted index of the labelled examples."""
+    """The inverted index of the labelled examples; ``texts`` are toxic ones that have none of the ``terms``, each as one term."""
 
-    def __init__(self, terms: np.ndarray, idf: np.ndarray):
-        order = np.argsort(terms)
-        self._index, self._idf = pd.Index(terms[order]), idf[order]
+    def __init__(self, terms: np.ndarray, idf: np.ndarray, texts: np.ndarray):
+        self._index, self._idf = pd.Index(terms), np.concatenate([idf, np.ones(len(texts))])
+        self._texts = pd.Index(texts)
 
     def vectors(self, raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse unit vectors of texts: text, term number and weight, sorted."""
-        row, term, _ = _terms(raw, bounds)
+        row, term, _, texts = _terms(raw, bounds)
         at = self._index.get_indexer(term)
         row, at = row[at >= 0], at[at >= 0]
+        plain = np.ones(len(texts), bool)
+        plain[row] = False
+        copy = self._texts.get_indexer(texts)
+        plain = np.flatnonzero(plain & (copy >= 0))
+        row, at = np.concatenate([row, plain]), np.concatenate([at, len(self._index) + copy[plain]])
         cells, count = np.unique(row * len(self._idf) + at, return_counts=True)
         row, at = np.divmod(cells, max(1, len(self._idf)))
         weight = (1 + np.log(count)) * self._idf[at]
@@ -86,8 +102,9 @@ class Examples:
         order = np.lexsort((row, term))
         self._row, self._weight = row[order], weight[order]
         self._bounds = np.searchsorted(term[order], np.arange(len(self._idf) + 1))
-        self._top = np.zeros((len(self._idf), -(-len(some) // BLOCK)))
-        np.maximum.at(self._top, (term, row // BLOCK), weight)
+        self._top = np.zeros((len(self._idf), -(-len(some) // BLOCK)), np.float32)
+        # rounded up: a bound may not be below the weight
+        np.maximum.at(self._top, (term, row // BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
 
     def totals(self, clean: int, toxic: int) -> None:
         self._totals = np.array([clean, toxic], float)
@@ -127,6 +144,16 @@ class Examples:
         return float(min(1.0, max(0.0, score))), self.ids[found[:3]].tolist()
 
 
+def _telling(uses: DataFrame, total: int, toxic: int, least: float) -> DataFrame:
+    """Terms that toxic texts use more often than others, by chi-square; at most MAX_TERMS, the most telling first.
+
+    ``uses`` has each term's uses ``n`` and those in toxic texts, ``bad``."""
+    rate = toxic / total if total else 0.0
+    chi = (F.col("bad") - F.col("n") * rate) ** 2 / (F.col("n") * (rate * (1 - rate) or 1.0))
+    known = uses.withColumn("chi", chi).where((F.col("bad") >= 3) & (F.col("bad") > F.col("n") * rate))
+    return known.where(F.col("chi") >= least).orderBy(F.desc("chi"), "term").limit(MAX_TERMS)
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> Examples:
     """An index of labelled examples; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
@@ -141,25 +168,49 @@ def learn(docs: DataFrame, labels: DataFrame) -> Examples:
     sample = F.broadcast(some[0].unionByName(some[1]))  # at most 2 * MAX_EXAMPLES pairs of numbers
     texts = docs.select("doc_id", "text").where("text is not null").join(sample, "doc_id")
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, bounds = text_bytes(batch.column("text"))
+            toxic = batch.column("toxic").to_numpy()
+            for i, j in chunks(bounds):
+                row, term, _, _ = _terms(raw[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
+                used = pd.DataFrame({"term": term.view(np.int64), "row": row}).drop_duplicates()
+                used["bad"] = toxic[i + used["row"].to_numpy()]
+                found = used.groupby("term")["bad"].agg(["size", "sum"]).reset_index()
+                yield pa.RecordBatch.from_arrays([pa.array(found[c].to_numpy(np.int64)) for c in found], ["term", "n", "bad"])
+
+    n_texts, n_toxic = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    in_texts = texts.mapInArrow(counted, "term long, n long, bad long").groupBy("term").agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    suspects = _telling(in_texts, n_texts, n_toxic, SUSPECT).select("term").toPandas()["term"].to_numpy(np.int64)
+
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        looked_at = pd.Index(suspects.view(np.uint64))
         for batch in batches:
             raw, bounds = text_bytes(batch.column("text"))
             toxic = batch.column("toxic").to_numpy()
             for i, j in chunks(bounds):
-                row, term, around = _terms(raw[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
+                row, term, around, _ = _terms(raw[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
+                seen = looked_at.get_indexer(term) >= 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(term.view(np.int64)), pa.array(around.view(np.int64)), pa.array(toxic[i + row])],
+                    [pa.array(term[seen].view(np.int64)), pa.array(around[seen].view(np.int64)), pa.array(toxic[i + row[seen]])],
                     ["term", "around", "toxic"])
 
     seen = texts.mapInArrow(occurrences, "term long, around long, toxic long").distinct()
-    uses = seen.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).where("bad >= 3")
-    all_uses = seen.groupBy("toxic").agg(F.count("*").alias("n")).collect()
-    total, bad = sum(r.n for r in all_uses), sum(r.n for r in all_uses if r.toxic)
-    rate = bad / total if total else 0.0
-    chi = (F.col("bad") - F.col("n") * rate) ** 2 / (F.col("n") * (rate * (1 - rate) or 1.0))
-    picked = uses.withColumn("chi", chi).where((F.col("chi") >= TELLING) & (F.col("bad") > F.col("n") * rate))
-    picked = picked.orderBy(F.desc("chi"), "term").limit(MAX_TERMS).toPandas()
-    examples = Examples(picked["term"].to_numpy(np.int64).view(np.uint64), np.log(1 + total / picked["n"].to_numpy(float)))
+    uses = seen.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
+    picked = _telling(uses, n_texts, n_toxic, TELLING).toPandas()
+    terms = picked["term"].to_numpy(np.int64).view(np.uint64)
+    idf = np.log(1 + n_texts / picked["n"].to_numpy(float))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(terms)
+        for batch in batches:
+            row, term, _, one = _terms(*text_bytes(batch.column("text")))
+            plain = np.setdiff1d(np.arange(len(one)), row[known.get_indexer(term) >= 0])
+            yield pa.RecordBatch.from_arrays([pa.array(one[plain].view(np.int64))], ["term"])
+
+    copies = texts.where("toxic = 1").mapInArrow(whole, "term long").distinct().toPandas()["term"]  # at most MAX_EXAMPLES
+    examples = Examples(terms, idf, np.sort(copies.to_numpy(np.int64)).view(np.uint64))
     examples.totals(counts.get(0, 0), counts.get(1, 0))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +233,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Examples:
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) added.
 
-    A text without telling terms, also a null or empty one, gets the rate of
-    such texts among the examples and no evidence. Columns of ``docs`` that
+    A text without telling terms that is no copy of a toxic example, also a
+    null or empty one, gets the rate of such texts among the examples and no
+    evidence. Columns of ``docs`` that
     have one of the new names are replaced.
     """
     kept = docs.drop("score", "evidence")

@@ -3,13 +3,16 @@
 import re
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyspark
 
 import cohortscope.llm.contamination as contamination
 from cohortscope.llm import licences
 from cohortscope.llm.licences import file_licences
+from cohortscope.llm.spans import text_bytes
 from cohortscope.llm.syncmers import anchors, edited_fingerprints
-from cohortscope.llm.toxicity import learn, score_toxicity
+from cohortscope.llm.toxicity import NEIGHBOURS, Examples, _terms, learn, score_toxicity
 from cohortscope.llm.urls import Rule, judge, train
 
 from .texts import corpus, frame
@@ -58,6 +61,37 @@ def test_toxicity(spark):
     assert {r.score for r in unlabelled.collect()} == {0.0}
 
 
+def test_copies_of_examples_are_found_whatever_their_words(spark):
+    """A toxic example whose words no other text has; made-up words."""
+    rows = [(k, f"w{k % 13} w{k % 37} {'moron' if k % 4 == 0 else 'friend'} w{k % 31} w{k % 5}") for k in range(200)]
+    rows += [(500, "Quite unheard of words"), (501, "quite  UNHEARD of words"), (502, "quite unheard words"), (503, "of words")]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)] + [(500, 1)], "doc_id long, toxic int")
+    docs = frame(spark, rows)
+    found = {r.doc_id: r for r in score_toxicity(docs, learn(docs, labels)).where("doc_id >= 500").collect()}
+    assert found[501].score >= 0.3 and found[501].evidence == [500]
+    assert found[502].score < 0.3 and found[502].evidence == [] == found[503].evidence
+
+
+def test_nearest_examples_equal_a_full_scan():
+    rng = np.random.default_rng(1)
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(rng.choice(words, rng.integers(1, 25))) for _ in range(1500)]
+    terms = np.unique(_terms(*text_bytes(pa.array(texts)))[1])
+    index = Examples(terms, rng.uniform(1, 5, len(terms)), np.zeros(0, np.uint64))
+    index.totals(750, 750)
+    row, term, weight = index.vectors(*text_bytes(pa.array(texts)))
+    index.fill(row, term, weight, np.arange(1500), np.arange(1500) % 2)
+    dense = np.zeros((1500, len(terms)))
+    dense[row, term] = weight
+    for k in range(0, 1500, 50):
+        mine = row == k
+        places, cosines = index.nearest(term[mine], weight[mine])
+        every = dense @ dense[k]
+        last = np.sort(every)[-NEIGHBOURS]
+        assert set(index.ids[places].tolist()) == set(np.flatnonzero(every >= last - 1e-9).tolist())
+        assert np.allclose(cosines, every[index.ids[places]])
+
+
 def test_urls(spark):
     labelled = spark.createDataFrame(
         [(f"https://{h}.example/{k}", b) for k in range(5) for h, b in (("casino-luck", True), ("daily-news", False))],
