@@ -34,6 +34,8 @@ MAX_TERMS = 20_000
 TELLING = 30.0
 #: Chi-square, counting texts, from which a term's neighbouring words are looked at.
 SUSPECT = 10.0
+#: Odds of a telling term's uses to be in toxic texts, against those of all words.
+LIFT = 3.0
 #: Bytes of a word's beginnings.
 STEMS = (4, 5, 6, 7, 8)
 #: Neighbours that vote, and all that are as near as the last of them.
@@ -41,6 +43,10 @@ NEIGHBOURS = 15
 #: Votes, at full similarity, that the rate among texts without telling terms counts for.
 PRIOR = 0.5
 BLOCK = 128
+#: Entries of the index that are scored at once rather than block by block.
+FEW_ENTRIES = 20_000
+#: Scores that a worker remembers: many texts have the same few telling terms.
+REMEMBERED = 100_000
 
 
 def _terms(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -115,7 +121,8 @@ class Examples:
         blocks = np.argsort(-bound, kind="stable")
         blocks = blocks[bound[blocks] > 0]
         best, scores = np.zeros(0, np.int64), np.zeros(0)
-        done, size = 0, 4
+        few = (self._bounds[term + 1] - self._bounds[term]).sum() <= FEW_ENTRIES
+        done, size = 0, len(blocks) if few else 4
         while done < len(blocks):
             if len(scores) >= NEIGHBOURS:
                 least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS]
@@ -126,7 +133,7 @@ class Examples:
             total = np.zeros(len(self.ids))
             for t, w in zip(term.tolist(), weight.tolist(), strict=True):
                 rows = self._row[self._bounds[t]:self._bounds[t + 1]]
-                mine = chosen[rows // BLOCK]
+                mine = slice(None) if size == len(blocks) else chosen[rows // BLOCK]
                 total[rows[mine]] += w * self._weight[self._bounds[t]:self._bounds[t + 1]][mine]
             new = np.flatnonzero(total)
             best, scores = np.concatenate([best, new]), np.concatenate([scores, total[new]])
@@ -150,7 +157,8 @@ def _telling(uses: DataFrame, total: int, toxic: int, least: float) -> DataFrame
     ``uses`` has each term's uses ``n`` and those in toxic texts, ``bad``."""
     rate = toxic / total if total else 0.0
     chi = (F.col("bad") - F.col("n") * rate) ** 2 / (F.col("n") * (rate * (1 - rate) or 1.0))
-    known = uses.withColumn("chi", chi).where((F.col("bad") >= 3) & (F.col("bad") > F.col("n") * rate))
+    lifted = F.col("bad") * (1 - rate) >= LIFT * rate * (F.col("n") - F.col("bad"))
+    known = uses.withColumn("chi", chi).where((F.col("bad") >= 3) & lifted)
     return known.where(F.col("chi") >= least).orderBy(F.desc("chi"), "term").limit(MAX_TERMS)
 
 
@@ -243,14 +251,20 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     text = inner[kept.columns.index("text")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, tuple[float, list[int]]] = {}
         for batch in batches:
             raw, bounds = text_bytes(batch.column(text))
             scores, evidence = np.full(batch.num_rows, examples.base), [[] for _ in range(batch.num_rows)]
+            if len(known) > REMEMBERED:
+                known.clear()
             for i, j in chunks(bounds):
                 row, term, weight = examples.vectors(raw[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
                 firsts = np.flatnonzero(np.diff(row, prepend=-1))
                 for a, z in zip(firsts.tolist(), [*firsts[1:].tolist(), len(row)], strict=False):
-                    scores[i + row[a]], evidence[i + row[a]] = examples.score(term[a:z], weight[a:z])
+                    key = term[a:z].tobytes() + weight[a:z].tobytes()
+                    if key not in known:
+                        known[key] = examples.score(term[a:z], weight[a:z])
+                    scores[i + row[a]], evidence[i + row[a]] = known[key]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in inner], pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))],
                 [*inner, "score", "evidence"])
