@@ -50,7 +50,7 @@ def _extends(name: Column, base: Column) -> Column:
     return (
         F.startswith(name, base)
         & (F.length(name) > F.length(base))
-        & F.substring(name, F.length(base) + 1, 1 << 20).rlike("^\\w+$")
+        & F.substring(name, F.length(base) + 1, F.length(name)).rlike("^\\w+$")
     )
 
 

@@ -126,10 +126,8 @@ def variable_counts(facts: DataFrame, domain_defs: DataFrame, variable_dict: Dat
     return labelled.select("study_id", "domain_code", "var_code", "var_label", "n_obs", "n_subj")
 
 
-def variable_by_qualifier(facts: DataFrame, domain_defs: DataFrame, variable_dict: DataFrame,
-                          qualifier: str = AGE_QUALIFIER) -> DataFrame:
-    """Per (study, measurement domain, variable, qualifier code): the sums of
-    n_obs and n_subj over facts tagged with both; repeated facts count."""
+def qualifier_sums(facts: DataFrame, domain_defs: DataFrame, qualifier: str = AGE_QUALIFIER) -> DataFrame:
+    """:func:`variable_by_qualifier` without the labels."""
     with_q = facts.select(
         "study_id", "n_obs", "n_subj", "codes",
         F.filter("codes", lambda c: c["domain_code"] == qualifier).alias("_q"),
@@ -138,12 +136,19 @@ def variable_by_qualifier(facts: DataFrame, domain_defs: DataFrame, variable_dic
         with_q.select("study_id", "n_obs", "n_subj", "codes", F.explode("_q").alias("_qe"))
         .select("study_id", "n_obs", "n_subj", F.col("_qe.code").alias("qual_code"), F.inline("codes"))
     )
-    agg = (
+    return (
         pairs.join(measurement_domains(domain_defs), "domain_code", "left_semi")
         .groupBy("study_id", "domain_code", F.col("code").alias("var_code"), "qual_code")
         .agg(F.sum("n_obs").alias("n_obs"), F.sum("n_subj").alias("n_subj"))
     )
-    labelled = _with_labels(agg, variable_dict, "var_code", "domain_code", None, "var_label")
+
+
+def variable_by_qualifier(facts: DataFrame, domain_defs: DataFrame, variable_dict: DataFrame,
+                          qualifier: str = AGE_QUALIFIER) -> DataFrame:
+    """Per (study, measurement domain, variable, qualifier code): the sums of
+    n_obs and n_subj over facts tagged with both; repeated facts count."""
+    sums = qualifier_sums(facts, domain_defs, qualifier)
+    labelled = _with_labels(sums, variable_dict, "var_code", "domain_code", None, "var_label")
     labelled = _with_labels(labelled, variable_dict, "qual_code", None, qualifier, "qual_label")
     return labelled.select(
         "study_id", "domain_code", "var_code", "var_label", "qual_code", "qual_label", "n_obs", "n_subj"
@@ -198,11 +203,13 @@ def study_axis(studies: DataFrame) -> DataFrame:
     )
 
 
-def domain_axes(facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
+def domain_axes(facts: DataFrame, domain_defs: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """The 'domain' axis (domains in the facts by label, then code) and one
     axis per domain (its codes, numerically when every code is an
-    integer). Both are bounded by the dictionaries, not by the facts."""
-    codes = facts.select(F.inline("codes")).distinct()
+    integer). Both are bounded by the dictionaries, not by the facts, which
+    are not read where their ``rollup`` is stored."""
+    tagged = facts.select(F.inline("codes")) if rollup is None else rollup
+    codes = tagged.select("domain_code", "code").distinct()
     present = codes.select("domain_code").distinct().join(
         domain_defs.select("domain_code", "label"), "domain_code", "left"
     )
@@ -219,20 +226,23 @@ def domain_axes(facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
     return domain_axis.unionByName(code_axes)
 
 
-def axis_order(studies: DataFrame, facts: DataFrame, domain_defs: DataFrame) -> DataFrame:
+def axis_order(studies: DataFrame, facts: DataFrame, domain_defs: DataFrame,
+               rollup: DataFrame | None = None) -> DataFrame:
     """Positions on the coverage-matrix axes: 'study' (every study by id),
     'domain' and one axis per domain."""
-    return study_axis(studies).unionByName(domain_axes(facts, domain_defs))
+    return study_axis(studies).unionByName(domain_axes(facts, domain_defs, rollup))
 
 
 def age_coverage_matrix(studies: DataFrame, facts: DataFrame, domain_defs: DataFrame,
-                        variable_dict: DataFrame, qualifier: str = AGE_QUALIFIER) -> DataFrame:
+                        variable_dict: DataFrame, qualifier: str = AGE_QUALIFIER,
+                        rollup: DataFrame | None = None) -> DataFrame:
     """The age-band heat map of every domain: cross-study cells with totals,
-    study counts, shares, labels and axis positions."""
-    cells = with_share(cross_study_rollup(variable_by_qualifier(facts, domain_defs, variable_dict, qualifier)))
+    study counts, shares, labels and axis positions. Labels are joined once,
+    to the cells of all studies together."""
+    cells = with_share(cross_study_rollup(qualifier_sums(facts, domain_defs, qualifier)))
     cells = _with_labels(cells, variable_dict, "var_code", "domain_code", None, "var_label")
     cells = _with_labels(cells, variable_dict, "qual_code", None, qualifier, "qual_label")
-    axes = domain_axes(facts, domain_defs)
+    axes = domain_axes(facts, domain_defs, rollup)
     x = axes.where(F.col("axis") == qualifier).select(F.col("item").alias("qual_code"), F.col("pos").alias("x_pos"))
     y = axes.select(F.col("axis").alias("domain_code"), F.col("item").alias("var_code"), F.col("pos").alias("y_pos"))
     return cells.join(x, "qual_code", "left").join(y, ["domain_code", "var_code"], "left").select(

@@ -110,7 +110,7 @@ def domain_totals(spark: SparkSession, root: str) -> DataFrame:
 def cross_study_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Age-band coverage over all studies: summed measures and study counts per variable and age band."""
     cat = Catalog.open(spark, root)
-    return cv.cross_study_rollup(cv.variable_by_qualifier(cat.facts, cat.domain_defs, cat.variable_dict))
+    return cv.cross_study_rollup(cv.qualifier_sums(cat.facts, cat.domain_defs))
 
 
 def coverage_share(spark: SparkSession, root: str) -> DataFrame:
@@ -126,13 +126,13 @@ def matrix_extent(spark: SparkSession, root: str) -> DataFrame:
 def axis_order(spark: SparkSession, root: str) -> DataFrame:
     """Positions on the matrix axes: studies, domains by label, each domain's codes."""
     cat = Catalog.open(spark, root)
-    return cv.axis_order(cat.studies, cat.facts, cat.domain_defs)
+    return cv.axis_order(cat.studies, cat.facts, cat.domain_defs, cat.code_rollup)
 
 
 def age_coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The age-band heat map of every domain: totals, study counts, shares, labels, axis positions."""
     cat = Catalog.open(spark, root)
-    return cv.age_coverage_matrix(cat.studies, cat.facts, cat.domain_defs, cat.variable_dict)
+    return cv.age_coverage_matrix(cat.studies, cat.facts, cat.domain_defs, cat.variable_dict, rollup=cat.code_rollup)
 
 
 def domain_coverage_matrix(spark: SparkSession, root: str) -> DataFrame:

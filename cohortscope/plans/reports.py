@@ -64,7 +64,7 @@ def explorer(cat: Catalog, cohort_ids: DataFrame) -> DataFrame:
     cross-study age-band cells with their shares, and domain totals."""
     facts = co.restrict(cat.facts, cohort_ids, cat.studies)
     vc = variable_coverage(cat, cohort_ids)
-    rollup = cv.cross_study_rollup(cv.variable_by_qualifier(facts, cat.domain_defs, cat.variable_dict))
+    rollup = cv.cross_study_rollup(cv.qualifier_sums(facts, cat.domain_defs))
     share = cv.with_share(rollup)
     totals = cv.domain_totals(vc, cat.domain_defs)
     return (

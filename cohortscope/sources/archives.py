@@ -17,6 +17,7 @@ import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import repeat
 from typing import BinaryIO
 from xml.etree import ElementTree
 
@@ -84,9 +85,29 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def first_sheet_rows(data: bytes) -> tuple[str, list[list[str]]]:
-    """(sheet name, rows) of a workbook's first sheet, every cell as text;
-    missing cells inside a row read as empty text."""
+def _elements(source: BinaryIO, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements called ``tag`` in order. Each leaves the tree after its use,
+    so that a document of any length takes the memory of one element."""
+    above: list[ElementTree.Element] = []
+    for event, element in ElementTree.iterparse(source, ("start", "end")):
+        if event == "start":
+            above.append(element)
+            continue
+        above.pop()
+        if element.tag == tag:
+            yield element
+            if above:
+                above[-1].remove(element)
+
+
+def _text(element: ElementTree.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
+
+
+def first_sheet_rows(data: bytes) -> Iterator[tuple[str, list[str]]]:
+    """(sheet name, cells) of each row of a workbook's first sheet, every cell
+    as text; missing cells inside a row read as empty text. The sheet is read
+    as a stream; only the workbook's table of shared texts is held."""
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
         first = book.find(f"{_MAIN}sheets/{_MAIN}sheet")
@@ -96,33 +117,36 @@ def first_sheet_rows(data: bytes) -> tuple[str, list[list[str]]]:
         sheet_path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in sst.iter(f"{_MAIN}si")]
-        sheet = ElementTree.fromstring(zf.read(sheet_path))
-    rows: list[list[str]] = []
-    for row in sheet.iter(f"{_MAIN}row"):
-        cells: dict[int, str] = {}
-        for i, c in enumerate(row.iter(f"{_MAIN}c")):
-            ref = c.get("r")
-            col = _column_index(ref) if ref else i
-            kind = c.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{_MAIN}t"))
-            else:
-                v = c.find(f"{_MAIN}v")
-                text = "" if v is None or v.text is None else v.text
-                if kind == "s" and text != "":
-                    text = shared[int(text)]
-            cells[col] = text
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i, "") for i in range(width)])
-    return name, rows
-
-
-def _emit(path: str, member: str, rows: Iterable[list[str]]) -> Iterator[pd.DataFrame]:
-    """The rows in batches, so that a large file is never held as rows as a whole."""
-    batch, first, size = [], 0, 0
-    for row in rows:
+            with zf.open("xl/sharedStrings.xml") as texts:
+                shared = [_text(si) for si in _elements(texts, f"{_MAIN}si")]
+        with zf.open(sheet_path) as sheet:
+            for row in _elements(sheet, f"{_MAIN}row"):
+                yield name, _row_cells(row, shared)
+
+
+def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str]:
+    cells: dict[int, str] = {}
+    for i, c in enumerate(row.iter(f"{_MAIN}c")):
+        ref = c.get("r")
+        col = _column_index(ref) if ref else i
+        kind = c.get("t")
+        if kind == "inlineStr":
+            text = _text(c)
+        else:
+            v = c.find(f"{_MAIN}v")
+            text = "" if v is None or v.text is None else v.text
+            if kind == "s" and text != "":
+                text = shared[int(text)]
+        cells[col] = text
+    width = max(cells) + 1 if cells else 0
+    return [cells.get(i, "") for i in range(width)]
+
+
+def _emit(path: str, rows: Iterable[tuple[str, list[str]]]) -> Iterator[pd.DataFrame]:
+    """The rows of one member, each with the member's name, in batches, so
+    that a large file is never held as rows as a whole."""
+    batch, first, size, member = [], 0, 0, ""
+    for member, row in rows:
         batch.append(row)
         size += sum(map(len, row))
         if len(batch) >= BATCH_ROWS or size >= BATCH_CHARS:
@@ -145,20 +169,19 @@ def _scan_zips(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             for member, rows in zip_members(bytes(content)):
-                yield from _emit(path, member, rows)
+                yield from _emit(path, zip(repeat(member), rows))
 
 
 def _scan_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            yield from _emit(path, posixpath.basename(path), csv_rows(partial(io.BytesIO, bytes(content))))
+            yield from _emit(path, zip(repeat(posixpath.basename(path)), csv_rows(partial(io.BytesIO, bytes(content)))))
 
 
 def _scan_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            name, rows = first_sheet_rows(bytes(content))
-            yield from _emit(path, name, rows)
+            yield from _emit(path, first_sheet_rows(bytes(content)))
 
 
 def zip_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
