@@ -7,13 +7,14 @@ Spark shuffles compact byte strings; a bucket is then handled as arrays.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscope.llm.spans import mix
 from cohortscope.llm.tokens import binaries
 
 #: Bytes of text whose entries share a bucket.
@@ -96,6 +97,62 @@ def spans_of(column: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return pairs[:, 0], pairs[:, 1]
 
 
+def _joined(column: pa.ChunkedArray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte strings of a column in the given order, as one array, and where each begins and the last ends."""
+    strings = column.cast(pa.large_binary()).combine_chunks().take(pa.array(order))
+    if not len(strings):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, bounds, data = strings.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[strings.offset:strings.offset + len(strings) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def bundled(found: pa.Table, homes: int) -> pa.Table:
+    """Rows of documents (``_id`` and byte strings), joined into one row for each home."""
+    ids = found.column("_id").to_numpy()
+    home = (mix(ids.view(np.uint64)) % np.uint64(homes)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    home = home[order]
+    firsts = np.flatnonzero(np.diff(home, prepend=-1))
+    cuts = np.append(firsts, len(home))
+    out = {"home": pa.array(home[firsts]), "_id": binaries(ids[order].view(np.uint8), cuts * 8)}
+    for name in found.column_names[1:]:
+        data, bounds = _joined(found.column(name), order)
+        out[name] = binaries(data, bounds[cuts])
+        out[f"{name}_sizes"] = binaries(np.diff(bounds).astype("<i4").view(np.uint8), cuts * 4)
+    return pa.table(out)
+
+
+def unbundled(table: pa.Table, names: Sequence[str]) -> pa.Table:
+    """One row for each document of a home, with all its byte strings of a column joined."""
+    ids = unpacked(table, {"_id": "<i8"})[0]
+    order = np.argsort(ids, kind="stable")
+    documents, firsts = np.unique(ids[order], return_index=True)
+    out = {"_id": pa.array(documents)}
+    for name in names:
+        data, sizes = unpacked(table, {name: "u1", f"{name}_sizes": "<i4"})
+        strings = binaries(data, np.append(0, np.cumsum(sizes, dtype=np.int64)))
+        data, bounds = _joined(pa.chunked_array([strings]), order)
+        out[name] = binaries(data, bounds[np.append(firsts, len(ids))])
+    return pa.table(out)
+
+
+def told_by_document(sent: DataFrame, compare: Callable[[pa.Table], pa.Table], names: Sequence[str],
+                     homes: int) -> DataFrame:
+    """Run ``compare`` on each bucket of ``sent``; one row for each document with what all buckets tell of it.
+
+    ``compare`` gives rows of ``_id`` and byte strings ``names``. A document
+    has entries in many buckets, the more of them the larger the corpus, so
+    buckets don't send a row for each document but one for each of ``homes``
+    groups of documents, where the strings of a document are joined.
+    """
+    columns = ", ".join(f"{c} binary, {c}_sizes binary" for c in names)
+    bundles = sent.groupBy("bucket").applyInArrow(
+        lambda table: bundled(compare(table), homes), f"home long, _id binary, {columns}")
+    return bundles.groupBy("home").applyInArrow(
+        lambda table: unbundled(table, names), "_id long, " + ", ".join(f"{c} binary" for c in names))
+
+
 def gathered(found: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row for each document: the byte strings found for it in any bucket, as lists."""
     return found.groupBy("_id").agg(*[F.collect_list(c).alias(c) for c in names])

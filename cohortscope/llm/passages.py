@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.llm.exchange import (
-    after_first, bucket_count, gathered, packed, span_rows, spans_of, unpacked, with_id,
+    after_first, bucket_count, packed, span_rows, spans_of, told_by_document, unpacked, with_id,
 )
 from cohortscope.llm.spans import WORD_BYTES, Hasher, Words, chunks, covered, inside, kept_words, mix, text_bytes
 from cohortscope.llm.tables import passing_tables, stored
@@ -33,7 +33,7 @@ BATCH_BYTES = 6 << 20
 #: Bytes of a window's key that are sent besides the choice of its bucket.
 KEY_BYTES = 5
 
-#: Whole windows that are compared in one bucket: few buckets, as each tells each document's windows in a row of its own.
+#: Whole windows that are compared in one bucket.
 BUCKET_WINDOWS = 1_500_000
 
 
@@ -116,10 +116,10 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
         return pa.table([pa.array(ids[firsts]), hits, pa.array([b""] * len(firsts), pa.binary())], names)
 
     sent = with_id(docs).mapInArrow(send, "bucket long, id binary, key binary, block binary, spans binary")
-    return sent.groupBy("bucket").applyInArrow(probe, "_id long, hits binary, spans binary")
+    return told_by_document(sent, probe, ["hits", "spans"], buckets)
 
 
-def _later_windows(found: DataFrame, block: int, buckets: int) -> DataFrame:
+def _later_windows(found: DataFrame, block: int, buckets: int, homes: int) -> DataFrame:
     """Extend hits to whole windows; per document the words of those that occur earlier.
 
     Windows are told apart by 96 bits. Within a worker's batch only the first
@@ -137,7 +137,7 @@ def _later_windows(found: DataFrame, block: int, buckets: int) -> DataFrame:
                 hasher = Hasher(words)
                 keys = hasher.windows(block)
                 hit = np.zeros(len(words) + 1, bool)
-                told = b"".join(b"".join(x) for x in batch.column("hits").slice(i, j - i).to_pylist())
+                told = b"".join(batch.column("hits").slice(i, j - i).to_pylist())
                 hit[:len(keys)] = pd.Series(_wide(_short(keys).reshape(-1))).isin(_wide(np.frombuffer(told, np.uint8))).to_numpy()
                 a, z = spans_of(batch.column("spans").slice(i, j - i), firsts)
                 hit[:len(words)] |= covered(len(words), a, z)
@@ -175,7 +175,7 @@ def _later_windows(found: DataFrame, block: int, buckets: int) -> DataFrame:
         return pa.table(span_rows(ids[later], starts, starts + size), names)
 
     sent = found.mapInArrow(send, "bucket long, id binary, key binary, check binary, start binary, spans binary")
-    return sent.groupBy("bucket").applyInArrow(compare, "_id long, spans binary")
+    return told_by_document(sent, compare, ["spans"], homes)
 
 
 def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -189,11 +189,12 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("window must be an even number of words")
     block = window // 2
     with passing_tables(docs.sparkSession) as keep:
-        hits = keep(_block_hits(docs, block, bucket_count(docs)), "block-hits")
-        found = with_id(docs).join(gathered(hits, ["hits", "spans"]), "_id")
+        buckets = bucket_count(docs)
+        hits = keep(_block_hits(docs, block, buckets), "block-hits")
+        found = with_id(docs).join(hits.withColumn("spans", F.array("spans")), "_id")
         repeated = (hits.agg(F.sum(F.octet_length("hits"))).first()[0] or 0) // KEY_BYTES
-        later = stored(_later_windows(found, block, max(12, repeated // BUCKET_WINDOWS)), "later-windows")
-    return gathered(later, ["spans"])
+        later = stored(_later_windows(found, block, max(12, repeated // BUCKET_WINDOWS), buckets), "later-windows")
+    return later.withColumn("spans", F.array("spans"))
 
 
 def remove_passages(docs: DataFrame, window: int = 20) -> DataFrame:

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.llm.exchange import (
-    after_first, bucket_count, gathered, merged_spans, packed, span_rows, spans_of, unpacked, with_id,
+    after_first, bucket_count, gathered, merged_spans, packed, span_rows, spans_of, told_by_document,
+    unpacked, with_id,
 )
 from cohortscope.llm.spans import Hasher, chunks, covered, inside, mix, text_bytes
 from cohortscope.llm.tables import passing_tables, stored
@@ -127,7 +128,7 @@ def _compare_regions(docs: DataFrame, window: int, buckets: int) -> DataFrame:
 
     columns = ("id", "anchor", "whole", "first", "size", "spans")
     sent = with_id(docs).mapInArrow(send, "bucket long, " + ", ".join(f"{c} binary" for c in columns))
-    return sent.groupBy("bucket").applyInArrow(compare, "_id long, spans binary, open binary")
+    return told_by_document(sent, compare, ["spans", "open"], buckets)
 
 
 def _separate_rows(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
@@ -252,8 +253,8 @@ def repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
         raise ValueError(f"window must be over {ANCHOR} bytes")
     with passing_tables(docs.sparkSession) as keep:
         told = keep(_compare_regions(docs, window, bucket_count(docs)), "regions")
-        unsure = told.where(F.octet_length("open") > 0)
-        edges = _sorted_repeats(keep(_open_regions(docs, gathered(unsure, ["open"]), window), "open-regions"), window)
+        unsure = told.where(F.octet_length("open") > 0).select("_id", F.array("open").alias("open"))
+        edges = _sorted_repeats(keep(_open_regions(docs, unsure, window), "open-regions"), window)
         repeats = stored(told.where(F.octet_length("spans") > 0).select("_id", "spans").unionByName(edges), "repeats")
     return gathered(repeats, ["spans"])
 

@@ -4,8 +4,11 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from cohortscope.llm.exchange import bundled, told_by_document
 from cohortscope.llm.jaccard import index_keys, near_duplicates, one_of_each
 from cohortscope.llm.passages import passage_digest, remove_passages
 from cohortscope.llm.suffixes import remove_repeated_bytes, suffix_digest
@@ -50,6 +53,25 @@ def test_bytes(spark):
     assert got == want
 
 
+def test_buckets_tell_of_documents_in_few_rows(spark):
+    """However many buckets know something of a document, what they send doesn't grow by a row for each."""
+    asked = frame(spark, [(k, "") for k in range(40)], extra=False).select(F.col("doc_id").alias("bucket"))
+    sent = asked.withColumn("id", F.lit(b"x"))
+
+    def compare(table):
+        bucket = table.column("bucket")[0].as_py()
+        ids = np.arange(500)
+        return pa.table({"_id": ids, "told": pa.array([bytes([bucket, k % 251]) for k in ids], pa.binary()),
+                         "rest": pa.array([b""] * 500, pa.binary())})
+
+    got = told_by_document(sent, compare, ["told", "rest"], 7).collect()
+    assert sorted(r["_id"] for r in got) == list(range(500))
+    for r in got:
+        pairs = {bytes(r.told[k:k + 2]) for k in range(0, len(r.told), 2)}
+        assert pairs == {bytes([b, r["_id"] % 251]) for b in range(40)} and len(r.told) == 80 and not r.rest
+    assert bundled(compare(pa.table({"bucket": [3]})), 7).num_rows == 7
+
+
 def shingles(text, size):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[p:p + size]) for p in range(max(1, len(words) - size + 1))} if words else set()
