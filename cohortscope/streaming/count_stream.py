@@ -27,7 +27,7 @@ def start(spark: SparkSession, landing_glob: str, domain_defs: DataFrame, out: s
     )
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        files = landed_files(batch).where(F.col("kind") == "counts")
+        files = landed_files(batch).where(F.col("kind") == "counts").persist()
         rows = landed_rows(batch)
         judged = ci.judged_rows(files, rows, domain_defs).persist()
         try:
@@ -40,6 +40,7 @@ def start(spark: SparkSession, landing_glob: str, domain_defs: DataFrame, out: s
             ci.file_status(files, domain_defs).write.mode("overwrite").parquet(batch_path(out, "manifest", batch_id))
         finally:
             judged.unpersist()
+            files.unpersist()
 
     writer = source.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
