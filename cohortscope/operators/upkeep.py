@@ -72,10 +72,15 @@ def repeated_facts(facts: DataFrame) -> DataFrame:
     what the surplus ones add to summed measures.
 
     The sorted, distinct codes are part of the key, so the order of codes and
-    a code given twice make no difference. Counting in each task first keeps a
-    fact repeated a million times from meeting in one."""
-    same = ["study_id", "source_domain", "n_obs", "n_subj"]
-    groups = facts.groupBy(*same, F.sort_array(F.array_distinct("codes")).alias("_codes")).agg(
+    a code given twice make no difference. Nearly all facts are single: hashes,
+    which take little memory, rule most of them out before facts are compared.
+    Counting in each task first keeps a fact repeated a million times from
+    meeting in one."""
+    same = ["study_id", "source_domain", "n_obs", "n_subj", "_codes"]
+    hashed = facts.withColumn("_codes", F.sort_array(F.array_distinct("codes"))).select(
+        "obs_id", *same, F.xxhash64(*same).alias("_hash"))
+    several = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    groups = hashed.join(several, "_hash", "left_semi").groupBy(*same).agg(
         F.min("obs_id").alias("first_obs_id"), F.count(F.lit(1)).alias("n_facts")).where(F.col("n_facts") > 1)
     extra = F.col("n_facts") - 1
     return groups.select("first_obs_id", "study_id", "source_domain", "n_facts",

@@ -200,3 +200,11 @@ def test_labels_that_a_load_drops(spark, stored):
     assert rows(found) == [("FOO", "f1", "First", 0, 0, True), ("FOO", "f1", "first", 1, 1, False)]
     empty = cat.variable_dict.limit(0)
     assert ci.variable_label_conflicts(empty, cat.upload_files, cat.count_rows, cat.domain_defs).count() == 0
+
+
+def test_single_facts_are_ruled_out_by_their_hash(spark):
+    """The first count over all facts keeps a number for each, not its texts and codes."""
+    cat = make(spark, facts=[fact(1, "s", 10, 2, ("FOO", "f")), fact(2, "s", 10, 2, ("FOO", "f")), fact(3, "t", 1, 1)])
+    found = up.repeated_facts(cat.facts)
+    assert rows(found) == [(1, "s", "FOO", 2, 10, 2)]
+    assert "Aggregate [_hash" in found._jdf.queryExecution().optimizedPlan().toString()
