@@ -258,7 +258,7 @@ def delete_studies(cat: Catalog, gone: DataFrame, store: str) -> Catalog:
     """Delete studies (column study_id) with their facts and metadata; the rollup loses their rows."""
     out = sn.next_snapshot(cat.spark, store)
     left = up.cascade_delete(cat, gone)
-    sn.extend_catalog(cat, out, replaced={t: left.table(t) for t in ("studies", "study_values", "facts")},
+    sn.extend_catalog(cat, out, left={t: left.table(t) for t in ("studies", "study_values", "facts")},
                       rollup=rollups.without_studies(cat.code_rollup, gone))
     return sn.publish(cat.spark, out)
 
@@ -268,7 +268,7 @@ def delete_facts(cat: Catalog, wrong: Column, store: str) -> Catalog:
     out = sn.next_snapshot(cat.spark, store)
     left = cat.facts.where(~F.coalesce(wrong, F.lit(False)))
     touched = cat.facts.where(wrong).select("study_id")
-    sn.extend_catalog(cat, out, replaced={"facts": left},
+    sn.extend_catalog(cat, out, left={"facts": left},
                       rollup=rollups.without_facts(cat.code_rollup, left, touched))
     return sn.publish(cat.spark, out)
 

@@ -36,8 +36,8 @@ _DONE = "_complete"
 
 def _write(name: str, df: DataFrame, out: str, partitions: int | None = None) -> None:
     if name == "facts":
-        n = partitions or df.sparkSession.sparkContext.defaultParallelism
-        df = df.repartitionByRange(n, "study_id", "obs_id").sortWithinPartitions("study_id", "obs_id")
+        ranged = df.repartitionByRange(*([partitions] if partitions else []), "study_id", "obs_id")
+        df = ranged.sortWithinPartitions("study_id", "obs_id")
     elif name == "study_values":
         df = df.repartitionByRange(F.col("field_name"), F.col("study_id")).sortWithinPartitions(
             "field_name", "study_id"
@@ -67,20 +67,26 @@ def write_catalog(cat: Catalog, out_root: str, tables: Iterable[str] | None = No
 
 
 def extend_catalog(base: Catalog, out_root: str, added: Mapping[str, DataFrame] | None = None,
-                   replaced: Mapping[str, DataFrame] | None = None, rollup: DataFrame | None = None) -> Catalog:
+                   replaced: Mapping[str, DataFrame] | None = None, rollup: DataFrame | None = None,
+                   left: Mapping[str, DataFrame] | None = None) -> Catalog:
     """Write a snapshot that builds on the stored catalogue ``base``.
 
     Tables in ``added`` gain those rows, tables in ``replaced`` have only
     those, and all others stay: the snapshot names the folders where stored
-    rows lie. Those folders must outlive it; :func:`write_catalog` makes a
-    copy that stands alone. ``rollup`` is the rollup of the resulting facts;
-    without it the snapshot has none."""
-    out, added, replaced = out_root.rstrip("/"), added or {}, replaced or {}
+    rows lie. Tables in ``left`` have only those rows too, but all of them
+    were stored: they are written in the order in which they lie, which
+    needs neither a shuffle nor a sort. The folders named must outlive the
+    snapshot; :func:`write_catalog` makes a copy that stands alone.
+    ``rollup`` is the rollup of the resulting facts; without it the snapshot
+    has none."""
+    out, added, replaced, left = out_root.rstrip("/"), added or {}, replaced or {}, left or {}
     spark = base.spark
-    parts = [(name, absolute(spark, path)) for name in CATALOGUE_TABLES if name not in replaced and base.stored(name)
-             for path in base.folders(name)]
+    parts = [(name, absolute(spark, path)) for name in CATALOGUE_TABLES
+             if name not in replaced and name not in left and base.stored(name) for path in base.folders(name)]
     for name, df in {**added, **replaced}.items():
         _write(name, df.select(*TABLES[name].fieldNames()), out)
+    for name, df in left.items():
+        df.select(*TABLES[name].fieldNames()).write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
     if rollup is not None:
         write_rollup(rollup, out)
     spark.createDataFrame(parts, "table_name string, path string").coalesce(1).write.mode("errorifexists").parquet(

@@ -149,6 +149,16 @@ def test_rollup_follows_deletes_and_appends(spark, stored):
                        [("s1", 40), ("s2", 30)]]
 
 
+def test_deleting_facts_writes_the_others_as_they_lie(spark):
+    """Deleting neither shuffles nor sorts the facts that stay."""
+    root, store = tempfile.mkdtemp(prefix="unsorted-"), tempfile.mkdtemp(prefix="deleted-")
+    cat = make(spark, **{**STORED, "facts": [fact(i, f"s{i % 3}", i, 1, ("FOO", "f1")) for i in (5, 1, 4, 2, 3)]})
+    for name in TABLES:
+        cat.table(name).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    left = loads.delete_facts(loads.with_rollup(Catalog.open(spark, root), store), F.col("n_obs") == 4, store)
+    assert [r.obs_id for r in left.facts.collect()] == [5, 1, 2, 3]
+
+
 def test_config_update_refuses_types_that_values_do_not_fit(spark, stored):
     cat = Catalog.open(spark, stored)
     domains = spark.createDataFrame([("XRAY", "Imaging", False), ("FOO", "Other", False)], TABLES["domain_defs"])
